@@ -33,7 +33,7 @@ def split_key(id_col: str, seed: int) -> F.Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
 
 
-def test_quotas(class_counts: dict[int, int], test_share: float | str = "0.2") -> dict[int, int]:
+def holdout_quotas(class_counts: dict[int, int], test_share: float | str = "0.2") -> dict[int, int]:
     """Per-class test rows: ceil(share*n) in total, floor shares first, then largest remainders.
 
     Remainder ties go to the smaller class id.  Exact rational arithmetic.
@@ -81,7 +81,7 @@ def stratified_split(
         raise SplitError(f"classes with a single row cannot be stratified: {single}")
     if not per_class:
         return keyed.select(id_col, label_col, *keep, F.lit(False).alias("is_test"))
-    quotas = test_quotas(per_class, test_share)
+    quotas = holdout_quotas(per_class, test_share)
 
     plan_rows = []
     filled = {label: 0 for label in per_class}

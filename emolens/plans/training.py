@@ -18,7 +18,7 @@ from emolens.operators.classifier import FittedText, fit_logreg, fit_neural, pre
 from emolens.operators.evaluation import accuracy as accuracy_of
 from emolens.operators.evaluation import classification_report, macro_f1
 from emolens.operators.split import stratified_split as split_rows
-from emolens.plans.posts import processed_posts, read_label_names
+from emolens.plans.posts import PROCESSED_POSTS_SQL, processed_posts, read_label_names
 from emolens.session import fresh_path, work_path
 from emolens.sources.models import load_model, save_model, try_load_model
 from emolens.sources.runs import RUN_SCHEMA, append_runs, read_runs, run_rows
@@ -203,3 +203,57 @@ def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """L2-normalized TF-IDF weights of every processed post, in long form."""
     idf = idf_weights(spark, tables_dir)
     return feat.tfidf_long(feat.word_ngrams(processed_posts(spark, tables_dir)), idf)
+
+
+# Reference SQL (DuckDB dialect, over ``posts`` and ``label_names`` views) for
+# checking the split and feature jobs against an independent engine.
+LABELLED_POSTS_SQL = f"SELECT * FROM ({PROCESSED_POSTS_SQL}) WHERE label BETWEEN 0 AND 5"
+
+STRATIFIED_SPLIT_SQL = f"""
+WITH k AS (SELECT post_id, label, md5('42:' || CAST(post_id AS VARCHAR)) AS key FROM ({LABELLED_POSTS_SQL})),
+tot AS (SELECT count(*) AS n, (count(*) + 4) // 5 AS t FROM k),
+c AS (SELECT label, count(*) AS nc FROM k GROUP BY label),
+q0 AS (SELECT label, (t * nc) // n AS base, (t * nc) % n AS rem FROM c, tot),
+q1 AS (SELECT label, base, row_number() OVER (ORDER BY rem DESC, label) AS r FROM q0),
+q AS (SELECT label, base + CASE WHEN r <= (SELECT t FROM tot) - (SELECT sum(base) FROM q0) THEN 1 ELSE 0 END AS quota FROM q1)
+SELECT k.post_id, k.label, row_number() OVER (PARTITION BY k.label ORDER BY k.key, k.post_id) <= q.quota AS is_test
+FROM k JOIN q USING (label)
+"""
+
+
+def _ngrams_sql(source_sql: str) -> str:
+    return f"""
+WITH t AS (SELECT post_id, regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}') AS tok FROM ({source_sql})),
+terms AS (
+  SELECT post_id, unnest(list_concat(tok, CASE WHEN len(tok) > 1
+           THEN list_transform(range(1, len(tok)), lambda i: tok[i] || ' ' || tok[i + 1]) ELSE []::VARCHAR[] END)) AS term
+  FROM t)
+SELECT post_id, term, CAST(count(*) AS INTEGER) AS n FROM terms GROUP BY post_id, term
+"""
+
+
+WORD_NGRAMS_SQL = _ngrams_sql(PROCESSED_POSTS_SQL)
+
+TRAINING_ROWS_SQL = f"SELECT * FROM ({LABELLED_POSTS_SQL}) WHERE split = 'train'"
+
+VOCABULARY_SQL = f"""
+WITH stats AS (SELECT term, sum(n) AS total, count(*) AS df FROM ({_ngrams_sql(TRAINING_ROWS_SQL)}) GROUP BY term),
+top AS (SELECT * FROM stats ORDER BY total DESC, term LIMIT 50000)
+SELECT term, CAST(total AS BIGINT) AS total, CAST(df AS BIGINT) AS df,
+       CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS idx
+FROM top
+"""
+
+FIT_VOCABULARY_SQL = f"SELECT term, total, idx FROM ({VOCABULARY_SQL})"
+
+IDF_WEIGHTS_SQL = f"""
+SELECT term, idx, df, ln((1 + n) / (1 + df)) + 1 AS idf
+FROM ({VOCABULARY_SQL}), (SELECT CAST(count(*) AS DOUBLE) AS n FROM ({TRAINING_ROWS_SQL}))
+"""
+
+TFIDF_VECTORS_SQL = f"""
+WITH raw AS (
+  SELECT g.post_id, g.term, w.idx, g.n * w.idf AS r
+  FROM ({WORD_NGRAMS_SQL}) AS g JOIN ({IDF_WEIGHTS_SQL}) AS w USING (term))
+SELECT post_id, term, idx, r / sqrt(sum(r * r) OVER (PARTITION BY post_id)) AS weight FROM raw
+"""
