@@ -167,3 +167,27 @@ SELECT statistic, CASE WHEN x = 0 THEN 1.0 ELSE least(greatest(q, 0.0), 1.0) END
        CASE WHEN x = 0 THEN 1.0 ELSE least(greatest(q, 0.0), 1.0) END <= 0.05 AS drifted
 FROM q
 """
+
+
+def retrain_if_drifted_on(spark: SparkSession, tables_dir: str, processed: DataFrame) -> DataFrame:
+    """Refit both classifiers on ``processed`` (already cleaned) when the stored gate says drift.
+
+    Without drift nothing runs: no model is saved and no run is recorded.
+    """
+    from emolens.plans.training import metrics_frame, run_kind
+
+    schema = "model string, metric string, value double"
+    if not read_gate(spark, verdict_path(spark, tables_dir)):
+        return spark.createDataFrame([], schema)
+    posts = processed.filter(F.col("label").between(0, 5))
+    frames = []
+    for kind in ("logreg", "neural"):
+        _, metrics = run_kind(spark, tables_dir, kind, posts=posts)
+        frames.append(metrics_frame(spark, kind, metrics))
+    return frames[0].unionByName(frames[1])
+
+
+def retrain_if_drifted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retraining flow: drift report, gate, and a refit of both models only on drift."""
+    run_drift_report(spark, tables_dir)
+    return retrain_if_drifted_on(spark, tables_dir, read_processed(spark, processed_dir(spark, tables_dir)))

@@ -64,3 +64,18 @@ def test_approx_quantiles_rank_error(spark, sf_medium):
         assert r.rows == r.n
         for q, lt, le in ((0.5, r.lt50, r.le50), (0.95, r.lt95, r.le95)):
             assert lt <= q * r.n + 0.01 * r.n and le >= q * r.n - 0.01 * r.n
+
+
+def test_dashboard_panels_agree_with_single_queries(spark, sf_small):
+    from emolens.plans import predictions as logjobs
+    from emolens.plans.dashboard import api_dashboard
+
+    panels = api_dashboard(spark, sf_small).cache()
+    p50 = {r.window_start: r.value for r in panels.filter("panel = 'latency_p50'").collect()}
+    want = {r.window_start: r.p50 for r in jobs.latency_quantiles(spark, sf_small).collect()}
+    assert p50.keys() == want.keys() and all(abs(p50[k] - want[k]) < 1e-12 for k in want)
+    err = {r.window_start: r.value for r in panels.filter("panel = 'error_ratio'").collect()}
+    assert err == {r.window_start: r.error_ratio for r in jobs.error_ratio(spark, sf_small).collect()}
+    total = panels.filter("panel = 'total_predictions'").first().value
+    assert total == logjobs.total_predictions(spark, sf_small).first().n
+    assert panels.filter("panel = 'target_status'").count() == jobs.latest_status(spark, sf_small).count()
