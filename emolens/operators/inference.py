@@ -1,0 +1,128 @@
+"""Batch inference with a neural network over subword ids.
+
+The network averages learned vectors of the text's known subword ids (a bag
+of subwords, L1-normalized), passes the average through sigmoid hidden layers
+and outputs one score per class.  It is trained with MLlib (``fit_subword_net``:
+count vectorizer over ids, L1 normalizer, multilayer perceptron) and its
+weights are read back into NumPy arrays (``SubwordNet.from_pipeline``), which
+are broadcast once and loaded once per worker.
+
+Scoring runs per Arrow batch: encode the raw texts, pad the batch to its
+longest row, run the forward pass with the attention mask, take the arg-max.
+Padding positions are masked out, so scores do not depend on batch size,
+padding or partitioning.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, Normalizer, SQLTransformer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from emolens.functions.labels import argmax_class
+from emolens.operators.subword import MAX_TOKENS, load_tokenizer
+
+# Settings of the subword network: kept subword ids, hidden layer sizes, iterations.
+SUBWORD_NET_PARAMS = {"vocab_size": 4000, "hidden_layers": (64,), "max_iter": 200, "seed": 42}
+
+SCORE_TYPE = T.StructType([T.StructField("logits", T.ArrayType(T.FloatType()))])
+
+
+@dataclass
+class SubwordNet:
+    """NumPy weights of a trained subword network."""
+
+    vocab: np.ndarray  # subword id of each input feature
+    layers: list[tuple[np.ndarray, np.ndarray]]  # (weights in x out, bias) per layer
+
+    @staticmethod
+    def from_pipeline(model: PipelineModel) -> SubwordNet:
+        cv = next(s for s in model.stages if isinstance(s, CountVectorizerModel))
+        mlp = next(s for s in model.stages if isinstance(s, MultilayerPerceptronClassificationModel))
+        sizes = list(mlp.getLayers())
+        flat = mlp.weights.toArray()
+        layers, offset = [], 0
+        for n_in, n_out in zip(sizes[:-1], sizes[1:]):
+            # MLlib stores each layer as an (out x in) column-major matrix, then the bias.
+            w = flat[offset : offset + n_in * n_out].reshape(n_in, n_out)
+            offset += n_in * n_out
+            b = flat[offset : offset + n_out]
+            offset += n_out
+            layers.append((w, b))
+        return SubwordNet(np.array([int(v) for v in cv.vocabulary], dtype=np.int64), layers)
+
+    def forward(self, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        """Class scores for a padded batch of ids (rows x longest) with its attention mask."""
+        order = np.argsort(self.vocab)
+        sorted_vocab = self.vocab[order]
+        pos = np.clip(np.searchsorted(sorted_vocab, ids), 0, len(sorted_vocab) - 1)
+        known = (sorted_vocab[pos] == ids) & (mask > 0)
+        x = np.zeros((ids.shape[0], len(self.vocab)), dtype=np.float64)
+        rows = np.nonzero(known)[0]
+        np.add.at(x, (rows, order[pos[known]]), 1.0)
+        total = x.sum(axis=1, keepdims=True)
+        x = np.divide(x, total, out=np.zeros_like(x), where=total > 0)
+        h = x
+        for i, (w, b) in enumerate(self.layers):
+            h = h @ w + b
+            if i < len(self.layers) - 1:
+                h = 1.0 / (1.0 + np.exp(-h))
+        return h
+
+
+def fit_subword_net(train: DataFrame, n_classes: int, ids_col: str = "input_ids", label_col: str = "label", params: dict | None = None) -> PipelineModel:
+    """Fit the subword network on rows with encoded ids and a class label."""
+    params = {**SUBWORD_NET_PARAMS, **(params or {})}
+    as_terms = SQLTransformer(statement=f"SELECT *, transform(`{ids_col}`, i -> CAST(i AS STRING)) AS _ids FROM __THIS__")
+    cv = CountVectorizer(inputCol="_ids", outputCol="_bag", vocabSize=params["vocab_size"], minDF=1.0)
+    norm = Normalizer(p=1.0, inputCol="_bag", outputCol="features")
+    data = train.select(ids_col, F.col(label_col).cast("double").alias("label"))
+    vocab_model = Pipeline(stages=[as_terms, cv]).fit(data)
+    n_features = len(vocab_model.stages[1].vocabulary)
+    mlp = MultilayerPerceptronClassifier(
+        featuresCol="features",
+        labelCol="label",
+        layers=[max(n_features, 1), *params["hidden_layers"], n_classes],
+        maxIter=params["max_iter"],
+        seed=params["seed"],
+    )
+    stages = [*vocab_model.stages, norm]
+    fitted = mlp.fit(PipelineModel(stages=stages).transform(data))
+    return PipelineModel(stages=[*stages, fitted])
+
+
+def batch_scores(text: F.Column, tokenizer_name: str, net_broadcast, max_length: int = MAX_TOKENS) -> F.Column:
+    """Class scores (float32) of each raw text: encode, pad per batch, forward with the mask."""
+
+    @F.pandas_udf(SCORE_TYPE)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tok = load_tokenizer(tokenizer_name, max_length)
+        net: SubwordNet = net_broadcast.value
+        for texts in batches:
+            encodings = tok.encode_batch(texts.fillna("").tolist())
+            longest = max([len(e.ids) for e in encodings] + [1])
+            ids = np.zeros((len(encodings), longest), dtype=np.int64)
+            mask = np.zeros((len(encodings), longest), dtype=np.int64)
+            for i, e in enumerate(encodings):
+                ids[i, : len(e.ids)] = e.ids
+                mask[i, : len(e.ids)] = e.attention_mask
+            logits = net.forward(ids, mask).astype(np.float32)
+            yield pd.DataFrame({"logits": list(logits)})
+
+    return score(text)["logits"]
+
+
+def batch_inference(
+    requests: DataFrame, tokenizer_name: str, net_broadcast, id_col: str = "request_id", text_col: str = "text"
+) -> DataFrame:
+    """Per request: id, ``logits`` and ``label_id`` (arg-max, first on ties)."""
+    scored = requests.select(id_col, batch_scores(F.col(text_col), tokenizer_name, net_broadcast).alias("logits"))
+    return scored.select(id_col, "logits", argmax_class(F.col("logits")).alias("label_id"))

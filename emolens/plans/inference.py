@@ -1,0 +1,41 @@
+"""The neural batch-inference job over the scoring requests."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from emolens.functions.labels import label_name
+from emolens.functions.text import is_blank_request
+from emolens.operators.inference import SubwordNet, batch_inference as infer, fit_subword_net
+from emolens.operators.split import stratified_split
+from emolens.operators.subword import ship_tokenizer, subword_encode
+from emolens.plans.posts import read_label_names
+from emolens.plans.scoring import score_requests_table
+from emolens.plans.training import N_CLASSES, SEED, TEST_SHARE, labelled_posts, tokenizer_path
+from emolens.session import work_path
+from emolens.sources.models import save_model, try_load_model
+
+
+def saved_subword_net(spark: SparkSession, tables_dir: str, tokenizer_name: str):
+    """The saved subword network of ``tables_dir``, trained on the 80% split part when none is saved."""
+    path = work_path(spark, tables_dir, "models", "subword-net")
+    model = try_load_model(path)
+    if model is None:
+        split = stratified_split(labelled_posts(spark, tables_dir), test_share=TEST_SHARE, seed=SEED, keep=["text"])
+        train = split.filter(~F.col("is_test"))
+        encoded = subword_encode(train, tokenizer_name).join(train.select("post_id", "label"), "post_id")
+        model = fit_subword_net(encoded, N_CLASSES)
+        save_model(model, path)
+    return model
+
+
+def batch_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neural scores, class id and class name of every valid scoring request."""
+    names = read_label_names(spark, tables_dir)
+    tokenizer_name = ship_tokenizer(spark, tokenizer_path(spark))
+    net = SubwordNet.from_pipeline(saved_subword_net(spark, tables_dir, tokenizer_name))
+    net_bc = spark.sparkContext.broadcast(net)
+    requests = score_requests_table(spark, tables_dir).filter(~is_blank_request(F.col("text")))
+    scored = infer(requests.select("request_id", "text"), tokenizer_name, net_bc)
+    return scored.select("request_id", "logits", "label_id", label_name(F.col("label_id"), names).alias("label"))

@@ -257,3 +257,25 @@ WITH raw AS (
   FROM ({WORD_NGRAMS_SQL}) AS g JOIN ({IDF_WEIGHTS_SQL}) AS w USING (term))
 SELECT post_id, term, idx, r / sqrt(sum(r * r) OVER (PARTITION BY post_id)) AS weight FROM raw
 """
+
+
+TOKENIZER_CONF = "emolens.tokenizer.path"
+
+
+def tokenizer_path(spark: SparkSession) -> str:
+    """The subword tokenizer file: the session setting ``emolens.tokenizer.path``, else the installed default."""
+    from emolens.operators.subword import default_tokenizer_path
+
+    path = spark.conf.get(TOKENIZER_CONF, None) or default_tokenizer_path()
+    if not path:
+        raise RuntimeError(f"set {TOKENIZER_CONF} to a tokenizer file")
+    return path
+
+
+def subword_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subword ids and attention mask of every processed post, at most 128 ids."""
+    from emolens.operators.subword import ship_tokenizer
+    from emolens.operators.subword import subword_encode as encode
+
+    name = ship_tokenizer(spark, tokenizer_path(spark))
+    return encode(processed_posts(spark, tables_dir).select("post_id", "text"), name)

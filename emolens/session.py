@@ -90,3 +90,31 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named input table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers (needed by the Python UDF jobs).
+
+    The package is zipped once per session and handed to ``addPyFile``, which
+    distributes it to every executor.
+    """
+    import importlib.util
+    import zipfile
+
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    spec = importlib.util.find_spec("emolens")
+    root = os.path.dirname(spec.origin)
+    archive = os.path.join(tempfile.mkdtemp(prefix="emolens-pkg-"), "emolens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -1,0 +1,27 @@
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from emolens.operators.inference import SubwordNet, batch_inference, fit_subword_net
+from emolens.operators.subword import default_tokenizer_path, ship_tokenizer, subword_encode
+
+pytestmark = pytest.mark.skipif(default_tokenizer_path() is None, reason="no tokenizer file installed")
+
+
+def test_numpy_forward_equals_mllib_and_is_batch_independent(spark):
+    name = ship_tokenizer(spark, default_tokenizer_path())
+    words = {0: "sad gloomy tears", 1: "happy joyful glad", 2: "love adore dear"}
+    rows = [(i, f"{words[i % 3]} day {i}", i % 3) for i in range(90)]
+    df = spark.createDataFrame(rows, "post_id long, text string, label int")
+    enc = subword_encode(df, name).join(df, "post_id")
+    model = fit_subword_net(enc, 3, params={"vocab_size": 200, "hidden_layers": (8,), "max_iter": 50})
+    net = SubwordNet.from_pipeline(model)
+    raw = {r.post_id: r.rawPrediction.toArray() for r in model.transform(enc).select("post_id", "rawPrediction").collect()}
+    bc = spark.sparkContext.broadcast(net)
+    for parts, batch in ((1, 10000), (4, 7)):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+        got = {r.post_id: (r.logits, r.label_id) for r in batch_inference(df.repartition(parts).withColumnRenamed("post_id", "request_id"), name, bc).withColumnRenamed("request_id", "post_id").collect()}
+        for pid, logits in raw.items():
+            assert np.allclose(np.array(got[pid][0]), logits, rtol=1e-4, atol=1e-5)
+            assert got[pid][1] == int(np.argmax(got[pid][0]))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

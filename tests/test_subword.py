@@ -1,0 +1,23 @@
+import pytest
+from tokenizers import Tokenizer
+
+from emolens.operators.subword import default_tokenizer_path, ship_tokenizer, subword_encode
+
+
+@pytest.mark.skipif(default_tokenizer_path() is None, reason="no tokenizer file installed")
+def test_encoding_equals_direct_calls(spark):
+    path = default_tokenizer_path()
+    name = ship_tokenizer(spark, path)
+    texts = ["i feel amazing today", "", "word " * 400, None, "ünïcødé and emoji 😡 mixed", "a"]
+    df = spark.createDataFrame(list(enumerate(texts)), "post_id long, text string")
+    tok = Tokenizer.from_file(path)
+    tok.enable_truncation(max_length=128)
+    for parts in (1, 3):
+        got = {r.post_id: (r.input_ids, r.attention_mask) for r in subword_encode(df.repartition(parts), name).collect()}
+        for i, t in enumerate(texts):
+            if t is None:
+                assert got[i] == (None, None)
+                continue
+            enc = tok.encode(t)
+            assert got[i] == (list(enc.ids), list(enc.attention_mask))
+            assert len(got[i][0]) <= 128
