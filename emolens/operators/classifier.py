@@ -15,6 +15,7 @@ from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronCl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emolens.operators.partitioning import spread
 from emolens.operators.features import (
     MAX_FEATURES,
     fit_vocabulary,
@@ -66,7 +67,7 @@ def fit_logreg(
     same optimum.  Intercepts are free.
     """
     params = {**LOGREG_PARAMS, **(params or {})}
-    train = train.select(id_col, text_col, F.col(label_col).cast("double").alias("label"))
+    train = spread(train.select(id_col, text_col, F.col(label_col).cast("double").alias("label")))
     terms, idf, n_train = fit_tfidf(train, id_col, text_col, params["max_features"])
     stages = tfidf_stages(terms, idf, text_col)
     features = PipelineModel(stages=stages).transform(train)
@@ -96,7 +97,7 @@ def fit_neural(
 ) -> FittedText:
     """TF-IDF + a feed-forward network (sigmoid hidden layers, softmax output) trained by L-BFGS."""
     params = {**NEURAL_PARAMS, **(params or {})}
-    train = train.select(id_col, text_col, F.col(label_col).cast("double").alias("label"))
+    train = spread(train.select(id_col, text_col, F.col(label_col).cast("double").alias("label")))
     terms, idf, n_train = fit_tfidf(train, id_col, text_col, params["max_features"])
     stages = tfidf_stages(terms, idf, text_col)
     features = PipelineModel(stages=stages).transform(train)

@@ -31,8 +31,12 @@ def _sql_string(value: str) -> str:
 
 
 def tokens_sql(text_sql: str) -> str:
-    """SQL expression of the token array of a text expression."""
-    return f"regexp_extract_all(lower({text_sql}), {_sql_string(TOKEN_PATTERN)}, 0)"
+    """SQL expression of the token array of a text expression (empty for a null text).
+
+    Model stages must be total: the optimizer may evaluate them on rows that a
+    later filter would have removed.
+    """
+    return f"regexp_extract_all(coalesce(lower({text_sql}), ''), {_sql_string(TOKEN_PATTERN)}, 0)"
 
 
 def terms_from_tokens_sql(tokens_sql_expr: str) -> str:

@@ -1,0 +1,19 @@
+"""Partition helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least ``min_partitions`` tasks when the input has fewer.
+
+    A table stored as one large Parquet row group scans as a single task, so
+    per-row text work (regex cleaning, tokenizing, model scoring) would run
+    on one core.  Inputs that already scan as enough tasks are returned as
+    they are, so on large tables this adds no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -15,7 +15,7 @@ from emolens.operators.predictions import distinct_by_id, latest_by_id
 from emolens.plans.posts import PROCESSED_POSTS_SQL, processed_dir, processed_posts, read_processed, write_processed
 from emolens.plans.predictions import LATEST_PREDICTIONS_SQL, prediction_log
 from emolens.session import work_path
-from emolens.sources.verdict import read_gate, write_verdict
+from emolens.sources.verdict import read_gate, read_verdict, write_verdict
 
 
 def reference_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,8 +96,9 @@ def run_drift_report(spark: SparkSession, tables_dir: str, processed: str | None
         reference = read_processed(spark, folder)
     verdict = verdict_of(reference.select(F.col("label").alias("label_id")), prediction_log(spark, tables_dir))
     row = verdict.first()
-    write_verdict(spark, row.asDict(), verdict_path(spark, tables_dir))
-    return verdict
+    path = verdict_path(spark, tables_dir)
+    write_verdict(spark, row.asDict(), path)
+    return read_verdict(spark, path)
 
 
 def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emolens.functions.labels import label_name
 from emolens.functions.text import is_blank_request
 from emolens.operators.inference import SubwordNet, batch_inference as infer, fit_subword_net
+from emolens.operators.partitioning import spread
 from emolens.operators.split import stratified_split
 from emolens.operators.subword import ship_tokenizer, subword_encode
 from emolens.plans.posts import read_label_names
@@ -36,6 +37,6 @@ def batch_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer_name = ship_tokenizer(spark, tokenizer_path(spark))
     net = SubwordNet.from_pipeline(saved_subword_net(spark, tables_dir, tokenizer_name))
     net_bc = spark.sparkContext.broadcast(net)
-    requests = score_requests_table(spark, tables_dir).filter(~is_blank_request(F.col("text")))
+    requests = spread(score_requests_table(spark, tables_dir)).filter(~is_blank_request(F.col("text")))
     scored = infer(requests.select("request_id", "text"), tokenizer_name, net_bc)
     return scored.select("request_id", "logits", "label_id", label_name(F.col("label_id"), names).alias("label"))

@@ -9,6 +9,7 @@ from emolens.functions.labels import label_dictionary
 from emolens.functions.labels import label_name as name_of
 from emolens.log import logger
 from emolens.operators.cleaning import clean_posts
+from emolens.operators.partitioning import spread
 from emolens.operators.cleaning import cleaning_row_counts as count_cleaning
 from emolens.operators.profile import label_distribution as distribution
 from emolens.operators.profile import split_profile as profile
@@ -72,7 +73,7 @@ def read_label_names(spark: SparkSession, tables_dir: str) -> dict[int, str]:
 
 def processed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed post table computed in-plan from the raw posts (same rows the job writes)."""
-    return clean_posts(read_posts(spark, tables_dir)).select(*PROCESSED_COLUMNS)
+    return clean_posts(spread(read_posts(spark, tables_dir))).select(*PROCESSED_COLUMNS)
 
 
 def processed_dir(spark: SparkSession, tables_dir: str) -> str:
@@ -88,7 +89,7 @@ def write_processed(spark: SparkSession, tables_dir: str, dest: str | None = Non
     """
     dest = dest or processed_dir(spark, tables_dir)
     raw_obs, kept_obs = Observation("raw_posts"), Observation("processed_posts")
-    raw = read_posts(spark, tables_dir).observe(raw_obs, F.count(F.lit(1)).alias("rows"))
+    raw = spread(read_posts(spark, tables_dir)).observe(raw_obs, F.count(F.lit(1)).alias("rows"))
     kept = clean_posts(raw).select(*PROCESSED_COLUMNS).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
     kept.write.mode("overwrite").parquet(dest)
     n_raw, n_kept = int(raw_obs.get["rows"]), int(kept_obs.get["rows"])
@@ -154,5 +155,5 @@ def publish_posts(spark: SparkSession, tables_dir: str, folder: str | None = Non
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode every post-topic message into text and label."""
-    messages = spark.read.parquet(table_path(tables_dir, "post_messages"))
+    messages = spread(spark.read.parquet(table_path(tables_dir, "post_messages")))
     return msg.decode_messages(messages, keep=["partition", "offset"])

@@ -128,11 +128,9 @@ def training_loss_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     if runs is None:
         fitted, _ = run_kind(spark, tables_dir, "logreg")
         return spark.createDataFrame(list(enumerate(fitted.loss_history)), "step int, loss double")
-    # The newest run is the one whose rows were appended last; run ids are
-    # random, so take the run with the latest file.
-    newest = runs.withColumn("_file", F.input_file_name())
-    last = newest.agg(F.max_by("run_id", "_file").alias("run_id"))
-    return newest.join(F.broadcast(last), "run_id").select(F.col("step").cast("int"), F.col("value").alias("loss"))
+    # Run ids sort by start time, so the newest run has the largest id.
+    newest = runs.agg(F.max("run_id").alias("run_id"))
+    return runs.join(F.broadcast(newest), "run_id").select(F.col("step").cast("int"), F.col("value").alias("loss"))
 
 
 def append_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,11 @@ def params_as_text(params: dict) -> dict[str, str]:
     return {str(k): str(v) for k, v in params.items()}
 
 
+def new_run_id() -> str:
+    """A unique run id that sorts by start time (UTC microseconds, then a random suffix)."""
+    return f"{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:12]}"
+
+
 def run_rows(
     spark: SparkSession,
     model: str,
@@ -33,7 +39,7 @@ def run_rows(
     run_id: str | None = None,
 ) -> DataFrame:
     """Rows of one run: final metrics with a null step, then one ``loss`` row per step."""
-    run_id = run_id or uuid.uuid4().hex
+    run_id = run_id or new_run_id()
     text_params = params_as_text(params)
     rows = [(run_id, model, text_params, k, None, float(v)) for k, v in metrics.items()]
     rows += [(run_id, model, text_params, "loss", i, float(v)) for i, v in enumerate(losses or [])]

@@ -26,7 +26,11 @@ def stream_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = fresh_path(spark, "stream-score")
     names = read_label_names(spark, tables_dir)
     model = saved_logreg(spark, tables_dir)
-    drain(start_scoring(table_stream(spark, tables_dir, "score_requests"), model, names, f"{run}/log", f"{run}/checkpoint"))
+    drain(
+        start_scoring(
+            table_stream(spark, tables_dir, "score_requests"), model, names, f"{run}/log", f"{run}/checkpoint", available_now=True
+        )
+    )
     return scan_prediction_log(spark, f"{run}/log")
 
 
