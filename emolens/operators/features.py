@@ -58,15 +58,17 @@ def terms(text_col: str) -> Column:
     return F.concat(tokens, pairs)
 
 
-def word_ngrams(df: DataFrame, id_col: str = "post_id", text_col: str = "text") -> DataFrame:
+def word_ngrams(df: DataFrame, id_col: str = "post_id", text_col: str = "text", partition: bool = True) -> DataFrame:
     """One row per (id, term) occurring in the text, with ``n`` occurrences.
 
-    The only shuffle is the hash partitioning of the input rows by id.
+    The only shuffle is the hash partitioning of the input rows by id; pass
+    ``partition=False`` when the input is already hash partitioned by id.
     """
+    rows = df.select(id_col, text_col)
+    if partition:
+        rows = rows.repartition(id_col)
     return (
-        df.select(id_col, text_col)
-        .repartition(id_col)
-        .select(id_col, F.explode(terms(text_col)).alias("term"))
+        rows.select(id_col, F.explode(terms(text_col)).alias("term"))
         .groupBy(id_col, "term")
         .agg(F.count(F.lit(1)).cast("int").alias("n"))
     )

@@ -17,8 +17,14 @@ LATEST_SAMPLE = 1000
 
 
 def distinct_by_id(log: DataFrame, id_col: str = "id") -> DataFrame:
-    """One row per id (copies of a row are identical, so any copy will do)."""
-    return log.dropDuplicates([id_col])
+    """One row per id.
+
+    Rows sharing an id are exact copies, so a row-level ``distinct`` removes
+    them; it plans as a hash aggregation on the selected columns (a
+    ``dropDuplicates`` on the id alone would carry string columns through
+    ``first`` and fall back to a sort-based aggregation).
+    """
+    return log.distinct()
 
 
 def latest_by_id(

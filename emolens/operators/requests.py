@@ -35,9 +35,13 @@ def status_class(status: Column) -> Column:
 
 
 def endpoint_requests(requests: DataFrame, handler: str = PREDICT_HANDLER, columns: Sequence[str] = ()) -> DataFrame:
-    """Requests of one handler (matched exactly), each request id once."""
+    """Requests of one handler (matched exactly), each request id once.
+
+    Rows sharing a request id are exact copies, so a row-level ``distinct``
+    (a hash aggregation) removes them.
+    """
     cols = list(dict.fromkeys(["request_id", *columns]))
-    return requests.filter(F.col("handler") == handler).select(*cols).dropDuplicates(["request_id"])
+    return requests.filter(F.col("handler") == handler).select(*cols).distinct()
 
 
 def failed_requests(requests: DataFrame, handler: str = PREDICT_HANDLER) -> DataFrame:

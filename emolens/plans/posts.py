@@ -71,9 +71,16 @@ def read_label_names(spark: SparkSession, tables_dir: str) -> dict[int, str]:
     return label_dictionary(spark.read.parquet(table_path(tables_dir, "label_names")))
 
 
-def processed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The processed post table computed in-plan from the raw posts (same rows the job writes)."""
-    return clean_posts(spread(read_posts(spark, tables_dir))).select(*PROCESSED_COLUMNS)
+def processed_posts(spark: SparkSession, tables_dir: str, by_id: bool = False) -> DataFrame:
+    """The processed post table computed in-plan from the raw posts (same rows the job writes).
+
+    With ``by_id`` the raw rows are hash partitioned by post id before
+    cleaning, for per-post work downstream; otherwise a single-task scan is
+    spread over the cluster's cores.
+    """
+    raw = read_posts(spark, tables_dir)
+    raw = raw.repartition("post_id") if by_id else spread(raw)
+    return clean_posts(raw).select(*PROCESSED_COLUMNS)
 
 
 def processed_dir(spark: SparkSession, tables_dir: str) -> str:

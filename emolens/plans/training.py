@@ -176,12 +176,13 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unigram and bigram counts of every processed post."""
-    return feat.word_ngrams(processed_posts(spark, tables_dir))
+    return feat.word_ngrams(processed_posts(spark, tables_dir, by_id=True), partition=False)
 
 
 def _vocabulary(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    train = training_rows(spark, tables_dir)
-    vocab = feat.fit_vocabulary(feat.term_statistics(feat.word_ngrams(train)))
+    train = processed_posts(spark, tables_dir, by_id=True)
+    train = train.filter(F.col("label").between(0, N_CLASSES - 1) & (F.col("split") == "train"))
+    vocab = feat.fit_vocabulary(feat.term_statistics(feat.word_ngrams(train, partition=False)))
     return train, vocab
 
 
@@ -200,7 +201,7 @@ def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """L2-normalized TF-IDF weights of every processed post, in long form."""
     idf = idf_weights(spark, tables_dir)
-    return feat.tfidf_long(feat.word_ngrams(processed_posts(spark, tables_dir)), idf)
+    return feat.tfidf_long(feat.word_ngrams(processed_posts(spark, tables_dir, by_id=True), partition=False), idf)
 
 
 # Reference SQL (DuckDB dialect, over ``posts`` and ``label_names`` views) for
