@@ -86,13 +86,17 @@ def latency_quantiles(histogram: DataFrame) -> DataFrame:
 
 
 def latency_quantiles_exact(requests: DataFrame, width: str = WINDOW) -> DataFrame:
-    """Exact p50 and p95 per window, linear between the two nearest ranks."""
-    rows = endpoint_requests(requests, columns=["ts", "duration_s"])
-    agg = rows.groupBy(window_start(F.col("ts"), width).alias("window_start")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.percentile(F.col("duration_s"), F.array(F.lit(0.5), F.lit(0.95))).alias("_p"),
+    """Exact p50 and p95 per window, linear between the two nearest ranks.
+
+    Computed by distributed selection (``exact_quantiles``), so a burst
+    window is never gathered into one task.
+    """
+    from emolens.operators.quantiles import exact_quantiles
+
+    rows = endpoint_requests(requests, columns=["ts", "duration_s"]).select(
+        window_start(F.col("ts"), width).alias("window_start"), "duration_s"
     )
-    return agg.select("window_start", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95"))
+    return exact_quantiles(rows, ["window_start"], "duration_s", (0.5, 0.95), ("p50", "p95"))
 
 
 def latency_quantiles_approx(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -79,3 +79,28 @@ def test_dashboard_panels_agree_with_single_queries(spark, sf_small):
     total = panels.filter("panel = 'total_predictions'").first().value
     assert total == logjobs.total_predictions(spark, sf_small).first().n
     assert panels.filter("panel = 'target_status'").count() == jobs.latest_status(spark, sf_small).count()
+
+
+def test_exact_quantiles_brute_force(spark):
+    import random
+
+    from emolens.operators.quantiles import exact_quantiles
+
+    random.seed(7)
+    rows = []
+    for g in range(5):
+        n = [1, 2, 3, 50, 400][g]
+        vals = [round(random.expovariate(3.0), 4) for _ in range(n)]
+        vals += [0.0, 0.0] if g == 3 else []  # zeros and repeated values
+        vals += [0.25] * 20 if g == 4 else []
+        rows += [(g, v) for v in vals]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r.g: (r.n, r.p50, r.p95) for r in exact_quantiles(df, ["g"], "v", (0.5, 0.95), ("p50", "p95")).collect()}
+    for g in range(5):
+        xs = sorted(v for k, v in rows if k == g)
+        for q, idx in ((0.5, 1), (0.95, 2)):
+            h = (len(xs) - 1) * q
+            lo, hi = int(h // 1), -int(-h // 1)
+            want = xs[lo] + (h - lo) * (xs[hi] - xs[lo])
+            assert abs(got[g][idx] - want) < 1e-12, (g, q)
+        assert got[g][0] == len(xs)
