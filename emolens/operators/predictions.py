@@ -81,3 +81,19 @@ def response_latency(log: DataFrame) -> DataFrame:
     return distinct_by_id(log.select("id", "latency_ms")).select(
         "id", "latency_ms", round_exact(F.col("latency_ms"), 2).alias("latency_ms_2")
     )
+
+
+def repeated_texts(log: DataFrame, top: int = 100) -> DataFrame:
+    """The ``top`` most repeated request texts (by hash), with their share of all predictions.
+
+    Probes and bots show up as one hash holding a large share.  Counting per
+    hash is a partial aggregation, so a hash holding a third of the log is
+    combined map-side; the total is one more aggregate over the per-hash
+    counts, and only the top-k rows leave the tasks.
+    """
+    per_hash = distinct_by_id(log.select("id", "text_hash")).groupBy("text_hash").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n")
+    )
+    total = per_hash.agg(F.sum("n")).first()[0] or 0
+    ranked = per_hash.orderBy(F.desc("n"), F.asc("text_hash")).limit(top)
+    return ranked.select("text_hash", "n", (F.col("n") / F.lit(float(max(total, 1)))).alias("share"))

@@ -129,3 +129,26 @@ def error_ratio(requests: DataFrame, width: str = WINDOW) -> DataFrame:
         F.count_if(~is_success(F.col("status"))).cast("bigint").alias("errors"),
     )
     return agg.select("window_start", "n", "errors", F.coalesce(F.try_divide(F.col("errors"), F.col("n")), F.lit(0.0)).alias("error_ratio"))
+
+
+def instance_health(requests: DataFrame, width: str = WINDOW) -> DataFrame:
+    """Per serving instance and window: requests, error ratio and bucket-interpolated p95.
+
+    One partial aggregation per (instance, window); a single misbehaving
+    instance shows as a high error ratio or p95 next to healthy peers.
+    """
+    rows = endpoint_requests(requests, columns=["ts", "instance", "status", "duration_s"])
+    agg = rows.groupBy("instance", window_start(F.col("ts"), width).alias("window_start")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.count_if(~is_success(F.col("status"))).cast("bigint").alias("errors"),
+        *[F.count_if(F.col("duration_s") <= b).alias(f"c{i}") for i, b in enumerate(LATENCY_BOUNDS)],
+    )
+    counts = [F.col("c0"), F.col("c1"), F.col("c2")]
+    return agg.select(
+        "instance",
+        "window_start",
+        "n",
+        "errors",
+        (F.col("errors") / F.col("n")).alias("error_ratio"),
+        bucket_quantile(0.95, counts, F.col("n")).alias("p95"),
+    )

@@ -52,6 +52,11 @@ def error_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return req.error_ratio(http_requests(spark, tables_dir))
 
 
+def instance_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, error ratio and p95 of the scoring endpoint per serving instance and 5-minute window."""
+    return req.instance_health(http_requests(spark, tables_dir))
+
+
 def counter_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-second increase of every scraped counter series per 5-minute window."""
     return cnt.counter_rate(metric_samples(spark, tables_dir))
@@ -187,3 +192,13 @@ m AS (
   FROM b WHERE c1 IS NOT NULL AND c2 IS NOT NULL AND c3 IS NOT NULL AND c4 IS NOT NULL)
 SELECT window_start, {_quantile_sql(0.5)} AS p50, {_quantile_sql(0.95)} AS p95 FROM m WHERE le_inf > 0
 """
+
+INSTANCE_HEALTH_SQL = f"""
+WITH a AS (
+  SELECT instance, window_start, CAST(count(*) AS BIGINT) AS n,
+         CAST(count(*) FILTER (WHERE status NOT BETWEEN 200 AND 299) AS BIGINT) AS errors,
+         count(*) FILTER (WHERE duration_s <= 0.1) AS le_0_1, count(*) FILTER (WHERE duration_s <= 0.5) AS le_0_5,
+         count(*) FILTER (WHERE duration_s <= 1.0) AS le_1, count(*) AS le_inf
+  FROM ({_PREDICT_SQL}) GROUP BY instance, window_start)
+SELECT instance, window_start, n, errors, errors / n AS error_ratio, {_quantile_sql(0.95)} AS p95 FROM a
+"""

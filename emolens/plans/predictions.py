@@ -43,6 +43,11 @@ def response_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.response_latency(prediction_log(spark, tables_dir))
 
 
+def repeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most repeated request texts of the log (by hash) and their share of predictions."""
+    return ops.repeated_texts(prediction_log(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect, over a ``predictions`` view).
 PREDICTIONS_BY_LABEL_SQL = "SELECT label, CAST(count(DISTINCT id) AS BIGINT) AS n FROM predictions GROUP BY label"
 TOTAL_PREDICTIONS_SQL = "SELECT CAST(count(DISTINCT id) AS BIGINT) AS n FROM predictions"
@@ -53,3 +58,9 @@ c AS (SELECT day, label_id, min(label) AS label, CAST(count(*) AS BIGINT) AS n F
 SELECT day, label_id, label, n, n / sum(n) OVER (PARTITION BY day) AS share FROM c
 """
 SCAN_PREDICTION_LOG_SQL = "SELECT id, ts, text_hash, label, label_id, latency_ms FROM predictions"
+
+REPEATED_TEXTS_SQL = """
+WITH d AS (SELECT DISTINCT id, text_hash FROM predictions),
+c AS (SELECT text_hash, CAST(count(*) AS BIGINT) AS n FROM d GROUP BY text_hash)
+SELECT text_hash, n, n / (SELECT sum(n) FROM c) AS share FROM c ORDER BY n DESC, text_hash LIMIT 100
+"""

@@ -114,3 +114,12 @@ def test_daily_label_drift(spark, sf_small):
     rows = days.collect()
     assert rows and all(r.n > 0 for r in rows)
     assert days.select("day").distinct().count() == len(rows)
+
+
+def test_repeated_texts_and_missing_log(spark, sf_medium):
+    from emolens.sources.prediction_log import scan_prediction_log
+
+    con = duck(sf_medium)
+    assert_same_rows(logjobs.repeated_texts(spark, sf_medium), con, logjobs.REPEATED_TEXTS_SQL)
+    empty = scan_prediction_log(spark, "/nonexistent/emolens/log")
+    assert empty.count() == 0 and empty.columns == ["id", "ts", "text_hash", "label", "label_id", "latency_ms"]

@@ -104,3 +104,7 @@ def test_exact_quantiles_brute_force(spark):
             want = xs[lo] + (h - lo) * (xs[hi] - xs[lo])
             assert abs(got[g][idx] - want) < 1e-12, (g, q)
         assert got[g][0] == len(xs)
+
+
+def test_instance_health_matches_sql(spark, sf_medium):
+    assert_same_rows(jobs.instance_health(spark, sf_medium), duck(sf_medium), jobs.INSTANCE_HEALTH_SQL)

@@ -75,3 +75,39 @@ def test_metric_examples(spark):
 def test_tfidf_vectors_have_unit_norm(spark, sf_small):
     norms = jobs.tfidf_vectors(spark, sf_small).groupBy("post_id").agg(F.sum(F.col("weight") ** 2).alias("s"))
     assert norms.filter(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
+
+
+def test_training_laws(spark, sf_small):
+    from emolens.plans.training import (
+        evaluate_saved_model,
+        save_and_reload_model,
+        train_and_evaluate_logreg,
+        training_loss_history,
+    )
+
+    metrics = {r.metric: r.value for r in train_and_evaluate_logreg(spark, sf_small).collect()}
+    split = jobs.stratified_split(spark, sf_small)
+    n = split.count()
+    assert metrics["n_test"] == math.ceil(n / 5) and metrics["n_train"] == n - metrics["n_test"]
+    majority = split.filter("is_test").groupBy("label").count().agg(F.max("count")).first()[0] / metrics["n_test"]
+    assert metrics["accuracy"] > majority
+    losses = [r.loss for r in training_loss_history(spark, sf_small).orderBy("step").collect()]
+    assert 0 < len(losses) <= 1001 and all(math.isfinite(v) and v > 0 for v in losses) and losses[-1] <= losses[0]
+    assert save_and_reload_model(spark, sf_small).filter("before <> after").count() == 0
+    report = {r.row: r for r in evaluate_saved_model(spark, sf_small).collect()}
+    test_rows = jobs.labelled_posts(spark, sf_small).filter("split = 'test'")
+    assert report["accuracy"].support == test_rows.count()
+
+
+def test_run_table_appends(spark, sf_small, tmp_path):
+    from emolens.sources.runs import append_runs, read_runs, run_rows
+
+    table = str(tmp_path / "runs")
+    append_runs(run_rows(spark, "logreg", {"C": 1.0, "ngram_range": (1, 2)}, {"accuracy": 0.5}, [2.0, 1.0]), table)
+    first = read_runs(spark, table).collect()
+    append_runs(run_rows(spark, "neural", {"hidden_layers": (64,)}, {"accuracy": 0.6}), table)
+    after = read_runs(spark, table).collect()
+    assert {repr(r) for r in first} <= {repr(r) for r in after} and len({r.run_id for r in after}) == 2
+    logreg = [r for r in after if r.model == "logreg"]
+    assert logreg[0].params == {"C": "1.0", "ngram_range": "(1, 2)"}
+    assert {(r.metric, r.step) for r in logreg} == {("accuracy", None), ("loss", 0), ("loss", 1)}
