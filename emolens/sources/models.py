@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql.utils import AnalysisException
+
+_MISSING = ("does not exist", "PATH_NOT_FOUND", "InvalidInputException", "FileNotFoundException")
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -16,14 +17,10 @@ def load_model(path: str) -> PipelineModel:
 
 
 def try_load_model(path: str) -> PipelineModel | None:
-    """The model at ``path``, or None when there is none."""
+    """The model at ``path``, or None when nothing is saved there."""
     try:
         return PipelineModel.load(path)
-    except (AnalysisException, OSError, ValueError) as err:
-        if "does not exist" in str(err) or "PATH_NOT_FOUND" in str(err) or "Input path" in str(err):
-            return None
-        raise
     except Exception as err:
-        if "InvalidInputException" in str(err) or "FileNotFoundException" in str(err) or "does not exist" in str(err):
+        if any(marker in str(err) for marker in _MISSING):
             return None
         raise

@@ -43,3 +43,14 @@ def test_score_and_log(spark, sf_small):
     same = log.join(req.select(F.col("request_id").alias("id"), "text"), "id")
     per_text = same.groupBy("text").agg(F.countDistinct("label_id").alias("k"), F.countDistinct("text_hash").alias("h"))
     assert per_text.filter("k > 1 OR h > 1").count() == 0
+
+
+def test_utc_iso_text(spark):
+    import datetime as dt
+
+    from emolens.functions.text import utc_iso_text
+
+    when = dt.datetime(2026, 9, 1, 0, 0, 35, 593284)
+    df = spark.createDataFrame([(when,)], "ts timestamp")
+    got = df.select(utc_iso_text(F.col("ts"))).first()[0]
+    assert got == when.replace(tzinfo=dt.timezone.utc).isoformat()
