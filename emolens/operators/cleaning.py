@@ -30,13 +30,21 @@ def clean_posts(
     length column.  Labels are not range-checked and repeats are kept.  One
     length predicate stands for both the non-empty and the minimum-length rule.
     """
-    cleaned = clean_text(F.col(text_col))
-    out = df.withColumn(text_col, cleaned)
+    cols = df.columns
+    # The cleaned text is produced by a one-element generator so that it is
+    # computed once per row: a filter on a generated column cannot be pushed
+    # below the generator, whereas a filter on a projected column would be
+    # inlined and repeat the three regular expressions.  The label check still
+    # reaches the scan.
+    labelled = df.filter(F.col(label_col).isNotNull())
+    out = labelled.select(
+        *[c for c in cols if c != text_col], F.explode(F.array(clean_text(F.col(text_col)))).alias(text_col)
+    ).select(*cols)
     if length_col:
         out = out.withColumn(length_col, F.length(F.col(text_col)).cast("int"))
-    # The cleaned text is null exactly when the raw text is null, so this
-    # predicate also drops missing texts.
-    return out.filter(F.col(label_col).isNotNull() & (F.length(F.col(text_col)) >= max(min_length, 1)))
+    # The cleaned text is null exactly when the raw text is null, so the
+    # length predicate also drops missing texts.
+    return out.filter(F.length(F.col(text_col)) >= max(min_length, 1))
 
 
 def clean_stream_posts(df: DataFrame, text_col: str = "text", label_col: str = "label") -> DataFrame:
