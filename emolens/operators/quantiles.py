@@ -16,10 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emolens.session import shared_dir
+
 # Buckets per factor of two of the value (relative width about 0.3%).
 BUCKETS_PER_OCTAVE = 256
-# Target tables up to this many rows are broadcast to the row scan.
-BROADCAST_TARGETS = 2_000_000
 _LOWEST = -(2**62)
 
 
@@ -39,6 +39,10 @@ def exact_quantiles(
     hist = hist.select(
         *by, "_b", "_c", (F.sum("_c").over(ordered) - F.col("_c")).alias("_start"), F.sum("_c").over(Window.partitionBy(*by)).alias("n")
     )
+    # The histogram is small and used several times below: compute it once and
+    # keep it in the shared checkpoint folder (this also cuts its lineage).
+    shared_dir(rows.sparkSession)
+    hist = hist.checkpoint(eager=True)
     # Wanted ranks (0-based) of every group.
     groups = hist.select(*by, "n").distinct()
     wanted = []
@@ -50,10 +54,11 @@ def exact_quantiles(
     targets = ranks.join(hist.select(*by, "_b", "_start", "_c"), by).filter(
         (F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_start") + F.col("_c"))
     ).select(*by, "_b", "_start", "_rank")
+    # At most two buckets per wanted quantile and group.  Adaptive execution
+    # broadcasts this table when its measured size is small and otherwise
+    # falls back to a shuffle join (with skew splitting for a hot group).
     buckets = targets.select(*by, "_b", "_start").distinct()
-    n_buckets = buckets.count()
-    side = F.broadcast(buckets) if n_buckets <= BROADCAST_TARGETS else buckets
-    picked = data.join(side, [*by, "_b"])
+    picked = data.join(buckets, [*by, "_b"])
     position = F.col("_start") + F.row_number().over(Window.partitionBy(*by, "_b").orderBy(value)) - 1
     stats = picked.select(*by, "_b", position.alias("_rank"), F.col(value).alias("_v")).join(
         targets.select(*by, "_b", "_rank"), [*by, "_b", "_rank"]

@@ -111,3 +111,34 @@ def test_run_table_appends(spark, sf_small, tmp_path):
     logreg = [r for r in after if r.model == "logreg"]
     assert logreg[0].params == {"C": "1.0", "ngram_range": "(1, 2)"}
     assert {(r.metric, r.step) for r in logreg} == {("accuracy", None), ("loss", 0), ("loss", 1)}
+
+
+def test_logreg_reaches_the_objective_optimum(spark):
+    import numpy as np
+
+    from emolens.operators.classifier import fit_logreg
+
+    # made-up posts for the test: three classes with their own words and some overlap
+    words = {0: ["gloomy", "tears", "alone"], 1: ["happy", "sunny", "glad"], 2: ["adore", "dear", "glad"]}
+    rows = []
+    for i in range(150):
+        label = i % 3
+        w = words[label]
+        rows.append((i, f"{w[i % 3]} {w[(i + 1) % 3]} day {words[(label + 1) % 3][i % 2] if i % 5 == 0 else ''}", label))
+    df = spark.createDataFrame(rows, "post_id long, text string, label int")
+    fitted = fit_logreg(df, params={"max_iter": 1000})
+    feats = fitted.model.transform(df).select("features", "label").collect()
+    X = np.array([r.features.toArray() for r in feats])
+    y = np.array([int(r.label) for r in feats])
+    lr = fitted.model.stages[-1]
+    W = lr.coefficientMatrix.toArray()  # classes x features
+    b = lr.interceptVector.toArray()
+    z = X @ W.T + b
+    p = np.exp(z - z.max(axis=1, keepdims=True))
+    p /= p.sum(axis=1, keepdims=True)
+    Y = np.eye(3)[y]
+    c = 1.0
+    grad_w = c * (p - Y).T @ X + W
+    grad_b = c * (p - Y).sum(axis=0)
+    scale = max(np.abs(W).max(), 1.0)
+    assert np.abs(grad_w).max() < 1e-2 * scale and np.abs(grad_b).max() < 1e-2 * scale
