@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Upper bound on the number of classes the quota table may hold.
-MAX_CLASSES = 1000
+MAX_CLASSES = 100
 
 
 class SplitError(ValueError):
@@ -69,12 +69,20 @@ def stratified_split(
     keep = [c for c in (keep or []) if c not in (id_col, label_col)]
     keyed = df.select(id_col, label_col, *keep).withColumn("_key", split_key(id_col, seed))
     keyed = keyed.withColumn("_bucket", F.substring("_key", 1, bucket_digits))
-    # Small table: at most classes x 16^bucket_digits rows.
-    counts = keyed.select(label_col, "_bucket").groupBy(label_col, "_bucket").agg(F.count(F.lit(1)).alias("n")).collect()
+    # Small table: at most classes x 16^bucket_digits rows; the collect is capped
+    # at that size for MAX_CLASSES classes and refuses anything larger.
+    max_rows = MAX_CLASSES * 16**bucket_digits
+    counts = (
+        keyed.select(label_col, "_bucket")
+        .groupBy(label_col, "_bucket")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .limit(max_rows + 1)
+        .collect()
+    )
     per_class: dict[int, int] = {}
     for r in counts:
         per_class[r[label_col]] = per_class.get(r[label_col], 0) + r["n"]
-    if len(per_class) > MAX_CLASSES:
+    if len(counts) > max_rows or len(per_class) > MAX_CLASSES:
         raise SplitError(f"more than {MAX_CLASSES} classes")
     single = sorted(k for k, v in per_class.items() if v < 2)
     if single:
