@@ -5,6 +5,7 @@ from emolens.operators.cleaning import clean_posts, clean_stream_posts
 from emolens.plans import posts as jobs
 from tests.conftest import assert_same_rows, duck
 
+# Texts made up for the test: URLs, symbols, accents and whitespace edge cases.
 CLEANING_CASES = [
     ("  Hi   THERE  ", "hi   there", True, True),
     ("see https://x.co/a?b=1 now", "see  now", True, True),

@@ -6,6 +6,7 @@ from tests.conftest import assert_same_rows, duck
 
 
 def test_blank_detection(spark):
+    # request texts made up for the test
     cases = [
         (None, True), ("", True), ("   ", True), ("\t\n\r\x0b\x0c", True), ("\x1c\x1d\x1e\x1f", True),
         ("  　     \u0085", True), ("​", False), ("!", False),

@@ -94,3 +94,19 @@ def test_request_metrics_over_many_batches(spark, sf_small):
     got = {r.window_start: (r.n, r.errors) for r in request_metrics.current_metrics(spark, f"{run}/updates").collect()}
     want = {r.window_start: (r.n, r.errors) for r in monitoring.error_ratio(spark, sf_small).collect()}
     assert got == want
+
+
+def test_timed_run_stops(spark):
+    import time
+
+    from emolens.streaming.runner import run_for
+
+    run = tempfile.mkdtemp(prefix="timed-")
+    # messages made up for the test
+    df = spark.createDataFrame([(0, i, b'{"text":"some post","label":1}') for i in range(5)], "partition int, offset long, value binary")
+    df.write.parquet(f"{run}/topic")
+    query = ingest.start_ingest(folder_stream(spark, f"{run}/topic", df.schema), f"{run}/out", f"{run}/cp", interval="1 second")
+    start = time.time()
+    run_for(query, 8)
+    assert not query.isActive and time.time() - start < 60
+    assert spark.read.parquet(f"{run}/out").count() == 5
