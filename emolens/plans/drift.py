@@ -7,6 +7,7 @@ document that the retraining gate reads back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,8 +91,9 @@ def run_drift_report(spark: SparkSession, tables_dir: str, processed: str | None
     folder = processed or processed_dir(spark, tables_dir)
     try:
         reference = read_processed(spark, folder)
-        reference.schema  # resolves the folder
-    except Exception:
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
         folder, _, _ = write_processed(spark, tables_dir, folder)
         reference = read_processed(spark, folder)
     verdict = verdict_of(reference.select(F.col("label").alias("label_id")), prediction_log(spark, tables_dir))
