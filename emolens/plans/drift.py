@@ -194,3 +194,8 @@ def retrain_if_drifted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The retraining flow: drift report, gate, and a refit of both models only on drift."""
     run_drift_report(spark, tables_dir)
     return retrain_if_drifted_on(spark, tables_dir, read_processed(spark, processed_dir(spark, tables_dir)))
+
+
+def label_shift_onset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The UTC day from which the daily predicted-label drift stays detected up to the newest day."""
+    return ops.shift_onset(daily_label_drift(spark, tables_dir))

@@ -123,3 +123,18 @@ def test_repeated_texts_and_missing_log(spark, sf_medium):
     assert_same_rows(logjobs.repeated_texts(spark, sf_medium), con, logjobs.REPEATED_TEXTS_SQL)
     empty = scan_prediction_log(spark, "/nonexistent/emolens/log")
     assert empty.count() == 0 and empty.columns == ["id", "ts", "text_hash", "label", "label_id", "latency_ms"]
+
+
+def test_shift_onset(spark):
+    import datetime as dt
+
+    days = [dt.date(2026, 9, d) for d in range(1, 8)]
+    flags = [False, True, False, False, True, True, True]
+    daily = spark.createDataFrame(list(zip(days, flags)), "day date, drifted boolean")
+    r = ops.shift_onset(daily).first()
+    assert r.onset_day == dt.date(2026, 9, 5) and r.drifted_days == 3 and r.last_day == days[-1]
+    calm_end = spark.createDataFrame(list(zip(days, flags[:-1] + [False])), "day date, drifted boolean")
+    r2 = ops.shift_onset(calm_end).first()
+    assert r2.onset_day is None and r2.drifted_days == 0
+    always = spark.createDataFrame([(d, True) for d in days], "day date, drifted boolean")
+    assert ops.shift_onset(always).first().onset_day == days[0]
