@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over at least ``min_partitions`` tasks when the input has fewer.
+    """Round-robin a freshly read table over at least ``min_partitions`` tasks when it scans as fewer.
 
     A table stored as one large Parquet row group scans as a single task, so
     per-row text work (regex cleaning, tokenizing, model scoring) would run
-    on one core.  Inputs that already scan as enough tasks are returned as
-    they are, so on large tables this adds no shuffle.
+    on one core.  Tables that already scan as enough tasks are returned as
+    they are, so on large tables this adds no shuffle.  Apply it to a scan:
+    the partition count of a scan comes from the file listing, whereas
+    asking a plan with shuffles would run those shuffles.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
