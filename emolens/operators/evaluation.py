@@ -12,7 +12,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from emolens.functions.labels import label_name
 
@@ -73,17 +72,6 @@ def macro_f1(scored: DataFrame, label_col: str = "label", prediction_col: str =
     return scores.agg(F.coalesce(F.avg("f1"), F.lit(0.0)).alias("macro_f1"))
 
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("row", T.StringType()),
-        T.StructField("precision", T.DoubleType()),
-        T.StructField("recall", T.DoubleType()),
-        T.StructField("f1", T.DoubleType()),
-        T.StructField("support", T.LongType()),
-    ]
-)
-
-
 def classification_report(
     scored: DataFrame,
     names: Mapping[int, str],

@@ -1,6 +1,5 @@
 import math
 
-from pyspark.sql import functions as F
 
 from emolens.operators import drift as ops
 from emolens.plans import drift as jobs

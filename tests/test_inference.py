@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from emolens.operators.inference import SubwordNet, batch_inference, fit_subword_net
 from emolens.operators.subword import default_tokenizer_path, ship_tokenizer, subword_encode
