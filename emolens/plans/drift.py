@@ -199,3 +199,73 @@ def retrain_if_drifted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_shift_onset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The UTC day from which the daily predicted-label drift stays detected up to the newest day."""
     return ops.shift_onset(daily_label_drift(spark, tables_dir))
+
+
+def _chi2_sf_sql(stat: str, dof: str) -> str:
+    """P(X >= stat) for chi-square with ``dof`` degrees of freedom, as 1 - P(dof/2, stat/2) by its series."""
+    return (
+        f"(CASE WHEN {dof} <= 0 OR {stat} <= 0 THEN 1.0::DOUBLE ELSE greatest(least(1 - (SELECT sum(exp(("
+        f"{dof} / 2.0 + series.term) * ln({stat} / 2.0) - {stat} / 2.0 - lgamma({dof} / 2.0 + series.term + 1))) "
+        f"FROM range(0, 4000) AS series(term)), 1.0::DOUBLE), 0.0::DOUBLE) END)"
+    )
+
+
+_SUMMARY_SQL = f"""
+WITH h AS ({DRIFT_HISTOGRAM_SQL}),
+c AS (SELECT *, sum(ref_share) OVER (ORDER BY label_id) AS ref_cdf, sum(cur_share) OVER (ORDER BY label_id) AS cur_cdf,
+             lead(label_id) OVER (ORDER BY label_id) - label_id AS step,
+             sum(ref_share * label_id) OVER () AS ref_mean, sum(ref_n) OVER () AS n_ref, sum(cur_n) OVER () AS n_cur,
+             min(label_id) OVER () AS first_value FROM h),
+s AS (
+  SELECT max(n_ref) AS n_ref, max(n_cur) AS n_cur, count(*) AS k,
+         sum(coalesce(abs(ref_cdf - cur_cdf) * step, 0)) AS raw_distance,
+         sqrt(sum(ref_share * (label_id - ref_mean) * (label_id - ref_mean))) AS ref_std,
+         max(abs(ref_cdf - cur_cdf)) AS ks_stat,
+         sqrt(greatest((sum(CASE WHEN ref_share > 0 THEN ref_share * ln(ref_share / ((ref_share + cur_share) / 2)) ELSE 0 END)
+                      + sum(CASE WHEN cur_share > 0 THEN cur_share * ln(cur_share / ((ref_share + cur_share) / 2)) ELSE 0 END)) / 2, 0)) AS js,
+         sum(CASE WHEN ref_n * n_cur / n_ref > 0 THEN (cur_n - ref_n * n_cur / n_ref) ^ 2 / (ref_n * n_cur / n_ref) ELSE 0 END) AS chi_stat,
+         bool_or(ref_n = 0 AND cur_n > 0) AS chi_unseen,
+         sum(CASE WHEN label_id = first_value THEN ref_share ELSE 0 END) AS p1,
+         sum(CASE WHEN label_id = first_value THEN cur_share ELSE 0 END) AS p2
+  FROM c),
+z AS (SELECT *, (p1 * n_ref + p2 * n_cur) / (n_ref + n_cur) AS pooled FROM s),
+t AS (
+  SELECT *,
+         CASE WHEN pooled * (1 - pooled) * (1.0 / n_ref + 1.0 / n_cur) > 0
+              THEN (p1 - p2) / sqrt(pooled * (1 - pooled) * (1.0 / n_ref + 1.0 / n_cur)) ELSE 0 END AS z,
+         sqrt(n_ref * n_cur / (n_ref + n_cur)) * ks_stat AS ks_x
+  FROM z)
+SELECT *,
+       raw_distance / greatest(ref_std, 0.001) AS w_score,
+       CASE WHEN chi_unseen THEN 0.0::DOUBLE ELSE {_chi2_sf_sql("chi_stat", "(k - 1)")} END AS chi_p,
+       {_chi2_sf_sql("(z * z)", "1")} AS z_p,
+       CASE WHEN ks_x = 0 THEN 1.0::DOUBLE ELSE least(greatest(2 * (SELECT sum(CASE WHEN j % 2 = 1 THEN 1 ELSE -1 END * exp(-2 * j * j * ks_x * ks_x))
+                                                     FROM range(1, 100001) AS r(j)), 0.0::DOUBLE), 1.0::DOUBLE) END AS ks_p,
+       CASE WHEN n_ref > 1000 THEN CASE WHEN k > 5 THEN 'wasserstein' ELSE 'jensenshannon' END
+            WHEN k > 5 THEN 'ks' WHEN k >= 3 THEN 'chisquare' ELSE 'z' END AS method
+FROM t
+"""
+
+DRIFT_CHI_SQUARE_SQL = f"""
+SELECT CASE WHEN chi_unseen THEN 'Infinity'::DOUBLE ELSE chi_stat END AS statistic, CAST(k - 1 AS INTEGER) AS dof,
+       chi_p AS p_value, chi_p < 0.05 AS drifted
+FROM ({_SUMMARY_SQL})
+"""
+
+COLUMN_DRIFT_SQL = f"""
+WITH m AS (
+  SELECT method, CASE method WHEN 'wasserstein' THEN w_score WHEN 'jensenshannon' THEN js WHEN 'ks' THEN ks_p
+                             WHEN 'chisquare' THEN chi_p ELSE z_p END AS score
+  FROM ({_SUMMARY_SQL}))
+SELECT 'label_id' AS "column", method, score,
+       CASE WHEN method IN ('wasserstein', 'jensenshannon') THEN score >= 0.1 WHEN method = 'ks' THEN score <= 0.05
+            ELSE score < 0.05 END AS drifted
+FROM m
+"""
+
+DRIFT_VERDICT_SQL = f"""
+SELECT avg(CASE WHEN drifted THEN 1.0 ELSE 0.0 END) >= 0.3 AS drift_detected,
+       CAST(avg(CASE WHEN drifted THEN 1.0 ELSE 0.0 END) AS DOUBLE) AS drift_share, 0.3::DOUBLE AS threshold,
+       CAST(NULL AS VARCHAR) AS reason
+FROM ({COLUMN_DRIFT_SQL})
+"""

@@ -202,3 +202,8 @@ WITH a AS (
   FROM ({_PREDICT_SQL}) GROUP BY instance, window_start)
 SELECT instance, window_start, n, errors, errors / n AS error_ratio, {_quantile_sql(0.95)} AS p95 FROM a
 """
+
+STREAM_REQUEST_METRICS_SQL = f"""
+SELECT e.window_start, e.n, e.errors, e.error_ratio, q.p50, q.p95
+FROM ({ERROR_RATIO_SQL}) AS e JOIN ({LATENCY_QUANTILES_SQL}) AS q USING (window_start)
+"""

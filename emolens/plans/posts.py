@@ -164,3 +164,7 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode every post-topic message into text and label."""
     messages = spread(spark.read.parquet(table_path(tables_dir, "post_messages")))
     return msg.decode_messages(messages, keep=["partition", "offset"])
+
+SCAN_SPLIT_SQL = "SELECT post_id, split, text, label FROM posts WHERE split = 'train'"
+
+WRITE_SPLITS_SQL = "SELECT post_id, split, text, label FROM posts"

@@ -137,3 +137,11 @@ def test_shift_onset(spark):
     assert r2.onset_day is None and r2.drifted_days == 0
     always = spark.createDataFrame([(d, True) for d in days], "day date, drifted boolean")
     assert ops.shift_onset(always).first().onset_day == days[0]
+
+
+def test_tests_and_verdict_match_sql(spark, sf_medium):
+    con = duck(sf_medium)
+    assert_same_rows(jobs.drift_chi_square(spark, sf_medium), con, jobs.DRIFT_CHI_SQUARE_SQL)
+    assert_same_rows(jobs.column_drift(spark, sf_medium), con, jobs.COLUMN_DRIFT_SQL)
+    assert_same_rows(jobs.drift_verdict(spark, sf_medium), con, jobs.DRIFT_VERDICT_SQL)
+    assert_same_rows(jobs.drift_report(spark, sf_medium), con, jobs.DRIFT_VERDICT_SQL)
