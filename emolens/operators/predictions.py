@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emolens.functions.numeric import round_exact
+from emolens.functions.time import utc_day
 
 # Size of the current sample for drift detection.
 LATEST_SAMPLE = 1000
@@ -69,7 +70,7 @@ def daily_label_shares(log: DataFrame) -> DataFrame:
     """Per UTC day and class: distinct ids and their share of the day."""
     per_day = (
         distinct_by_id(log.select("id", "ts", "label_id", "label"))
-        .groupBy(F.to_date("ts").alias("day"), "label_id")
+        .groupBy(utc_day(F.col("ts")).alias("day"), "label_id")
         .agg(F.min("label").alias("label"), F.count(F.lit(1)).cast("bigint").alias("n"))
     )
     day_total = F.sum("n").over(Window.partitionBy("day"))

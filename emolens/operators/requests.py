@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from emolens.functions.time import utc_hour_start
 
 # Cumulative latency bucket bounds in seconds, the last one being +Inf.
 LATENCY_BOUNDS = (0.1, 0.5, 1.0)
@@ -105,7 +106,7 @@ def latency_quantiles_approx(requests: DataFrame, accuracy: int = 10_000) -> Dat
     The sketches merge map-side, so a busy hour never gathers its raw durations in one task.
     """
     rows = endpoint_requests(requests, columns=["ts", "instance", "duration_s"])
-    agg = rows.groupBy("instance", F.date_trunc("hour", "ts").alias("hour_start")).agg(
+    agg = rows.groupBy("instance", utc_hour_start(F.col("ts")).alias("hour_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.percentile_approx("duration_s", [0.5, 0.95], accuracy).alias("_p"),
     )

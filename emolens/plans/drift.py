@@ -17,6 +17,7 @@ from emolens.plans.posts import PROCESSED_POSTS_SQL, processed_dir, processed_po
 from emolens.plans.predictions import LATEST_PREDICTIONS_SQL, prediction_log
 from emolens.session import work_path
 from emolens.sources.verdict import read_gate, read_verdict, write_verdict
+from emolens.functions.time import utc_day
 
 
 def reference_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def store_drift_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drift of each UTC day's predicted labels (distinct ids) against the reference labels."""
     log = distinct_by_id(prediction_log(spark, tables_dir).select("id", "ts", "label_id"))
-    current = log.select(F.to_date("ts").alias("day"), "label_id")
+    current = log.select(utc_day(F.col("ts")).alias("day"), "label_id")
     hist = ops.drift_histogram(reference_labels(spark, tables_dir), current, by=["day"])
     s = ops.summarize(hist, by=["day"])
     cols = ops.column_drift_columns("label_id")

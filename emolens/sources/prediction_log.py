@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
+from emolens.functions.time import utc_day
 
 LOG_SCHEMA = T.StructType(
     [
@@ -41,4 +42,4 @@ def scan_prediction_log(spark: SparkSession, path: str) -> DataFrame:
 
 def append_prediction_log(rows: DataFrame, path: str) -> None:
     """Append log rows, partitioned by the UTC date of ``ts``."""
-    rows.select(*LOG_COLUMNS).withColumn("date", F.to_date("ts")).write.mode("append").partitionBy("date").parquet(path)
+    rows.select(*LOG_COLUMNS).withColumn("date", utc_day(F.col("ts"))).write.mode("append").partitionBy("date").parquet(path)

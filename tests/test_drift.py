@@ -145,3 +145,20 @@ def test_tests_and_verdict_match_sql(spark, sf_medium):
     assert_same_rows(jobs.column_drift(spark, sf_medium), con, jobs.COLUMN_DRIFT_SQL)
     assert_same_rows(jobs.drift_verdict(spark, sf_medium), con, jobs.DRIFT_VERDICT_SQL)
     assert_same_rows(jobs.drift_report(spark, sf_medium), con, jobs.DRIFT_VERDICT_SQL)
+
+
+def test_daily_reports_ignore_session_time_zone(spark, sf_small):
+    from emolens.plans import monitoring
+
+    def snapshot():
+        shares = sorted((r.day, r.label_id, r.n) for r in logjobs.daily_label_shares(spark, sf_small).collect())
+        hours = sorted((r.instance, r.hour_start.isoformat(), r.n) for r in monitoring.latency_quantiles_approx(spark, sf_small).selectExpr("instance", "cast(unix_micros(hour_start) as bigint) as us", "n").selectExpr("instance", "timestamp_micros(us) as hour_start", "n").collect())
+        return shares, [(i, n) for i, _, n in hours]
+
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    try:
+        other = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
