@@ -22,8 +22,8 @@ from emolens.plans.predictions import prediction_log
 PANEL_COLUMNS = ["panel", "window_start", "series", "value"]
 
 
-def _panel(df: DataFrame, panel: str, window_col, series_col, value_col) -> DataFrame:
-    return df.select(
+def _row(panel: str, window_col, series_col, value_col) -> F.Column:
+    return F.struct(
         F.lit(panel).alias("panel"),
         (window_col if window_col is not None else F.lit(None).cast("timestamp")).alias("window_start"),
         (series_col if series_col is not None else F.lit(None).cast("string")).alias("series"),
@@ -31,7 +31,18 @@ def _panel(df: DataFrame, panel: str, window_col, series_col, value_col) -> Data
     )
 
 
+def _rows(df: DataFrame, rows: F.Column) -> DataFrame:
+    """Explode an array of panel structs into panel rows."""
+    return df.select(F.explode(rows).alias("_p")).select("_p.*")
+
+
 def request_panels(requests: DataFrame) -> DataFrame:
+    """Latency p50/p95, throughput per status class and error ratio, from one scan and one aggregation.
+
+    Rows are counted per (window, status class); a second, small aggregation
+    per window keeps the per-class counts as an array (at most five status
+    classes), and every panel row of the window is exploded from it.
+    """
     rows = req.endpoint_requests(requests, columns=["ts", "status", "duration_s"])
     by_class = rows.groupBy(
         req.window_start(F.col("ts")).alias("window_start"), req.status_class(F.col("status")).alias("status")
@@ -41,25 +52,39 @@ def request_panels(requests: DataFrame) -> DataFrame:
         *[F.count_if(F.col("duration_s") <= b).alias(f"c{i}") for i, b in enumerate(req.LATENCY_BOUNDS)],
     )
     per_window = by_class.groupBy("window_start").agg(
-        F.sum("n").alias("n"), F.sum("errors").alias("errors"), *[F.sum(f"c{i}").alias(f"c{i}") for i in range(3)]
+        F.sum("n").alias("n"),
+        F.sum("errors").alias("errors"),
+        *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(req.LATENCY_BOUNDS))],
+        F.collect_list(F.struct("status", "n")).alias("classes"),
     )
-    counts = [F.col("c0"), F.col("c1"), F.col("c2")]
-    return (
-        _panel(per_window, "latency_p50", F.col("window_start"), None, req.bucket_quantile(0.5, counts, F.col("n")))
-        .unionByName(_panel(per_window, "latency_p95", F.col("window_start"), None, req.bucket_quantile(0.95, counts, F.col("n"))))
-        .unionByName(_panel(by_class, "throughput_rps", F.col("window_start"), F.col("status"), F.col("n") / float(req.WINDOW_SECONDS)))
-        .unionByName(_panel(per_window, "error_ratio", F.col("window_start"), None, F.col("errors") / F.col("n")))
+    counts = [F.col(f"c{i}") for i in range(len(req.LATENCY_BOUNDS))]
+    w = F.col("window_start")
+    throughput = F.transform(
+        "classes", lambda c: _row("throughput_rps", w, c["status"], c["n"] / float(req.WINDOW_SECONDS))
+    )
+    fixed = F.array(
+        _row("latency_p50", w, None, req.bucket_quantile(0.5, counts, F.col("n"))),
+        _row("latency_p95", w, None, req.bucket_quantile(0.95, counts, F.col("n"))),
+        _row("error_ratio", w, None, F.col("errors") / F.col("n")),
     )
+    return _rows(per_window, F.concat(fixed, throughput))
+
+
+def prediction_panels(log: DataFrame) -> DataFrame:
+    """Predictions per label and their total, from one deduplication and one aggregation."""
+    by_label = preds.predictions_by_label(log)
+    # One row per label name: a small table gathered into one array.
+    summary = by_label.agg(F.collect_list(F.struct("label", "n")).alias("labels"), F.sum("n").alias("total"))
+    per_label = F.transform("labels", lambda r: _row("predictions_by_label", None, r["label"], r["n"]))
+    total = F.array(_row("total_predictions", None, None, F.coalesce(F.col("total"), F.lit(0))))
+    return _rows(summary, F.concat(per_label, total))
 
 
 def api_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All dashboard panels, refreshed from the request table, the prediction log and the scraped samples."""
-    log = prediction_log(spark, tables_dir)
-    by_label = preds.predictions_by_label(log)
     status = cnt.latest_status(metric_samples(spark, tables_dir))
     return (
         request_panels(http_requests(spark, tables_dir))
-        .unionByName(_panel(by_label, "predictions_by_label", None, F.col("label"), F.col("n")))
-        .unionByName(_panel(by_label.agg(F.sum("n").alias("n")), "total_predictions", None, None, F.coalesce(F.col("n"), F.lit(0))))
-        .unionByName(_panel(status, "target_status", F.col("ts"), F.concat_ws("/", "job", "instance"), F.col("value")))
+        .unionByName(prediction_panels(prediction_log(spark, tables_dir)))
+        .unionByName(_rows(status, F.array(_row("target_status", F.col("ts"), F.concat_ws("/", "job", "instance"), F.col("value")))))
     )

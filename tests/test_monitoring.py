@@ -79,6 +79,10 @@ def test_dashboard_panels_agree_with_single_queries(spark, sf_small):
     total = panels.filter("panel = 'total_predictions'").first().value
     assert total == logjobs.total_predictions(spark, sf_small).first().n
     assert panels.filter("panel = 'target_status'").count() == jobs.latest_status(spark, sf_small).count()
+    rps = {(r.window_start, r.series): r.value for r in panels.filter("panel = 'throughput_rps'").collect()}
+    assert rps == {(r.window_start, r.status): r.rps for r in jobs.request_throughput(spark, sf_small).collect()}
+    by_label = {r.series: r.value for r in panels.filter("panel = 'predictions_by_label'").collect()}
+    assert by_label == {r.label: float(r.n) for r in logjobs.predictions_by_label(spark, sf_small).collect()}
 
 
 def test_exact_quantiles_brute_force(spark):
