@@ -88,12 +88,13 @@ def classification_report(
     table = class_scores(
         classes.join(counts, "cls", "full").fillna(0, ["tp", "fp", "fn", "support"]).fillna(False, ["named"])
     )
-    per_class = table.filter("named").select(
-        label_name(F.col("cls"), names).alias("row"), "precision", "recall", "f1", F.col("support").cast("bigint")
-    )
     named = F.col("named")
     weight = F.col("support").cast("double")
+    # The per-class table has one row per class: gather it into one row, then
+    # explode every report row from that single aggregate, so the scored rows
+    # are read (and a model applied) once.
     summary = table.agg(
+        F.sort_array(F.collect_list(F.when(named, F.struct("cls", "precision", "recall", "f1", "support")))).alias("classes"),
         F.sum("support").cast("bigint").alias("all"),
         _ratio(F.sum("tp"), F.sum("support")).alias("acc"),
         F.avg(F.when(named, F.col("precision"))).alias("mp"),
@@ -104,14 +105,20 @@ def classification_report(
         _ratio(F.sum(F.when(named, F.col("f1") * weight)), F.sum(F.when(named, weight))).alias("wf"),
     )
     null = F.lit(None).cast("double")
-    summary_rows = summary.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("accuracy").alias("row"), null.alias("precision"), null.alias("recall"), F.col("acc").alias("f1")),
-                F.struct(F.lit("macro avg").alias("row"), F.col("mp").alias("precision"), F.col("mr").alias("recall"), F.col("mf").alias("f1")),
-                F.struct(F.lit("weighted avg").alias("row"), F.col("wp").alias("precision"), F.col("wr").alias("recall"), F.col("wf").alias("f1")),
-            )
-        ).alias("r"),
-        "all",
-    ).select("r.row", "r.precision", "r.recall", "r.f1", F.coalesce(F.col("all"), F.lit(0)).cast("bigint").alias("support"))
-    return per_class.unionByName(summary_rows)
+    total = F.coalesce(F.col("all"), F.lit(0)).cast("bigint")
+
+    def row(name, precision, recall, f1, support):
+        return F.struct(
+            name.alias("row"), precision.alias("precision"), recall.alias("recall"), f1.alias("f1"), support.alias("support")
+        )
+
+    per_class = F.transform(
+        "classes",
+        lambda c: row(label_name(c["cls"], names), c["precision"], c["recall"], c["f1"], c["support"].cast("bigint")),
+    )
+    fixed = F.array(
+        row(F.lit("accuracy"), null, null, F.col("acc"), total),
+        row(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf"), total),
+        row(F.lit("weighted avg"), F.col("wp"), F.col("wr"), F.col("wf"), total),
+    )
+    return summary.select(F.explode(F.concat(per_class, fixed)).alias("r")).select("r.*")
