@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from emolens.operators.features import (
@@ -43,10 +43,16 @@ class FittedText:
 
 
 def fit_tfidf(train: DataFrame, id_col: str = "post_id", text_col: str = "text", max_features: int = MAX_FEATURES):
-    """Vocabulary (in index order) and smoothed IDF list of the training rows, and their count."""
-    stats = term_statistics(word_ngrams(train, id_col, text_col))
+    """Vocabulary (in index order) and smoothed IDF list of the training rows, and their count.
+
+    The row count is observed during the vocabulary pass, so the training
+    rows are read once.
+    """
+    rows = Observation("training_rows")
+    observed = train.observe(rows, F.count(F.lit(1)).alias("n"))
+    stats = term_statistics(word_ngrams(observed, id_col, text_col))
     vocab = fit_vocabulary(stats, max_features).select("term", "idx", "df").orderBy("idx").collect()
-    n_docs = train.count()
+    n_docs = int(rows.get["n"])
     terms = [r["term"] for r in vocab]
     idf = [math.log((1.0 + n_docs) / (1.0 + r["df"])) + 1.0 for r in vocab]
     return terms, idf, n_docs

@@ -9,7 +9,7 @@ its parameters, final metrics and per-step losses to the run table.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emolens.log import logger
@@ -19,7 +19,7 @@ from emolens.operators.evaluation import accuracy as accuracy_of
 from emolens.operators.evaluation import classification_report, macro_f1
 from emolens.operators.split import stratified_split as split_rows
 from emolens.plans.posts import PROCESSED_POSTS_SQL, processed_posts, read_label_names
-from emolens.session import fresh_path, work_path
+from emolens.session import fresh_path, shared_dir, work_path
 from emolens.sources.models import load_model, save_model, try_load_model
 from emolens.sources.runs import append_runs, read_runs, run_rows
 
@@ -179,23 +179,32 @@ def word_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.word_ngrams(processed_posts(spark, tables_dir, by_id=True), partition=False)
 
 
-def _vocabulary(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _vocabulary(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
+    """The fitted vocabulary (checkpointed: at most 50,000 rows) and the number of training rows.
+
+    The row count is observed during the vocabulary pass instead of a
+    separate count, so the training posts are read and cleaned once.
+    """
     train = processed_posts(spark, tables_dir, by_id=True)
     train = train.filter(F.col("label").between(0, N_CLASSES - 1) & (F.col("split") == "train"))
-    vocab = feat.fit_vocabulary(feat.term_statistics(feat.word_ngrams(train, partition=False)))
-    return train, vocab
+    rows = Observation("training_rows")
+    observed = train.observe(rows, F.count(F.lit(1)).alias("n"))
+    vocab = feat.fit_vocabulary(feat.term_statistics(feat.word_ngrams(observed, partition=False)))
+    shared_dir(spark)
+    vocab = vocab.checkpoint(eager=True)
+    return vocab, int(rows.get["n"])
 
 
 def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50,000 most frequent training terms, indexed in code-point order."""
-    _, vocab = _vocabulary(spark, tables_dir)
+    vocab, _ = _vocabulary(spark, tables_dir)
     return vocab.select("term", "total", "idx")
 
 
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequency and smoothed IDF of each vocabulary term over the training rows."""
-    train, vocab = _vocabulary(spark, tables_dir)
-    return feat.idf_weights(vocab, train.count())
+    vocab, n_docs = _vocabulary(spark, tables_dir)
+    return feat.idf_weights(vocab, n_docs)
 
 
 def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
