@@ -110,3 +110,22 @@ def test_timed_run_stops(spark):
     run_for(query, 8)
     assert not query.isActive and time.time() - start < 60
     assert spark.read.parquet(f"{run}/out").count() == 5
+
+
+def test_stream_score_restart_loses_and_repeats_nothing(spark, sf_small):
+    from emolens.plans.posts import read_label_names
+    from emolens.plans.training import saved_logreg
+    from emolens.sources.prediction_log import scan_prediction_log
+
+    requests = scoring.score_requests_table(spark, sf_small)
+    run = tempfile.mkdtemp(prefix="score-restart-")
+    src, log, cp = f"{run}/requests", f"{run}/log", f"{run}/cp"
+    cut = requests.approxQuantile("request_id", [0.5], 0.0)[0]
+    requests.filter(F.col("request_id") <= cut).coalesce(1).write.parquet(src)
+    model, names = saved_logreg(spark, sf_small), read_label_names(spark, sf_small)
+    drain(sscoring.start_scoring(folder_stream(spark, src, requests.schema), model, names, log, cp, available_now=True))
+    requests.filter(F.col("request_id") > cut).coalesce(1).write.mode("append").parquet(src)
+    drain(sscoring.start_scoring(folder_stream(spark, src, requests.schema), model, names, log, cp, available_now=True))
+    streamed = scan_prediction_log(spark, log).select("id", "ts", "text_hash", "label_id")
+    batch = scoring.score_and_log(spark, sf_small).select("id", "ts", "text_hash", "label_id")
+    same_multiset(streamed, batch)
