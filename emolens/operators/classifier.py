@@ -58,6 +58,16 @@ def fit_tfidf(train: DataFrame, id_col: str = "post_id", text_col: str = "text",
     return terms, idf, n_docs
 
 
+def one_task_per_core(features: DataFrame) -> DataFrame:
+    """At most one partition per core for iterative training.
+
+    Every optimizer iteration merges one dense gradient per partition, so
+    extra (often near-empty) partitions only add merge work.  ``coalesce``
+    never shuffles and never adds partitions.
+    """
+    return features.coalesce(features.sparkSession.sparkContext.defaultParallelism)
+
+
 def fit_logreg(
     train: DataFrame,
     id_col: str = "post_id",
@@ -75,7 +85,7 @@ def fit_logreg(
     train = train.select(id_col, text_col, F.col(label_col).cast("double").alias("label"))
     terms, idf, n_train = fit_tfidf(train, id_col, text_col, params["max_features"])
     stages = tfidf_stages(terms, idf, text_col)
-    features = PipelineModel(stages=stages).transform(train)
+    features = one_task_per_core(PipelineModel(stages=stages).transform(train))
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",
@@ -105,7 +115,7 @@ def fit_neural(
     train = train.select(id_col, text_col, F.col(label_col).cast("double").alias("label"))
     terms, idf, n_train = fit_tfidf(train, id_col, text_col, params["max_features"])
     stages = tfidf_stages(terms, idf, text_col)
-    features = PipelineModel(stages=stages).transform(train)
+    features = one_task_per_core(PipelineModel(stages=stages).transform(train))
     mlp = MultilayerPerceptronClassifier(
         featuresCol="features",
         labelCol="label",
