@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emolens.session import shared_dir
+
 # Upper bound on the number of classes the quota table may hold.
 MAX_CLASSES = 100
 
@@ -69,6 +71,11 @@ def stratified_split(
     keep = [c for c in (keep or []) if c not in (id_col, label_col)]
     keyed = df.select(id_col, label_col, *keep).withColumn("_key", split_key(id_col, seed))
     keyed = keyed.withColumn("_bucket", F.substring("_key", 1, bucket_digits))
+    # The keyed rows are read three times (bucket counts, decided rows,
+    # boundary rows): write them once to the shared checkpoint folder so the
+    # input (and its cleaning) is computed once, with its lineage cut.
+    shared_dir(spark)
+    keyed = keyed.checkpoint(eager=True)
     # Small table: at most classes x 16^bucket_digits rows; the collect is capped
     # at that size for MAX_CLASSES classes and refuses anything larger.
     max_rows = MAX_CLASSES * 16**bucket_digits
