@@ -33,6 +33,7 @@ BLANK_PATTERN = r"\A[" + "".join(f"\\x{{{cp:04X}}}" for cp in WIDE_SPACE_CODEPOI
 
 
 def lowercase(text: Column) -> Column:
+    """Lower-cases text."""
     return F.lower(text)
 
 

@@ -133,4 +133,5 @@ def tfidf_stages(vocabulary: list[str], idf: list[float], text_col: str = "text"
 
 
 def featurizer(vocabulary: list[str], idf: list[float], text_col: str = "text") -> PipelineModel:
+    """The TF-IDF stages as one pipeline model (text in, features out)."""
     return PipelineModel(stages=tfidf_stages(vocabulary, idf, text_col))

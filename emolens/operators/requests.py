@@ -23,10 +23,12 @@ PREDICT_HANDLER = "/predict"
 
 
 def window_start(ts: Column, width: str = WINDOW) -> Column:
+    """Start of the epoch-aligned tumbling window holding a timestamp."""
     return F.window(ts, width).start
 
 
 def is_success(status: Column) -> Column:
+    """True for a 2xx status."""
     return status.between(200, 299)
 
 

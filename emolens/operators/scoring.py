@@ -27,6 +27,7 @@ def validate(requests: DataFrame, id_col: str = "request_id", text_col: str = "t
 
 
 def hash_texts(requests: DataFrame, id_col: str = "request_id", text_col: str = "text") -> DataFrame:
+    """The stored hash of each request's raw text."""
     return requests.select(F.col(id_col), text_hash(F.col(text_col)).alias("text_hash"))
 
 

@@ -32,6 +32,7 @@ class SplitError(ValueError):
 
 
 def split_key(id_col: str, seed: int) -> F.Column:
+    """The per-row sort key of the split: md5 of '<seed>:<id>'."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
 
 

@@ -26,10 +26,12 @@ def reference_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted label ids of the newest 1,000 predictions."""
     return latest_by_id(prediction_log(spark, tables_dir)).select("label_id")
 
 
 def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aligned reference/current histogram of the label ids."""
     return ops.drift_histogram(reference_labels(spark, tables_dir), current_labels(spark, tables_dir))
 
 
@@ -71,6 +73,7 @@ def column_drift(spark: SparkSession, tables_dir: str, method: str | None = None
 
 
 def verdict_of(reference: DataFrame, log: DataFrame) -> DataFrame:
+    """Verdict of one label-column test of ``reference`` against the newest predictions of ``log``."""
     current = latest_by_id(log)
     n_current = current.limit(1).count()
     hist = ops.drift_histogram(reference, current.select("label_id"))
@@ -84,6 +87,7 @@ def drift_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verdict_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the drift verdict of ``tables_dir`` is stored."""
     return work_path(spark, tables_dir, "drift", "verdict")
 
 

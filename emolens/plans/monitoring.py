@@ -10,10 +10,12 @@ from emolens.session import table_path
 
 
 def http_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The HTTP request table."""
     return spark.read.parquet(table_path(tables_dir, "http_requests"))
 
 
 def metric_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scraped metric samples."""
     return spark.read.parquet(table_path(tables_dir, "metric_samples"))
 
 

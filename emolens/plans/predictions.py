@@ -10,6 +10,7 @@ from emolens.sources.prediction_log import scan_prediction_log as read_log
 
 
 def prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prediction log of ``tables_dir`` (missing reads as empty)."""
     return read_log(spark, table_path(tables_dir, "predictions"))
 
 

@@ -29,10 +29,12 @@ SEED = 42
 
 
 def model_path(spark: SparkSession, tables_dir: str, kind: str) -> str:
+    """Where a model kind of ``tables_dir`` is saved."""
     return work_path(spark, tables_dir, "models", kind)
 
 
 def run_table_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the run table of ``tables_dir`` lives."""
     return work_path(spark, tables_dir, "runs")
 
 
@@ -82,10 +84,12 @@ def train_and_evaluate(
 
 
 def metrics_frame(spark: SparkSession, kind: str, metrics: dict[str, float]) -> DataFrame:
+    """Metric rows (model, metric, value) of one run."""
     return spark.createDataFrame([(kind, k, float(v)) for k, v in metrics.items()], "model string, metric string, value double")
 
 
 def run_kind(spark: SparkSession, tables_dir: str, kind: str, posts: DataFrame | None = None, run_table: str | None = None):
+    """Split, fit, evaluate, save and record one model kind on the labelled posts (or ``posts``)."""
     names = read_label_names(spark, tables_dir)
     posts = labelled_posts(spark, tables_dir) if posts is None else posts
     return train_and_evaluate(

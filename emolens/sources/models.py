@@ -13,6 +13,7 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a saved pipeline."""
     return PipelineModel.load(path)
 
 

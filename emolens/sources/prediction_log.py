@@ -26,6 +26,7 @@ LOG_COLUMNS = LOG_SCHEMA.fieldNames()
 
 
 def empty_log(spark: SparkSession) -> DataFrame:
+    """An empty table with the log's columns."""
     return spark.createDataFrame([], LOG_SCHEMA)
 
 

@@ -52,4 +52,5 @@ def append_runs(rows: DataFrame, table: str) -> None:
 
 
 def read_runs(spark: SparkSession, table: str) -> DataFrame:
+    """The run table with its fixed schema."""
     return spark.read.schema(RUN_SCHEMA).parquet(table)

@@ -36,6 +36,7 @@ def window_counts(requests: DataFrame, watermark: str = WATERMARK) -> DataFrame:
 
 
 def start_request_metrics(requests: DataFrame, updates: str, checkpoint: str, available_now: bool = False):
+    """Start keeping per-window request counts current; each micro-batch writes its updated windows."""
     def write_epoch(batch: DataFrame, epoch: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(f"{updates}/epoch={epoch}")
 
