@@ -67,8 +67,11 @@ def shared_dir(spark: SparkSession) -> str:
             )
         root = tempfile.mkdtemp(prefix="emolens-")
         spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root.rstrip("/")
+    root = root.rstrip("/")
+    if spark.sparkContext.getCheckpointDir() is None:
+        # The setting names the folder but the context was started without it.
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
+    return root
 
 
 def dataset_key(tables_dir: str) -> str:

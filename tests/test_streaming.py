@@ -129,3 +129,16 @@ def test_stream_score_restart_loses_and_repeats_nothing(spark, sf_small):
     streamed = scan_prediction_log(spark, log).select("id", "ts", "text_hash", "label_id")
     batch = scoring.score_and_log(spark, sf_small).select("id", "ts", "text_hash", "label_id")
     same_multiset(streamed, batch)
+
+
+def test_table_stream_reads_files_and_folders(spark, sf_small, tmp_path):
+    from emolens.sources.streams import table_stream
+
+    folder = tmp_path / "tables"
+    spark.read.parquet(table_path(sf_small, "predictions")).repartition(3).write.parquet(str(folder / "predictions.parquet"))
+    for source in (sf_small, str(folder)):
+        run = tempfile.mkdtemp(prefix="table-stream-")
+        q = table_stream(spark, source, "predictions").writeStream.format("parquet").option("path", f"{run}/out")
+        q = q.option("checkpointLocation", f"{run}/cp").trigger(availableNow=True).start()
+        q.awaitTermination(120)
+        assert spark.read.parquet(f"{run}/out").count() == spark.read.parquet(table_path(sf_small, "predictions")).count()
