@@ -73,7 +73,8 @@ def request_panels(requests: DataFrame) -> DataFrame:
 def prediction_panels(log: DataFrame) -> DataFrame:
     """Predictions per label and their total, from one deduplication and one aggregation."""
     by_label = preds.predictions_by_label(log)
-    # One row per label name: a small table gathered into one array.
+    # One row per predicted class name, bounded by the model's class
+    # dictionary: a small table gathered into one array.
     summary = by_label.agg(F.collect_list(F.struct("label", "n")).alias("labels"), F.sum("n").alias("total"))
     per_label = F.transform("labels", lambda r: _row("predictions_by_label", None, r["label"], r["n"]))
     total = F.array(_row("total_predictions", None, None, F.coalesce(F.col("total"), F.lit(0))))
