@@ -54,7 +54,7 @@ PREDICTIONS_BY_LABEL_SQL = "SELECT label, CAST(count(DISTINCT id) AS BIGINT) AS
 TOTAL_PREDICTIONS_SQL = "SELECT CAST(count(DISTINCT id) AS BIGINT) AS n FROM predictions"
 LATEST_PREDICTIONS_SQL = "SELECT DISTINCT id, label_id FROM predictions ORDER BY id DESC LIMIT 1000"
 DAILY_LABEL_SHARES_SQL = """
-WITH d AS (SELECT DISTINCT id, CAST(ts AS DATE) AS day, label_id, label FROM predictions),
+WITH d AS (SELECT DISTINCT id, CAST(timezone('UTC', ts) AS DATE) AS day, label_id, label FROM predictions),
 c AS (SELECT day, label_id, min(label) AS label, CAST(count(*) AS BIGINT) AS n FROM d GROUP BY day, label_id)
 SELECT day, label_id, label, n, n / sum(n) OVER (PARTITION BY day) AS share FROM c
 """
