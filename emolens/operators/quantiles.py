@@ -5,8 +5,9 @@ window holding a large share of all rows would turn into one huge task.
 Here the values are first counted per group and per narrow log-scale value
 bucket (a partial aggregation).  On that small histogram the wanted order
 statistics (ranks ``floor(h)`` and ``ceil(h)`` with ``h = (n - 1) q``) are
-placed in their buckets; only the rows of those few buckets are then ranked.
-The bucket function is monotone in the value, so the ranks are exact.
+placed in their buckets; only those few buckets are then ordered, by their
+distinct values (duplicates are counted, not sorted).  The bucket function is
+monotone in the value, so the ranks are exact.
 """
 
 from __future__ import annotations
@@ -59,10 +60,17 @@ def exact_quantiles(
     # falls back to a shuffle join (with skew splitting for a hot group).
     buckets = targets.select(*by, "_b", "_start").distinct()
     picked = data.join(buckets, [*by, "_b"])
-    position = F.col("_start") + F.row_number().over(Window.partitionBy(*by, "_b").orderBy(value)) - 1
-    stats = picked.select(*by, "_b", position.alias("_rank"), F.col(value).alias("_v")).join(
-        targets.select(*by, "_b", "_rank"), [*by, "_b", "_rank"]
+    # Inside a target bucket, count rows per distinct value (duplicates, such
+    # as quantized durations, collapse map-side) and place the wanted ranks on
+    # the running counts: only distinct values are ordered, never raw rows.
+    per_value = picked.groupBy(*by, "_b", "_start", F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_vc"))
+    running = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = per_value.select(
+        *by, "_b", "_v", (F.col("_start") + F.sum("_vc").over(running) - F.col("_vc")).alias("_from"), "_vc"
     )
+    stats = spans.join(targets.select(*by, "_b", "_rank"), [*by, "_b"]).filter(
+        (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_from") + F.col("_vc"))
+    ).select(*by, "_rank", "_v")
     values = stats.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))
     out = groups.join(values, by)
     cols = []
