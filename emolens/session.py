@@ -99,16 +99,18 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers (needed by the Python UDF jobs).
+    """Make this package importable by the Python workers of a local session.
 
-    The package is zipped once per session and handed to ``addPyFile``, which
-    distributes it to every executor.
+    The Python UDF jobs (subword encoding, neural inference) need the package
+    on the workers.  On a cluster it is installed with the job (a wheel, or
+    ``--py-files``); a local session gets it zipped once and handed to
+    ``addPyFile``.
     """
     import importlib.util
     import zipfile
 
     key = id(spark.sparkContext)
-    if key in _SHIPPED:
+    if key in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     spec = importlib.util.find_spec("emolens")
     root = os.path.dirname(spec.origin)
