@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emolens.functions.labels import label_name
-from emolens.functions.text import is_blank_request, text_hash
+from emolens.functions.text import clean_text, is_blank_request, text_hash
 
 ACCEPTED, REJECTED = 200, 422
 
@@ -38,21 +38,25 @@ def score_requests(
     id_col: str = "request_id",
     ts_col: str = "ts",
     text_col: str = "text",
+    clean: bool = False,
 ) -> DataFrame:
     """Prediction-log rows (id, ts, text_hash, label, label_id, latency_ms) for the valid requests.
 
-    The model sees the raw text.  A per-request model time does not exist in
-    a batch, so ``latency_ms`` is null here.
+    By default the model sees the raw text, as the endpoint does; with
+    ``clean`` it sees the text cleaned like the training posts.  The hash is
+    always of the raw text.  A per-request model time does not exist in a
+    batch, so ``latency_ms`` is null here.
     """
     valid = requests.filter(~is_blank_request(F.col(text_col))).select(
-        F.col(id_col).alias("id"), F.col(ts_col).alias("ts"), F.col(text_col).alias("text")
+        F.col(id_col).alias("id"), F.col(ts_col).alias("ts"), F.col(text_col).alias("raw_text")
     )
-    scored = model.transform(valid)
+    model_input = clean_text(F.col("raw_text")) if clean else F.col("raw_text")
+    scored = model.transform(valid.withColumn("text", model_input))
     label_id = F.col("prediction").cast("int")
     return scored.select(
         "id",
         "ts",
-        text_hash(F.col("text")).alias("text_hash"),
+        text_hash(F.col("raw_text")).alias("text_hash"),
         label_name(label_id, names).alias("label"),
         label_id.alias("label_id"),
         F.lit(None).cast("double").alias("latency_ms"),

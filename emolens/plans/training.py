@@ -55,9 +55,19 @@ def train_and_evaluate(
     names: dict[int, str],
     model_dir: str,
     run_table: str,
+    published_split: bool = False,
 ) -> tuple[FittedText, dict[str, float]]:
-    """Split, fit one classifier, evaluate on the holdout, save the model and append the run."""
-    split = split_rows(posts, test_share=TEST_SHARE, seed=SEED, keep=["text"]).persist(StorageLevel.MEMORY_AND_DISK)
+    """Split, fit one classifier, evaluate on the holdout, save the model and append the run.
+
+    By default the published splits are merged and split again (stratified
+    80/20, seed 42); with ``published_split`` the rows of the published
+    ``test`` split are the holdout instead.
+    """
+    if published_split:
+        split = posts.select("post_id", "label", "text", (F.col("split") == "test").alias("is_test"))
+    else:
+        split = split_rows(posts, test_share=TEST_SHARE, seed=SEED, keep=["text"])
+    split = split.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = split.filter(~F.col("is_test"))
         test = split.filter(F.col("is_test"))
@@ -88,12 +98,25 @@ def metrics_frame(spark: SparkSession, kind: str, metrics: dict[str, float]) ->
     return spark.createDataFrame([(kind, k, float(v)) for k, v in metrics.items()], "model string, metric string, value double")
 
 
-def run_kind(spark: SparkSession, tables_dir: str, kind: str, posts: DataFrame | None = None, run_table: str | None = None):
+def run_kind(
+    spark: SparkSession,
+    tables_dir: str,
+    kind: str,
+    posts: DataFrame | None = None,
+    run_table: str | None = None,
+    published_split: bool = False,
+):
     """Split, fit, evaluate, save and record one model kind on the labelled posts (or ``posts``)."""
     names = read_label_names(spark, tables_dir)
     posts = labelled_posts(spark, tables_dir) if posts is None else posts
     return train_and_evaluate(
-        spark, posts, kind, names, model_path(spark, tables_dir, kind), run_table or run_table_path(spark, tables_dir)
+        spark,
+        posts,
+        kind,
+        names,
+        model_path(spark, tables_dir, kind),
+        run_table or run_table_path(spark, tables_dir),
+        published_split=published_split,
     )
 
 

@@ -55,3 +55,20 @@ def test_utc_iso_text(spark):
     df = spark.createDataFrame([(when,)], "ts timestamp")
     got = df.select(utc_iso_text(F.col("ts"))).first()[0]
     assert got == when.replace(tzinfo=dt.timezone.utc).isoformat()
+
+
+def test_scoring_on_cleaned_text(spark, sf_small):
+    from emolens.operators.scoring import score_requests
+    from emolens.plans.posts import read_label_names
+    from emolens.plans.training import saved_logreg
+
+    # requests made up for the test: the same words with and without noise
+    req = spark.createDataFrame(
+        [(1, "happy glad day"), (2, "HAPPY!!! glad... day http://x.co/a"), (3, "   ")], "request_id long, text string"
+    ).withColumn("ts", F.current_timestamp())
+    model, names = saved_logreg(spark, sf_small), read_label_names(spark, sf_small)
+    raw = {r.id: r for r in score_requests(req, model, names).collect()}
+    cleaned = {r.id: r for r in score_requests(req, model, names, clean=True).collect()}
+    assert set(raw) == set(cleaned) == {1, 2}
+    assert cleaned[1].label_id == cleaned[2].label_id
+    assert raw[2].text_hash == cleaned[2].text_hash

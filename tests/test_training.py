@@ -142,3 +142,13 @@ def test_logreg_reaches_the_objective_optimum(spark):
     grad_b = c * (p - Y).sum(axis=0)
     scale = max(np.abs(W).max(), 1.0)
     assert np.abs(grad_w).max() < 1e-2 * scale and np.abs(grad_b).max() < 1e-2 * scale
+
+
+def test_training_on_the_published_split(spark, sf_small):
+    from emolens.plans.training import run_kind
+    from emolens.session import fresh_path
+
+    _, metrics = run_kind(spark, sf_small, "logreg", run_table=fresh_path(spark, "runs"), published_split=True)
+    labelled = jobs.labelled_posts(spark, sf_small)
+    assert metrics["n_test"] == labelled.filter("split = 'test'").count()
+    assert metrics["n_train"] == labelled.filter("split <> 'test'").count()
