@@ -155,3 +155,17 @@ def instance_health(requests: DataFrame, width: str = WINDOW) -> DataFrame:
         (F.col("errors") / F.col("n")).alias("error_ratio"),
         bucket_quantile(0.95, counts, F.col("n")).alias("p95"),
     )
+
+
+def daily_latency_objective(requests: DataFrame, objective_s: float = 1.0, target_share: float = 0.99) -> DataFrame:
+    """Per UTC day: scoring requests, those slower than ``objective_s``, their share, and whether
+    at least ``target_share`` of the day's requests met the objective."""
+    from emolens.functions.time import utc_day
+
+    rows = endpoint_requests(requests, columns=["ts", "duration_s"])
+    agg = rows.groupBy(utc_day(F.col("ts")).alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.count_if(F.col("duration_s") > objective_s).cast("bigint").alias("slow"),
+    )
+    slow_share = F.col("slow") / F.col("n")
+    return agg.select("day", "n", "slow", slow_share.alias("slow_share"), (1 - slow_share >= target_share).alias("met"))

@@ -59,6 +59,11 @@ def instance_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return req.instance_health(http_requests(spark, tables_dir))
 
 
+def daily_latency_objective(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, the share of scoring requests slower than 1 s and whether 99% stayed under it."""
+    return req.daily_latency_objective(http_requests(spark, tables_dir))
+
+
 def counter_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-second increase of every scraped counter series per 5-minute window."""
     return cnt.counter_rate(metric_samples(spark, tables_dir))
@@ -209,3 +214,11 @@ STREAM_REQUEST_METRICS_SQL = f"""
 SELECT e.window_start, e.n, e.errors, e.error_ratio, q.p50, q.p95
 FROM ({ERROR_RATIO_SQL}) AS e JOIN ({LATENCY_QUANTILES_SQL}) AS q USING (window_start)
 """
+
+DAILY_LATENCY_OBJECTIVE_SQL = f"""
+WITH d AS (
+  SELECT CAST(timezone('UTC', ts) AS DATE) AS day, CAST(count(*) AS BIGINT) AS n,
+         CAST(count(*) FILTER (WHERE duration_s > 1.0) AS BIGINT) AS slow
+  FROM ({_PREDICT_SQL}) GROUP BY 1)
+SELECT day, n, slow, slow / n AS slow_share, 1 - slow / n >= 0.99 AS met FROM d
+"""

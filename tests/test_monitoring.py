@@ -112,3 +112,7 @@ def test_exact_quantiles_brute_force(spark):
 
 def test_instance_health_matches_sql(spark, sf_medium):
     assert_same_rows(jobs.instance_health(spark, sf_medium), duck(sf_medium), jobs.INSTANCE_HEALTH_SQL)
+
+
+def test_daily_latency_objective_matches_sql(spark, sf_medium):
+    assert_same_rows(jobs.daily_latency_objective(spark, sf_medium), duck(sf_medium), jobs.DAILY_LATENCY_OBJECTIVE_SQL)
