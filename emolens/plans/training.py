@@ -314,3 +314,24 @@ def subword_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     name = ship_tokenizer(spark, tokenizer_path(spark))
     return encode(processed_posts(spark, tables_dir).select("post_id", "text"), name)
+
+
+def retrain_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recorded training run of ``tables_dir`` with its final metrics, steps and last loss.
+
+    When no run is recorded yet, the linear model is trained (and recorded) first.
+    """
+    from emolens.sources.runs import run_history
+
+    table = run_table_path(spark, tables_dir)
+    try:
+        runs = read_runs(spark, table)
+        recorded = runs.limit(1).count() > 0
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        recorded = False
+    if not recorded:
+        run_kind(spark, tables_dir, "logreg")
+        runs = read_runs(spark, table)
+    return run_history(runs)

@@ -152,3 +152,15 @@ def test_training_on_the_published_split(spark, sf_small):
     labelled = jobs.labelled_posts(spark, sf_small)
     assert metrics["n_test"] == labelled.filter("split = 'test'").count()
     assert metrics["n_train"] == labelled.filter("split <> 'test'").count()
+
+
+def test_run_history(spark, tmp_path):
+    from emolens.sources.runs import append_runs, read_runs, run_history, run_rows
+
+    table = str(tmp_path / "runs")
+    append_runs(run_rows(spark, "logreg", {"C": 1.0}, {"accuracy": 0.8, "macro_f1": 0.7, "n_train": 8.0, "n_test": 2.0}, [3.0, 2.0, 1.5]), table)
+    append_runs(run_rows(spark, "neural", {"hidden_layers": (64,)}, {"accuracy": 0.9}, [1.0]), table)
+    rows = {r.model: r for r in run_history(read_runs(spark, table)).collect()}
+    assert rows["logreg"].steps == 3 and rows["logreg"].final_loss == 1.5 and rows["logreg"].n_test == 2.0
+    assert rows["neural"].accuracy == 0.9 and rows["neural"].macro_f1 is None
+    assert rows["logreg"].started_at <= rows["neural"].started_at
