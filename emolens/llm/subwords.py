@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
 
@@ -29,7 +29,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 CHUNK_CHARACTERS = 1 << 16
 # No piece has a space after another character, so each such place ends a word.
 WORD = re.compile(r" *[^ ]+| +")
-CACHED = 400_000
+# Words remembered by a worker, about 250 bytes each.
+CACHED = 1_000_000
 
 
 @dataclass
@@ -42,39 +43,53 @@ class Pieces:
     contents: list[bytes]
     numbers: dict[str, int]
     byte_numbers: list[int]
-    pairs: dict[tuple[str, str], bool] = field(default_factory=dict)
-    words: dict[str, list[int]] = field(default_factory=dict)
+    # What is known already; a broadcast model keeps it for the next tasks of the same worker.
+    pairs: dict[tuple[str, str], bool]
+    words: dict[str, list[int]]
 
     def __post_init__(self):
         from sentencepiece import SentencePieceProcessor
 
         self.alone = SentencePieceProcessor(model_proto=self.model)
         self.longest = max(map(len, self.numbers))
+        self.lengths: dict[str, int] = {}
+        for piece in self.numbers:
+            self.lengths[piece[:3]] = max(self.lengths.get(piece[:3], 0), len(piece))
 
     def allowed(self, before: str, piece: str) -> bool:
         """Whether two pieces (or one, after nothing) are encoded as themselves when alone."""
-        if piece not in self.numbers or before and before not in self.numbers:
-            return True
         known = self.pairs.get((before, piece))
         if known is None:
-            numbers = [self.numbers[part] for part in (before, piece) if part]
-            known = self.pairs[before, piece] = self.alone.encode(before + piece) == numbers
+            numbers = [self.numbers.get(part) for part in (before, piece) if part]
+            # A character without a piece is never joined to another.
+            known = self.pairs[before, piece] = None in numbers or self.alone.encode(before + piece) == numbers
         return known
 
     def word_pieces(self, word: str) -> list[str]:
-        """The path through one word: every prefix ends in exactly one piece of its own path."""
-        last = [""]
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
+        """The path through one word, trying the longest piece first.
+
+        The pieces up to any place are those of that beginning alone, so a place
+        without a way on is never worth a second visit.
+        """
+        path, start, dead = [""], 0, set()
+        end = self.reach(word, start)
+        while start < len(word):
+            while end > start:
                 piece = word[start:end]
-                if (piece in self.numbers or start == end - 1) and self.allowed(last[start], piece):
-                    last.append(piece)
+                if (piece in self.numbers or end == start + 1) and end not in dead and self.allowed(path[-1], piece):
                     break
-        pieces, end = [], len(word)
-        while end:
-            pieces.append(last[end])
-            end -= len(last[end])
-        return pieces[::-1]
+                end -= 1
+            if end > start:
+                path.append(piece)
+                start, end = end, self.reach(word, end)
+            else:
+                dead.add(start)
+                start, end = start - len(path.pop()), start - 1
+        return path[1:]
+
+    def reach(self, word: str, start: int) -> int:
+        """Where the longest piece with the next three characters would end."""
+        return min(len(word), start + self.lengths.get(word[start : start + 3], 2))
 
     def encode(self, text: str) -> list[int]:
         """Piece numbers; a character without a piece becomes its UTF-8 bytes."""
@@ -144,7 +159,8 @@ def load_pieces(path: str) -> dict:
             contents[-1] = text.encode()
     if model.trainer_spec.model_type != model.trainer_spec.BPE or any(re.search("[^ ] ", text) for text in numbers):
         raise ValueError(f"{path} is not a byte-pair model whose pieces end with words")
-    return {"model": model.SerializeToString(), "contents": contents, "numbers": numbers, "byte_numbers": byte_numbers}
+    found = {"contents": contents, "numbers": numbers, "byte_numbers": byte_numbers}
+    return found | {"model": model.SerializeToString(), "pairs": {}, "words": {}}
 
 
 def compose(first: np.ndarray, then: np.ndarray) -> np.ndarray:

@@ -153,19 +153,33 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", do
     return docs.select(doc_id, text).mapInArrow(score, f"`{doc_id}` {kind}, score double")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns, whose score is below the threshold."""
+    sent = docs.sparkSession.sparkContext.broadcast(vars(model))
+
+    def keep(batches):
+        model = ToxicityModel(**sent.value)
+        total = model.scorer()
+        for batch in batches:
+            scores = model.probability(np.array([total(content) for content in texts(batch.column(text))], float))
+            yield batch.filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: str) -> F.Column:
     """The rows whose labels are never learned from."""
     return F.crc32(F.col(doc_id).cast("string")) % FOLDS == 0
 
 
-def learned_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``score`` of ``docs``, learned from the labels that are not held out."""
+def learned_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model of ``docs`` and those of their ``labels`` that are not held out."""
     known = labels.filter(~held_out("doc_id")).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
-    return score_toxicity(docs, fit_toxicity(docs, known))
+    return fit_toxicity(docs, known)
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic."""
     docs, labels = (spark.read.parquet(table_path(tables_dir, name)) for name in ("documents", "labels"))
-    scored = learned_toxicity(docs, labels)
+    scored = score_toxicity(docs, learned_toxicity(docs, labels))
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
