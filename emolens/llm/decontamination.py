@@ -125,8 +125,8 @@ def find_passages(
 def remove_documents(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs``, all columns, in which no benchmark passage occurs."""
     found = find_passages(docs, items, text, doc_id, **options).filter(F.size("hit") > 0)
-    found = found.select(F.col(doc_id).alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(found, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key")), "left_anti")
+    found = found.select(F.col(doc_id).alias("id"), "text_key").distinct()
+    return docs.join(found, docs[doc_id].eqNullSafe(found["id"]) & (F.xxhash64(docs[text]) == found["text_key"]), "left_anti")
 
 
 def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:
@@ -148,9 +148,10 @@ def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", doc_i
         return pd.Series([without(*row) for row in zip(contents, hits)], dtype=object)
 
     found = find_passages(docs, items, text, doc_id, **options).filter(F.size("hit") > 0)
-    found = found.select(F.col(doc_id).alias("_id"), F.col("text_key").alias("_key"), F.col("hit").alias("_hit")).distinct()
-    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key"))
-    return docs.join(found, same, "left").withColumn(text, cut(text, "_hit")).select(docs.columns)
+    found = found.select(F.col(doc_id).alias("id"), "text_key", "hit").distinct()
+    same = docs[doc_id].eqNullSafe(found["id"]) & (F.xxhash64(docs[text]) == found["text_key"])
+    columns = [cut(docs[text], found["hit"]).alias(text) if name == text else docs[name] for name in docs.columns]
+    return docs.join(found, same, "left").select(columns)
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

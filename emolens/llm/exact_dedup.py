@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emolens.session import shared_dir, table_path
@@ -20,9 +20,9 @@ from emolens.session import shared_dir, table_path
 COUNTERS = 1024
 
 
-def text_digest(text: str) -> F.Column:
+def text_digest(text: Column) -> Column:
     """SHA-256 of a text's UTF-8 bytes; null counts as the empty text."""
-    return F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
 def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
@@ -59,7 +59,7 @@ def mark_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     shared_dir(docs.sparkSession)
     # The row numbers settle ties, so they are fixed in a checkpoint before use.
     rows = docs.select(
-        F.col(doc_id).alias("id"), text_digest(text).alias("digest"), F.monotonically_increasing_id().alias("row")
+        F.col(doc_id).alias("id"), text_digest(F.col(text)).alias("digest"), F.monotonically_increasing_id().alias("row")
     ).checkpoint()
     groups = [F.max(F.struct("id", "row")).alias("winner"), F.count(F.lit(1)).alias("group_size")]
     frequent = F.broadcast(frequent_digests(rows, counters))
@@ -80,17 +80,20 @@ def mark_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
 def drop_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The input rows, all columns, without those that :func:`mark_duplicates` does not keep."""
-    marks = mark_duplicates(docs, text, doc_id).select(F.col(doc_id).alias("_id"), "keep_id", "kept", F.col("digest").alias("_digest"))
-    marks = marks.filter(~F.col("kept")).checkpoint()
-    same_id = F.col("_id").eqNullSafe(F.col("keep_id"))
-    same_row = F.col(doc_id).eqNullSafe(F.col("_id")) & (text_digest(text) == F.col("_digest"))
-    kept = docs.join(marks.filter(~same_id), same_row, "left_anti")
-    # Rows repeated with id and text can't be told apart by them: one of each is picked.
-    repeated = marks.filter(same_id).select("_id", "_digest").distinct()
+    marks = mark_duplicates(docs, text, doc_id)
+    marks = marks.filter(~F.col("kept")).select(F.col(doc_id).alias("id"), "keep_id", "digest").checkpoint()
+    same_id = F.col("id").eqNullSafe(F.col("keep_id"))
+
+    def row_of(other: DataFrame) -> Column:
+        return docs[doc_id].eqNullSafe(other["id"]) & (text_digest(docs[text]) == other["digest"])
+
+    dropped, repeated = marks.filter(~same_id), marks.filter(same_id).select("id", "digest").distinct()
+    kept = docs.join(dropped, row_of(dropped), "left_anti")
     if repeated.isEmpty():
         return kept
-    picked = kept.join(repeated, same_row, "left_semi").dropDuplicates([doc_id, text])
-    return kept.join(repeated, same_row, "left_anti").unionByName(picked)
+    # Rows repeated with id and text can't be told apart by them: one of each is picked.
+    picked = kept.join(repeated, row_of(repeated), "left_semi").dropDuplicates([doc_id, text])
+    return kept.join(repeated, row_of(repeated), "left_anti").unionByName(picked)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
