@@ -138,7 +138,7 @@ def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", doc_i
             if hit is None or content is None:
                 return content
             data, gone, kept, last = content.encode(), set(hit), [], 0
-            for number, word in enumerate(WORD.finditer(data)):
+            for number, word in enumerate(WORD.finditer(data.lower())):
                 if number in gone:
                     if number - 1 not in gone:
                         kept.append(data[last : word.start()])

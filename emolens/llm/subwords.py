@@ -14,8 +14,8 @@ from __future__ import annotations
 import os
 import re
 from dataclasses import dataclass
-from functools import reduce
-from itertools import accumulate
+from functools import lru_cache, reduce
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 CHUNK_CHARACTERS = 1 << 16
 # No piece has a space after another character, so each such place ends a word.
 WORD = re.compile(r" *[^ ]+| +")
-# Words remembered by a worker, about 250 bytes each.
-CACHED = 1_000_000
+WORD_END = re.compile(r"(?<! ) ")
+# Words and pairs of pieces remembered by a worker, up to 100 MB in all.
+WORDS_KEPT, PAIRS_KEPT = 200_000, 300_000
 
 
 @dataclass
@@ -43,14 +44,13 @@ class Pieces:
     contents: list[bytes]
     numbers: dict[str, int]
     byte_numbers: list[int]
-    # What is known already; a broadcast model keeps it for the next tasks of the same worker.
-    pairs: dict[tuple[str, str], bool]
-    words: dict[str, list[int]]
 
     def __post_init__(self):
         from sentencepiece import SentencePieceProcessor
 
         self.alone = SentencePieceProcessor(model_proto=self.model)
+        self.remembered = lru_cache(WORDS_KEPT)(self.word_numbers)
+        self.pairs: dict[tuple[str, str], bool] = {}
         self.longest = max(map(len, self.numbers))
         self.lengths: dict[str, int] = {}
         for piece in self.numbers:
@@ -62,6 +62,8 @@ class Pieces:
         if known is None:
             numbers = [self.numbers.get(part) for part in (before, piece) if part]
             # A character without a piece is never joined to another.
+            if len(self.pairs) >= PAIRS_KEPT:
+                self.pairs.clear()
             known = self.pairs[before, piece] = None in numbers or self.alone.encode(before + piece) == numbers
         return known
 
@@ -71,13 +73,16 @@ class Pieces:
         The pieces up to any place are those of that beginning alone, so a place
         without a way on is never worth a second visit.
         """
-        path, start, dead = [""], 0, set()
-        end = self.reach(word, start)
+        numbers, known = self.numbers, self.pairs.get
+        path, start, end, dead = [""], 0, self.reach(word, 0), set()
         while start < len(word):
+            last = path[-1]
             while end > start:
                 piece = word[start:end]
-                if (piece in self.numbers or end == start + 1) and end not in dead and self.allowed(path[-1], piece):
-                    break
+                if (piece in numbers or end == start + 1) and end not in dead:
+                    fits = known((last, piece))
+                    if self.allowed(last, piece) if fits is None else fits:
+                        break
                 end -= 1
             if end > start:
                 path.append(piece)
@@ -91,22 +96,14 @@ class Pieces:
         """Where the longest piece with the next three characters would end."""
         return min(len(word), start + self.lengths.get(word[start : start + 3], 2))
 
+    def word_numbers(self, word: str) -> tuple[int, ...]:
+        """Piece numbers of a word; a character without a piece becomes its UTF-8 bytes."""
+        pieces = [word] if word in self.numbers else self.word_pieces(word)
+        found = [(self.numbers[piece],) if piece in self.numbers else [self.byte_numbers[byte] for byte in piece.encode()] for piece in pieces]
+        return tuple(chain.from_iterable(found))
+
     def encode(self, text: str) -> list[int]:
-        """Piece numbers; a character without a piece becomes its UTF-8 bytes."""
-        found: list[int] = []
-        for word in WORD.findall(text):
-            numbers = self.words.get(word)
-            if numbers is None:
-                numbers = []
-                for piece in [word] if word in self.numbers else self.word_pieces(word):
-                    number = self.numbers.get(piece)
-                    numbers += [self.byte_numbers[byte] for byte in piece.encode()] if number is None else [number]
-                if len(self.words) >= CACHED:
-                    self.words.clear()
-                    self.pairs.clear()
-                self.words[word] = numbers
-            found += numbers
-        return found
+        return list(chain.from_iterable(map(self.remembered, WORD.findall(text))))
 
     def crossing(self, text: str, boundary: int) -> list[tuple[int, int]]:
         """Start and end of every piece that may cover the character before a boundary."""
@@ -114,6 +111,17 @@ class Pieces:
         spans = [(start, end) for start in places for end in range(boundary, min(len(text), start + self.longest) + 1)]
         return [(start, end) for start, end in spans if text[start:end] in self.numbers or end - start == 1]
 
+    def advance(self, text: str, reached: dict[int, dict[str, np.ndarray]], start: int, stop: int) -> None:
+        """Extend ``reached`` (by end and piece, the weights from each state) by all pieces that start in a range."""
+        for begin in range(start, stop):
+            before = reached.pop(begin, {})
+            for end in range(begin + 1, min(len(text), begin + self.longest) + 1):
+                piece = text[begin:end]
+                if piece in self.numbers or end == begin + 1:
+                    scores = [weights for last, weights in before.items() if self.allowed(last, piece)]
+                    if scores:
+                        reached.setdefault(end, {})[piece] = reduce(np.maximum, scores)
+
     def transfer(self, text: str, start: int, stop: int) -> np.ndarray:
         """Weights between the pieces that may cover the boundary ``start`` and those that may cover ``stop``.
 
@@ -123,18 +131,12 @@ class Pieces:
         reached: dict[int, dict[str, np.ndarray]] = {}
         for scores, (begin, end) in zip(np.where(np.eye(len(incoming)), 0.0, -np.inf), incoming):
             reached.setdefault(end, {})[text[begin:end]] = scores
-        for begin in range(start, stop):
-            before = reached.pop(begin, {})
-            if len(before) > 1 and text[begin] == " " and text[begin - 1] != " ":
-                # A word ends here: every path goes on alike, whatever its last piece.
-                piece = next(iter(before))
-                before = {piece: reduce(np.maximum, before.values())}
-            for end in range(begin + 1, min(len(text), begin + self.longest) + 1):
-                piece = text[begin:end]
-                if piece in self.numbers or end == begin + 1:
-                    scores = [weights for last, weights in before.items() if self.allowed(last, piece)]
-                    if scores:
-                        reached.setdefault(end, {})[piece] = reduce(np.maximum, scores)
+        # Where a word ends every path goes on alike, so whole words between the boundaries need no search.
+        ends = [end.start() for end in WORD_END.finditer(text, start, stop) if end.start() > start]
+        if ends:
+            self.advance(text, reached, start, ends[0])
+            reached = {ends[-1]: {"": reduce(np.maximum, reached[ends[0]].values())}}
+        self.advance(text, reached, ends[-1] if ends else start, stop)
         never = np.full(len(incoming), -np.inf)
         return np.array([reached.get(end, {}).get(text[begin:end], never) for begin, end in outgoing]).T
 
@@ -159,8 +161,14 @@ def load_pieces(path: str) -> dict:
             contents[-1] = text.encode()
     if model.trainer_spec.model_type != model.trainer_spec.BPE or any(re.search("[^ ] ", text) for text in numbers):
         raise ValueError(f"{path} is not a byte-pair model whose pieces end with words")
-    found = {"contents": contents, "numbers": numbers, "byte_numbers": byte_numbers}
-    return found | {"model": model.SerializeToString(), "pairs": {}, "words": {}}
+    return {"model": model.SerializeToString(), "contents": contents, "numbers": numbers, "byte_numbers": byte_numbers}
+
+
+def ready(model: dict) -> Pieces:
+    """The encoder of a broadcast model, kept with it for the next tasks of the same worker."""
+    if "encoder" not in model:
+        model["encoder"] = Pieces(**model)
+    return model["encoder"]
 
 
 def compose(first: np.ndarray, then: np.ndarray) -> np.ndarray:
@@ -193,14 +201,14 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", doc_id: str = "
     rows = docs.select(F.col(doc_id).alias("id"), spaced.alias("text"))
 
     def encode(batches):
-        pieces = Pieces(**sent.value)
+        pieces = ready(sent.value)
         for batch in batches:
             found = [pieces.encode(text or "") for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int32()))], ["id", "pieces"])
 
     def split(batches):
         """Each text in chunks, with as many characters around as a piece across the boundary may have."""
-        margin = Pieces(**sent.value).longest
+        margin = ready(sent.value).longest
         for batch in batches:
             for row in range(len(batch)):
                 content = batch.column("text")[row].as_py()
@@ -211,7 +219,7 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", doc_id: str = "
                     yield pa.RecordBatch.from_arrays(own + places, ["id", "row", "text", "chunk", "start", "stop"])
 
     def measure(batches):
-        pieces = Pieces(**sent.value)
+        pieces = ready(sent.value)
         for batch in batches:
             weights = [pieces.transfer(row["text"], row["start"], row["stop"]).tolist() for row in batch.select(["text", "start", "stop"]).to_pylist()]
             columns = [batch.column("row"), batch.column("chunk"), pa.array(weights, pa.list_(pa.list_(pa.float64())))]
@@ -225,7 +233,7 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", doc_id: str = "
 
     def read(batches):
         """The pieces that start in each chunk."""
-        pieces = Pieces(**sent.value)
+        pieces = ready(sent.value)
         for batch in batches:
             found = []
             for row in batch.drop_columns(["id"]).to_pylist():
