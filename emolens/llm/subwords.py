@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emolens.llm.words import portions
 from emolens.session import shared_dir, table_path
 
 MODEL_CONF = "emolens.sentencepiece.model"
@@ -202,7 +203,7 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", doc_id: str = "
 
     def encode(batches):
         pieces = ready(sent.value)
-        for batch in batches:
+        for batch in portions(batches):
             found = [pieces.encode(text or "") for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int32()))], ["id", "pieces"])
 
@@ -261,7 +262,7 @@ def decode_pieces(encoded: DataFrame, path: str, doc_id: str = "doc_id") -> Data
 
     def decode(batches):
         contents = sent.value
-        for batch in batches:
+        for batch in portions(batches):
             found = [
                 None if numbers is None else b"".join([contents[number] for number in numbers]).decode("utf-8", "replace")[1:]
                 for numbers in batch.column(1).to_pylist()

@@ -15,6 +15,13 @@ def separating(separators: bytes) -> bytes:
     return bytes.maketrans(upper + separators, lower + b" " * len(separators))
 
 
+def portions(batches, rows: int = 500):
+    """The Arrow batches in smaller ones, for work whose Python objects take many times a text's size."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def texts(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of a string column; null becomes the empty text."""
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
