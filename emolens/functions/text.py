@@ -69,11 +69,3 @@ def is_blank_request(text: Column) -> Column:
 def text_hash(text: Column) -> Column:
     """First 16 lower-case hex digits of SHA-256 over the UTF-8 bytes of the raw text."""
     return F.substring(F.sha2(text, 256), 1, 16)
-
-
-def utc_iso_text(ts):
-    """ISO-8601 text of a timestamp in UTC with microseconds and offset (``2026-09-01T00:00:35.593284+00:00``).
-
-    Needs a UTC session time zone, which ``build_session`` sets.
-    """
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")

@@ -10,26 +10,28 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.sql import DataFrame, Observation
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emolens.functions.labels import with_label_name
 from emolens.operators.features import (
     MAX_FEATURES,
     fit_vocabulary,
     term_statistics,
+    terms_stage,
     tfidf_stages,
-    word_ngrams,
 )
 
 # Settings of the linear model: inverse regularization strength C, iteration
 # cap, vocabulary size and word n-gram range.
 LOGREG_PARAMS = {"C": 1.0, "max_iter": 1000, "max_features": 50000, "ngram_range": (1, 2)}
 
-# Settings of the neural model: a smaller vocabulary keeps its dense first
-# layer small.
-NEURAL_PARAMS = {"hidden_layers": (64,), "max_iter": 200, "max_features": 2000, "ngram_range": (1, 2), "seed": 42}
+# Settings of the neural model: every term is hashed into one of ``width``
+# inputs, which keeps the dense first layer small.
+NEURAL_PARAMS = {"hidden_layers": (64,), "max_iter": 200, "width": 4096, "ngram_range": (1, 2), "seed": 42}
 
 
 @dataclass
@@ -42,35 +44,17 @@ class FittedText:
     loss_history: list[float] = field(default_factory=list)
 
 
-def fit_tfidf(train: DataFrame, id_col: str = "post_id", text_col: str = "text", max_features: int = MAX_FEATURES):
-    """Vocabulary (in index order) and smoothed IDF list of the training rows, and their count.
-
-    The row count is observed during the vocabulary pass, so the training
-    rows are read once.
-    """
-    rows = Observation("training_rows")
-    observed = train.observe(rows, F.count(F.lit(1)).alias("n"))
-    stats = term_statistics(word_ngrams(observed, id_col, text_col))
-    vocab = fit_vocabulary(stats, max_features).select("term", "idx", "df").orderBy("idx").collect()
-    n_docs = int(rows.get["n"])
+def fit_tfidf(train: DataFrame, text_col: str = "text", max_features: int = MAX_FEATURES):
+    """Vocabulary (in index order) and smoothed IDF list of the training rows, and their count."""
+    n_docs = train.count()
+    vocab = fit_vocabulary(term_statistics(train, text_col), max_features).select("term", "idx", "df").orderBy("idx").collect()
     terms = [r["term"] for r in vocab]
     idf = [math.log((1.0 + n_docs) / (1.0 + r["df"])) + 1.0 for r in vocab]
     return terms, idf, n_docs
 
 
-def one_task_per_core(features: DataFrame) -> DataFrame:
-    """At most one partition per core for iterative training.
-
-    Every optimizer iteration merges one dense gradient per partition, so
-    extra (often near-empty) partitions only add merge work.  ``coalesce``
-    never shuffles and never adds partitions.
-    """
-    return features.coalesce(features.sparkSession.sparkContext.defaultParallelism)
-
-
 def fit_logreg(
     train: DataFrame,
-    id_col: str = "post_id",
     text_col: str = "text",
     label_col: str = "label",
     params: dict | None = None,
@@ -82,10 +66,10 @@ def fit_logreg(
     same optimum.  Intercepts are free.
     """
     params = {**LOGREG_PARAMS, **(params or {})}
-    train = train.select(id_col, text_col, F.col(label_col).cast("double").alias("label"))
-    terms, idf, n_train = fit_tfidf(train, id_col, text_col, params["max_features"])
+    train = train.select(text_col, F.col(label_col).cast("double").alias("label"))
+    terms, idf, n_train = fit_tfidf(train, text_col, params["max_features"])
     stages = tfidf_stages(terms, idf, text_col)
-    features = one_task_per_core(PipelineModel(stages=stages).transform(train))
+    features = PipelineModel(stages=stages).transform(train).select("features", "label")
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",
@@ -104,22 +88,22 @@ def fit_logreg(
 
 def fit_neural(
     train: DataFrame,
-    id_col: str = "post_id",
     text_col: str = "text",
     label_col: str = "label",
     n_classes: int = 6,
     params: dict | None = None,
 ) -> FittedText:
-    """TF-IDF + a feed-forward network (sigmoid hidden layers, softmax output) trained by L-BFGS."""
+    """Hashed TF-IDF + a feed-forward network (sigmoid hidden layers, softmax output) trained by L-BFGS."""
     params = {**NEURAL_PARAMS, **(params or {})}
-    train = train.select(id_col, text_col, F.col(label_col).cast("double").alias("label"))
-    terms, idf, n_train = fit_tfidf(train, id_col, text_col, params["max_features"])
-    stages = tfidf_stages(terms, idf, text_col)
-    features = one_task_per_core(PipelineModel(stages=stages).transform(train))
+    train = train.select(text_col, F.col(label_col).cast("double").alias("label"))
+    hashed = [terms_stage(text_col), HashingTF(numFeatures=params["width"], inputCol="_terms", outputCol="_tf")]
+    weighted = Pipeline(stages=[*hashed, IDF(inputCol="_tf", outputCol="_tfidf"), Normalizer(inputCol="_tfidf", outputCol="features")]).fit(train)
+    stages, n_train = weighted.stages, train.count()
+    features = weighted.transform(train).select("features", "label")
     mlp = MultilayerPerceptronClassifier(
         featuresCol="features",
         labelCol="label",
-        layers=[max(len(terms), 1), *params["hidden_layers"], n_classes],
+        layers=[params["width"], *params["hidden_layers"], n_classes],
         maxIter=params["max_iter"],
         seed=params["seed"],
         solver="l-bfgs",
@@ -130,13 +114,7 @@ def fit_neural(
     return FittedText(PipelineModel(stages=stages + [model]), params, n_train, history)
 
 
-def predict_classes(
-    model: PipelineModel, df: DataFrame, keep: list[str], names: dict[int, str] | None = None
-) -> DataFrame:
-    """Class id (highest score, the smaller id on ties) and, with ``names``, class name per row."""
-    from emolens.functions.labels import label_name
-
+def predict_classes(model: PipelineModel, df: DataFrame, keep: list[str], names: DataFrame) -> DataFrame:
+    """Class id (highest score, the smaller id on ties) and class name per row."""
     scored = model.transform(df).select(*keep, F.col("prediction").cast("int").alias("label_id"))
-    if names is not None:
-        scored = scored.withColumn("label", label_name(F.col("label_id"), names))
-    return scored
+    return with_label_name(scored, names)

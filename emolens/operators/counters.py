@@ -9,9 +9,10 @@ group holds only the scrapes of one target in five minutes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emolens.functions.time import utc_day
 from emolens.operators.requests import WINDOW, bucket_quantile, window_start
 
 SERIES = ("metric", "job", "instance", "handler", "status", "le", "label")
@@ -112,3 +113,38 @@ def latest_status(samples: DataFrame) -> DataFrame:
         "job", "instance", "ts", "value",
         F.when(F.col("value") == 1, "UP").when(F.col("value") == 0, "DOWN").alias("state"),
     )
+
+
+def target_outages(samples: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each longest run of down samples of a target, until its next up sample, with the requests served meanwhile.
+
+    Runs are found per target and day first, then joined across days, so that
+    no task sorts all samples of a target.
+    """
+    target = ["job", "instance"]
+
+    def day(ts: Column) -> Column:
+        return F.unix_date(utc_day(ts))
+
+    ups = samples.filter((F.col("metric") == "up") & ~F.isnan("value")).groupBy(*target, "ts").agg((F.max("value") == 0).alias("down"))
+    in_day = Window.partitionBy(*target, "day").orderBy("ts")
+    changed = F.col("down") != F.coalesce(F.lag("down").over(in_day), ~F.col("down"))
+    runs = ups.withColumn("day", day(F.col("ts"))).withColumn("changed", changed.cast("int"))
+    runs = runs.withColumn("run", F.sum("changed").over(in_day)).groupBy(*target, "day", "run").agg(
+        F.min("ts").alias("start"), F.first("down").alias("down"), F.count(F.lit(1)).alias("samples")
+    )
+    later = Window.partitionBy(*target).orderBy("start").rowsBetween(1, Window.unboundedFollowing)
+    next_up = F.min(F.when(~F.col("down"), F.col("start"))).over(later)
+    outages = runs.withColumn("up_again", next_up).filter("down").groupBy(*target, "up_again").agg(
+        F.min("start").alias("down_from"), F.sum("samples").alias("samples")
+    )
+    # Requests are matched by instance and day, then by their exact time.
+    last = requests.agg(F.max("ts")).scalar()
+    stop = F.greatest("down_from", F.coalesce("up_again", last))
+    days = outages.select(*target, "down_from", "up_again", F.explode(F.sequence(day(F.col("down_from")), day(stop))).alias("day"))
+    served = requests.select("instance", "request_id", "ts", day(F.col("ts")).alias("day")).join(days, ["instance", "day"])
+    served = served.filter((F.col("ts") >= F.col("down_from")) & (F.col("up_again").isNull() | (F.col("ts") < F.col("up_again"))))
+    counts = served.groupBy(*target, "down_from").agg(F.count_distinct("request_id").alias("requests"))
+    return outages.join(counts, [*target, "down_from"], "left").select(
+        *target, "down_from", "up_again", "samples", F.coalesce("requests", F.lit(0)).alias("requests")
+    )

@@ -8,12 +8,9 @@ support-weighted ``f1``).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emolens.functions.labels import label_name
 
 
 def confusion_matrix(scored: DataFrame, label_col: str = "label", prediction_col: str = "prediction") -> DataFrame:
@@ -74,27 +71,26 @@ def macro_f1(scored: DataFrame, label_col: str = "label", prediction_col: str =
 
 def classification_report(
     scored: DataFrame,
-    names: Mapping[int, str],
+    names: DataFrame,
     label_col: str = "label",
     prediction_col: str = "prediction",
 ) -> DataFrame:
     """Per-class precision, recall, F1 and support for the dictionary's classes,
     then the ``accuracy``, ``macro avg`` and ``weighted avg`` rows."""
-    spark = scored.sparkSession
     counts = per_class_counts(confusion_matrix(scored, label_col, prediction_col))
-    classes = spark.createDataFrame([(int(k), True) for k in sorted(names)], "cls int, named boolean")
+    classes = names.select(F.col("label_id").alias("cls"), "name")
     # Full join: dictionary classes without rows still get a report row, and
     # classes outside the dictionary still count towards accuracy and support.
     table = class_scores(
-        classes.join(counts, "cls", "full").fillna(0, ["tp", "fp", "fn", "support"]).fillna(False, ["named"])
+        classes.join(counts, "cls", "full").fillna(0, ["tp", "fp", "fn", "support"])
     )
-    named = F.col("named")
+    named = F.col("name").isNotNull()
     weight = F.col("support").cast("double")
     # The per-class table has one row per class: gather it into one row, then
     # explode every report row from that single aggregate, so the scored rows
     # are read (and a model applied) once.
     summary = table.agg(
-        F.sort_array(F.collect_list(F.when(named, F.struct("cls", "precision", "recall", "f1", "support")))).alias("classes"),
+        F.sort_array(F.collect_list(F.when(named, F.struct("cls", "name", "precision", "recall", "f1", "support")))).alias("classes"),
         F.sum("support").cast("bigint").alias("all"),
         _ratio(F.sum("tp"), F.sum("support")).alias("acc"),
         F.avg(F.when(named, F.col("precision"))).alias("mp"),
@@ -114,7 +110,7 @@ def classification_report(
 
     per_class = F.transform(
         "classes",
-        lambda c: row(label_name(c["cls"], names), c["precision"], c["recall"], c["f1"], c["support"].cast("bigint")),
+        lambda c: row(c["name"], c["precision"], c["recall"], c["f1"], c["support"].cast("bigint")),
     )
     fixed = F.array(
         row(F.lit("accuracy"), null, null, F.col("acc"), total),

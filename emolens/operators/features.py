@@ -5,20 +5,20 @@ characters (Unicode letters, digits, underscore) as a token, then add each
 pair of neighbouring tokens joined by one space.  One-letter runs are dropped
 before pairs form, so ``am a cat`` yields ``am``, ``cat`` and ``am cat``.
 
-The long-form operators work at (post, term) grain.  Posts are hash
-partitioned by id once, before their terms are exploded, so counting terms
-per post and normalizing per post need no further shuffle; the vocabulary and
-IDF tables are bounded by ``max_features`` and joined by broadcast.
+Counting terms over all posts explodes each post's terms where the post is and
+combines them before the shuffle, so no text moves.  Only weights per post need
+the posts partitioned by id, once, before their terms are exploded.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.ml.linalg import DenseVector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emolens.session import shared_dir
+
 # A token: a run of two or more Unicode letters, digits or underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -48,46 +48,46 @@ def terms_from_tokens_sql(tokens_sql_expr: str) -> str:
     return f"concat({tokens_sql_expr}, {pairs})"
 
 
-def terms(text_col: str) -> Column:
-    """Term array of a text column (tokens, then bigrams)."""
-    tokens = F.expr(tokens_sql(f"`{text_col}`"))
-    pairs = F.filter(
-        F.zip_with(tokens, F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b)),
-        lambda x: x.isNotNull(),
-    )
-    return F.concat(tokens, pairs)
+def with_terms(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """``df`` with the array column ``terms`` (tokens, then pairs); each text is tokenized once."""
+    return df.withColumn("_tokens", F.expr(tokens_sql(f"`{text_col}`"))).withColumn("terms", F.expr(terms_from_tokens_sql("_tokens"))).drop("_tokens")
 
 
-def word_ngrams(df: DataFrame, id_col: str = "post_id", text_col: str = "text", partition: bool = True) -> DataFrame:
-    """One row per (id, term) occurring in the text, with ``n`` occurrences.
+def word_ngrams(df: DataFrame, id_col: str = "post_id", text_col: str = "text") -> DataFrame:
+    """One row per (id, term) occurring in the text, with ``n`` occurrences; partitioned by id."""
+    rows = with_terms(df.select(id_col, text_col).repartition(id_col), text_col)
+    return rows.select(id_col, F.explode("terms").alias("term")).groupBy(id_col, "term").agg(F.count(F.lit(1)).cast("int").alias("n"))
 
-    The only shuffle is the hash partitioning of the input rows by id; pass
-    ``partition=False`` when the input is already hash partitioned by id.
-    """
-    rows = df.select(id_col, text_col)
-    if partition:
-        rows = rows.repartition(id_col)
-    return (
-        rows.select(id_col, F.explode(terms(text_col)).alias("term"))
-        .groupBy(id_col, "term")
-        .agg(F.count(F.lit(1)).cast("int").alias("n"))
-    )
 
+def term_statistics(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Per term: ``total`` occurrences and ``df``, the number of rows containing it.
 
-def term_statistics(ngrams: DataFrame) -> DataFrame:
-    """Per term: ``total`` occurrences and ``df``, the number of rows containing it."""
-    return ngrams.groupBy("term").agg(
-        F.sum("n").cast("bigint").alias("total"), F.count(F.lit(1)).cast("bigint").alias("df")
+    Each row adds its terms as occurrences and its distinct terms as one row each.
+    """
+    counted = F.concat(
+        F.transform("terms", lambda term: F.struct(term.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("row"))),
+        F.transform(F.array_distinct("terms"), lambda term: F.struct(term.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("row"))),
     )
+    found = with_terms(df.select(text_col), text_col).select(F.inline(counted))
+    return found.groupBy("term").agg(F.sum("n").alias("total"), F.sum("row").alias("df"))
 
 
 def fit_vocabulary(stats: DataFrame, max_features: int = MAX_FEATURES) -> DataFrame:
     """The ``max_features`` most frequent terms (ties by term), indexed in code-point order.
 
-    Output: term, total, df, idx.  The top-k keeps at most ``max_features``
-    rows per task, so the indexing window sees a bounded table.
+    Output: term, total, df, idx.  The number of terms of each total gives the
+    lowest total that still gets in; only terms at that total are sorted to
+    choose among them.
     """
-    top = stats.orderBy(F.desc("total"), F.asc("term")).limit(max_features)
+    shared_dir(stats.sparkSession)
+    stats = stats.checkpoint(eager=True)
+    sizes = stats.groupBy("total").agg(F.count(F.lit(1)).alias("terms"))
+    above = F.sum("terms").over(Window.orderBy(F.desc("total"))) - F.col("terms")
+    lowest = sizes.withColumn("above", above).filter(F.col("above") < max_features).orderBy("total").first()
+    if lowest is None:
+        return stats.withColumn("idx", F.lit(0)).limit(0)
+    tied = stats.filter(F.col("total") == lowest["total"]).orderBy("term").limit(max_features - lowest["above"])
+    top = stats.filter(F.col("total") > lowest["total"]).unionByName(tied)
     return top.withColumn("idx", (F.row_number().over(Window.orderBy("term")) - 1).cast("int"))
 
 
@@ -114,24 +114,23 @@ def tfidf_long(ngrams: DataFrame, idf: DataFrame, id_col: str = "post_id") -> Da
     return raw.select(id_col, "term", "idx", (F.col("_raw") / norm).alias("weight"))
 
 
+def terms_stage(text_col: str = "text") -> SQLTransformer:
+    """A model stage that adds the terms of the raw text as ``_terms``."""
+    return SQLTransformer(
+        statement=(
+            f"SELECT *, {terms_from_tokens_sql('_tokens')} AS _terms "
+            f"FROM (SELECT *, {tokens_sql(f'`{text_col}`')} AS _tokens FROM __THIS__)"
+        )
+    )
+
+
 def tfidf_stages(vocabulary: list[str], idf: list[float], text_col: str = "text", features_col: str = "features"):
     """Built-in MLlib stages turning raw text into L2-normalized TF-IDF vectors.
 
     ``vocabulary`` is in index order and ``idf`` aligned with it.  The stages
     save and load with the rest of a pipeline.
     """
-    to_terms = SQLTransformer(
-        statement=(
-            f"SELECT *, {terms_from_tokens_sql('_tokens')} AS _terms "
-            f"FROM (SELECT *, {tokens_sql(f'`{text_col}`')} AS _tokens FROM __THIS__)"
-        )
-    )
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_terms", outputCol="_tf")
     weigh = ElementwiseProduct(scalingVec=DenseVector(idf), inputCol="_tf", outputCol="_tfidf")
     normalize = Normalizer(p=2.0, inputCol="_tfidf", outputCol=features_col)
-    return [to_terms, counter, weigh, normalize]
-
-
-def featurizer(vocabulary: list[str], idf: list[float], text_col: str = "text") -> PipelineModel:
-    """The TF-IDF stages as one pipeline model (text in, features out)."""
-    return PipelineModel(stages=tfidf_stages(vocabulary, idf, text_col))
+    return [terms_stage(text_col), counter, weigh, normalize]

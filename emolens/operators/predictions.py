@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from emolens.functions.numeric import round_exact
 from emolens.functions.time import utc_day
+from emolens.session import shared_dir
 
 # Size of the current sample for drift detection.
 LATEST_SAMPLE = 1000
@@ -33,27 +34,21 @@ def latest_by_id(
 ) -> DataFrame:
     """The rows of the ``n`` largest distinct ids.
 
-    A distributed top-k of the id column (each task keeps at most k
-    candidates, k = 2n to start) finds the n-th largest distinct id; the
-    result is then a filter ``id >= threshold`` that Parquet statistics push
-    down to the scan, and a deduplication of just those rows.  When copies
-    crowd the candidates k grows; past ``64 n`` the exact shuffle-based plan
-    (deduplicate everything, then take the top n) is used instead, so the
-    driver never holds more than ``64 n`` ids.
+    The n-th largest distinct id is sought among the ``k`` largest ids, copies
+    included, with a larger ``k`` each time that copies crowd them.  The result
+    is then a filter ``id >= threshold`` that Parquet statistics push down to
+    the scan, and a deduplication of just those rows.
     """
     ids = log.select(id_col).filter(F.col(id_col).isNotNull())
     k = max(2 * n, 1)
-    while k <= 64 * max(n, 1):
-        top = [r[0] for r in ids.orderBy(F.desc(id_col)).limit(k).collect()]
-        distinct_top = sorted(set(top), reverse=True)[:n]
-        if len(distinct_top) >= n or len(top) < k:
-            if not distinct_top:
-                return log.select(*columns).limit(0)
-            threshold = distinct_top[-1]
-            return distinct_by_id(log.select(*columns).filter(F.col(id_col) >= F.lit(threshold)), id_col)
+    while True:
+        counted = ids.orderBy(F.desc(id_col)).limit(k).groupBy(id_col).agg(F.count(F.lit(1)).alias("copies"))
+        newest = counted.agg(F.sum("copies").alias("seen"), F.count(F.lit(1)).alias("ids")).first()
+        if newest["ids"] >= n or (newest["seen"] or 0) < k:
+            break
         k *= 4
-    deduped = distinct_by_id(log.select(*columns), id_col)
-    return deduped.orderBy(F.desc(id_col)).limit(n)
+    threshold = counted.orderBy(F.desc(id_col)).limit(n).agg(F.min(id_col)).first()[0]
+    return distinct_by_id(log.select(*columns).filter(F.col(id_col) >= F.lit(threshold)), id_col)
 
 
 def predictions_by_label(log: DataFrame) -> DataFrame:
@@ -95,6 +90,7 @@ def repeated_texts(log: DataFrame, top: int = 100) -> DataFrame:
     per_hash = distinct_by_id(log.select("id", "text_hash")).groupBy("text_hash").agg(
         F.count(F.lit(1)).cast("bigint").alias("n")
     )
-    total = per_hash.agg(F.sum("n")).first()[0] or 0
-    ranked = per_hash.orderBy(F.desc("n"), F.asc("text_hash")).limit(top)
-    return ranked.select("text_hash", "n", (F.col("n") / F.lit(float(max(total, 1)))).alias("share"))
+    shared_dir(log.sparkSession)
+    per_hash = per_hash.checkpoint()
+    total = per_hash.agg(F.sum("n").cast("double")).scalar()
+    return per_hash.orderBy(F.desc("n"), F.asc("text_hash")).limit(top).select("text_hash", "n", (F.col("n") / total).alias("share"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emolens.functions.labels import label_name
+from emolens.functions.labels import with_label_name
 from emolens.sources.posts import EXPECTED_SPLITS
 
 # Name the profile gives a class id that is not in the dictionary.
@@ -38,7 +38,7 @@ def split_profile(
 
 def label_distribution(
     posts: DataFrame,
-    names: Mapping[int, str] | None = None,
+    names: DataFrame,
     expected: Sequence[str] = EXPECTED_SPLITS,
     split_col: str = "split",
     label_col: str = "label",
@@ -49,9 +49,5 @@ def label_distribution(
         .groupBy(split_col, label_col)
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return counts.select(
-        F.col(split_col).alias("split"),
-        F.col(label_col).cast("int").alias("label"),
-        label_name(F.col(label_col), names, default=UNKNOWN_LABEL_NAME).alias("name"),
-        F.col("n").cast("bigint").alias("n"),
-    ).orderBy("split", "label")
+    counts = counts.select(F.col(split_col).alias("split"), F.col(label_col).cast("int").alias("label"), F.col("n").cast("bigint").alias("n"))
+    return with_label_name(counts, names, "label", "name", UNKNOWN_LABEL_NAME).select("split", "label", "name", "n").orderBy("split", "label")

@@ -8,13 +8,11 @@ log row per valid request.  Rejected requests stay as rows with status 422
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emolens.functions.labels import label_name
+from emolens.functions.labels import with_label_name
 from emolens.functions.text import clean_text, is_blank_request, text_hash
 
 ACCEPTED, REJECTED = 200, 422
@@ -34,7 +32,7 @@ def hash_texts(requests: DataFrame, id_col: str = "request_id", text_col: str =
 def score_requests(
     requests: DataFrame,
     model: PipelineModel,
-    names: Mapping[int, str],
+    names: DataFrame,
     id_col: str = "request_id",
     ts_col: str = "ts",
     text_col: str = "text",
@@ -52,12 +50,5 @@ def score_requests(
     )
     model_input = clean_text(F.col("raw_text")) if clean else F.col("raw_text")
     scored = model.transform(valid.withColumn("text", model_input))
-    label_id = F.col("prediction").cast("int")
-    return scored.select(
-        "id",
-        "ts",
-        text_hash(F.col("raw_text")).alias("text_hash"),
-        label_name(label_id, names).alias("label"),
-        label_id.alias("label_id"),
-        F.lit(None).cast("double").alias("latency_ms"),
-    )
+    hashed = scored.select("id", "ts", text_hash(F.col("raw_text")).alias("text_hash"), F.col("prediction").cast("int").alias("label_id"))
+    return with_label_name(hashed, names).select("id", "ts", "text_hash", "label", "label_id", F.lit(None).cast("double").alias("latency_ms"))

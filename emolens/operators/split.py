@@ -5,12 +5,10 @@ Rows of a class are ordered by ``md5("<seed>:<id>")`` (then id), and the first
 and the id, so reruns, repartitioning and reordering give the same split.
 
 At scale no class is sorted as a whole.  Rows are counted per class and per
-hash bucket (the first hex digits of the hash); quotas are shared out on that
-small table; a bucket that lies wholly before or after its class's quota is
-decided without any ranking, and only the at most one boundary bucket per
-class is ranked inside itself.  Hot classes are thus spread over thousands of
-buckets, and the work is one aggregation, one broadcast join and one window
-over a few buckets.
+hash bucket (the first hex digits of the hash); quotas are shared out on those
+counts; a bucket that lies wholly before or after its class's quota is decided
+without any ranking, and only the at most one boundary bucket per class is
+ranked inside itself.  Hot classes are thus spread over many buckets.
 """
 
 from __future__ import annotations
@@ -19,13 +17,9 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from emolens.session import shared_dir
 
-# Upper bound on the number of classes the quota table may hold.
-MAX_CLASSES = 100
-
 
 class SplitError(ValueError):
     """Raised when a stratified split is impossible (a class with one row)."""
@@ -36,23 +30,23 @@ def split_key(id_col: str, seed: int) -> F.Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
 
 
-def holdout_quotas(class_counts: dict[int, int], test_share: float | str = "0.2") -> dict[int, int]:
-    """Per-class test rows: ceil(share*n) in total, floor shares first, then largest remainders.
+def holdout_quotas(class_counts: DataFrame, label_col: str = "label", test_share: float | str = "0.2") -> DataFrame:
+    """Test rows (``quota``) of each class with ``n`` rows.
 
-    Remainder ties go to the smaller class id.  Exact rational arithmetic.
+    ceil(share * all) in total: floor shares first, then one more for the
+    largest remainders, the smaller class id on ties.  Exact whole numbers.
     """
     share = Fraction(str(test_share))
-    n = sum(class_counts.values())
-    total = -((-n * share.numerator) // share.denominator)  # ceil(n * share)
-    base, rems = {}, []
-    for label, n_c in class_counts.items():
-        exact = Fraction(total * n_c, n)
-        base[label] = exact.numerator // exact.denominator
-        rems.append((-(exact - base[label]), label))
-    left = total - sum(base.values())
-    for _, label in sorted(rems)[:left]:
-        base[label] += 1
-    return base
+    everything = Window.partitionBy()
+    whole = "decimal(38,0)"
+    rows = F.sum("n").over(everything).cast(whole)
+    counts = class_counts.withColumn("_all", rows).withColumn(
+        "_total", F.expr(f"cast((_all * {share.numerator} + {share.denominator - 1}) div {share.denominator} as {whole})")
+    )
+    counts = counts.withColumn("_floor", F.expr("_total * n div _all")).withColumn("_rest", F.expr("_total * n % _all"))
+    place = F.row_number().over(everything.orderBy(F.desc("_rest"), label_col))
+    left = F.col("_total") - F.sum("_floor").over(everything)
+    return counts.select(label_col, (F.col("_floor") + (place <= left).cast("int")).cast("bigint").alias("quota"))
 
 
 def stratified_split(
@@ -61,72 +55,32 @@ def stratified_split(
     label_col: str = "label",
     test_share: float | str = "0.2",
     seed: int = 42,
-    bucket_digits: int = 3,
+    bucket_digits: int = 4,
     keep: list[str] | None = None,
 ) -> DataFrame:
     """One row per input row: ``id_col``, ``label_col``, the ``keep`` columns and ``is_test``.
 
     Fails with ``SplitError`` when a class has a single row.
     """
-    spark = df.sparkSession
     keep = [c for c in (keep or []) if c not in (id_col, label_col)]
     keyed = df.select(id_col, label_col, *keep).withColumn("_key", split_key(id_col, seed))
     keyed = keyed.withColumn("_bucket", F.substring("_key", 1, bucket_digits))
-    # The keyed rows are read three times (bucket counts, decided rows,
-    # boundary rows): write them once to the shared checkpoint folder so the
-    # input (and its cleaning) is computed once, with its lineage cut.
-    shared_dir(spark)
+    # The keyed rows are read for the counts and again for the split: write them
+    # once to the shared checkpoint folder, so that the input is computed once.
+    shared_dir(df.sparkSession)
     keyed = keyed.checkpoint(eager=True)
-    # Small table: at most classes x 16^bucket_digits rows; the collect is capped
-    # at that size for MAX_CLASSES classes and refuses anything larger.
-    max_rows = MAX_CLASSES * 16**bucket_digits
-    counts = (
-        keyed.select(label_col, "_bucket")
-        .groupBy(label_col, "_bucket")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .limit(max_rows + 1)
-        .collect()
-    )
-    per_class: dict[int, int] = {}
-    for r in counts:
-        per_class[r[label_col]] = per_class.get(r[label_col], 0) + r["n"]
-    if len(counts) > max_rows or len(per_class) > MAX_CLASSES:
-        raise SplitError(f"more than {MAX_CLASSES} classes")
-    single = sorted(k for k, v in per_class.items() if v < 2)
+    buckets = keyed.groupBy(label_col, "_bucket").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    classes = buckets.groupBy(label_col).agg(F.sum("n").alias("n"))
+    single = classes.filter("n < 2").select(label_col).take(1)
     if single:
-        raise SplitError(f"classes with a single row cannot be stratified: {single}")
-    if not per_class:
-        return keyed.select(id_col, label_col, *keep, F.lit(False).alias("is_test"))
-    quotas = holdout_quotas(per_class, test_share)
-
-    plan_rows = []
-    filled = {label: 0 for label in per_class}
-    for r in sorted(counts, key=lambda r: (r[label_col], r["_bucket"])):
-        label, before = r[label_col], filled[r[label_col]]
-        quota, after = quotas[label], before + r["n"]
-        filled[label] = after
-        if after <= quota:
-            plan_rows.append((label, r["_bucket"], "test", 0))
-        elif before >= quota:
-            plan_rows.append((label, r["_bucket"], "train", 0))
-        else:
-            plan_rows.append((label, r["_bucket"], "boundary", quota - before))
-    label_type = df.schema[label_col].dataType
-    schema = T.StructType(
-        [
-            T.StructField(label_col, label_type),
-            T.StructField("_bucket", T.StringType()),
-            T.StructField("_status", T.StringType()),
-            T.StructField("_left", T.LongType()),
-        ]
-    )
-    plan = spark.createDataFrame(plan_rows, schema)
-    joined = keyed.join(F.broadcast(plan), [label_col, "_bucket"])
-    decided = joined.filter(F.col("_status") != "boundary").select(
-        id_col, label_col, *keep, (F.col("_status") == "test").alias("is_test")
-    )
+        raise SplitError(f"class with a single row cannot be stratified: {single[0][0]}")
+    # How many of a bucket's rows still fall within its class's quota.
+    before = F.sum("n").over(Window.partitionBy(label_col).orderBy("_bucket")) - F.col("n")
+    plan = buckets.withColumn("_before", before).join(holdout_quotas(classes, label_col, test_share), label_col)
+    plan = plan.select(label_col, "_bucket", "n", (F.col("quota") - F.col("_before")).alias("_left"))
+    joined = keyed.join(plan, [label_col, "_bucket"])
+    inside = (F.col("_left") > 0) & (F.col("_left") < F.col("n"))
+    decided = joined.filter(~inside).select(id_col, label_col, *keep, (F.col("_left") > 0).alias("is_test"))
     rank = F.row_number().over(Window.partitionBy(label_col, "_bucket").orderBy("_key", id_col))
-    boundary = joined.filter(F.col("_status") == "boundary").select(
-        id_col, label_col, *keep, (rank <= F.col("_left")).alias("is_test")
-    )
+    boundary = joined.filter(inside).select(id_col, label_col, *keep, (rank <= F.col("_left")).alias("is_test"))
     return decided.unionByName(boundary)

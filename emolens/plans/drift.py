@@ -8,12 +8,14 @@ document that the retraining gate reads back.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emolens.functions.labels import with_label_name
 from emolens.operators import drift as ops
 from emolens.operators.predictions import distinct_by_id, latest_by_id
-from emolens.plans.posts import PROCESSED_POSTS_SQL, processed_dir, processed_posts, read_processed, write_processed
+from emolens.plans.posts import PROCESSED_POSTS_SQL, processed_dir, processed_posts, read_label_names, read_processed, write_processed
+from emolens.plans.training import KINDS, known_classes, metrics_frame, run_kinds
 from emolens.plans.predictions import LATEST_PREDICTIONS_SQL, prediction_log
 from emolens.session import work_path
 from emolens.sources.verdict import read_gate, read_verdict, write_verdict
@@ -182,17 +184,9 @@ def retrain_if_drifted_on(spark: SparkSession, tables_dir: str, processed: DataF
 
     Without drift nothing runs: no model is saved and no run is recorded.
     """
-    from emolens.plans.training import metrics_frame, run_kind
-
-    schema = "model string, metric string, value double"
     if not read_gate(spark, verdict_path(spark, tables_dir)):
-        return spark.createDataFrame([], schema)
-    posts = processed.filter(F.col("label").between(0, 5))
-    frames = []
-    for kind in ("logreg", "neural"):
-        _, metrics = run_kind(spark, tables_dir, kind, posts=posts)
-        frames.append(metrics_frame(spark, kind, metrics))
-    return frames[0].unionByName(frames[1])
+        return spark.createDataFrame([], "model string, metric string, value double")
+    return metrics_frame(spark, run_kinds(spark, tables_dir, KINDS, posts=known_classes(processed)))
 
 
 def retrain_if_drifted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,11 +195,39 @@ def retrain_if_drifted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retrain_if_drifted_on(spark, tables_dir, read_processed(spark, processed_dir(spark, tables_dir)))
 
 
+def label_share_alerts(spark: SparkSession, tables_dir: str, amount: float = 0.05) -> DataFrame:
+    """Days on which a class's predicted share moved by more than ``amount`` from its share in the reference labels."""
+    log = distinct_by_id(prediction_log(spark, tables_dir).select("id", "ts", "label_id"))
+    current = log.select(utc_day(F.col("ts")).alias("day"), "label_id")
+    hist = ops.drift_histogram(reference_labels(spark, tables_dir), current, by=["day"])
+    moved = hist.withColumn("change", F.col("cur_share") - F.col("ref_share"))
+    moved = moved.withColumn("known", F.sum("ref_n").over(Window.partitionBy("day"))).filter((F.abs("change") > amount) & (F.col("known") > 0))
+    named = with_label_name(moved.withColumnRenamed("value", "label_id"), read_label_names(spark, tables_dir))
+    return named.select(
+        "day", "label_id", "label", F.col("cur_n").alias("n"), F.col("cur_share").alias("share"), "ref_share", "change"
+    )
+
+
 def label_shift_onset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The UTC day from which the daily predicted-label drift stays detected up to the newest day."""
     return ops.shift_onset(daily_label_drift(spark, tables_dir))
 
 
+LABEL_SHARE_ALERTS_SQL = f"""
+WITH r AS (SELECT label_id, count(*) / (SELECT count(*) FROM ({REFERENCE_LABELS_SQL})) AS ref_share
+           FROM ({REFERENCE_LABELS_SQL}) GROUP BY label_id),
+d AS (SELECT DISTINCT id, CAST(timezone('UTC', ts) AS DATE) AS day, label_id FROM predictions),
+c AS (SELECT day, label_id, count(*) AS n FROM d GROUP BY day, label_id),
+t AS (SELECT day, sum(n) AS total FROM c GROUP BY day),
+k AS (SELECT label_id FROM r UNION SELECT label_id FROM c),
+a AS (SELECT t.day, k.label_id, CAST(coalesce(c.n, 0) AS BIGINT) AS n, coalesce(c.n, 0) / t.total AS share,
+             coalesce(r.ref_share, 0) AS ref_share
+      FROM t CROSS JOIN k LEFT JOIN c ON c.day = t.day AND c.label_id = k.label_id LEFT JOIN r ON r.label_id = k.label_id)
+SELECT day, a.label_id, l.name AS label, n, share, ref_share, share - ref_share AS change
+FROM a LEFT JOIN label_names l ON l.label_id = a.label_id WHERE abs(share - ref_share) > 0.05
+"""
+
+
 def _chi2_sf_sql(stat: str, dof: str) -> str:
     """P(X >= stat) for chi-square with ``dof`` degrees of freedom, as 1 - P(dof/2, stat/2) by its series."""
     return (

@@ -69,6 +69,11 @@ def counter_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cnt.counter_rate(metric_samples(spark, tables_dir))
 
 
+def target_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every outage of each scraped target, with the requests its instance served meanwhile."""
+    return cnt.target_outages(metric_samples(spark, tables_dir), http_requests(spark, tables_dir))
+
+
 def latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest up/down state of each scraped target."""
     return cnt.latest_status(metric_samples(spark, tables_dir))
@@ -222,3 +227,15 @@ WITH d AS (
   FROM ({_PREDICT_SQL}) GROUP BY 1)
 SELECT day, n, slow, slow / n AS slow_share, 1 - slow / n >= 0.99 AS met FROM d
 """
+
+TARGET_OUTAGES_SQL = """
+WITH ups AS (SELECT job, instance, ts, max(value) = 0 AS down FROM metric_samples
+             WHERE metric = 'up' AND NOT isnan(value) GROUP BY job, instance, ts),
+runs AS (SELECT *, min(CASE WHEN NOT down THEN ts END) OVER (
+           PARTITION BY job, instance ORDER BY ts ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS up_again FROM ups),
+outages AS (SELECT job, instance, up_again, min(ts) AS down_from, count(*) AS samples FROM runs WHERE down GROUP BY ALL)
+SELECT job, o.instance, down_from, up_again, samples, count(DISTINCT request_id) AS requests
+FROM outages o LEFT JOIN http_requests r
+  ON r.instance = o.instance AND r.ts >= o.down_from AND (o.up_again IS NULL OR r.ts < o.up_again)
+GROUP BY ALL
+"""

@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from emolens.functions.labels import label_dictionary
-from emolens.functions.labels import label_name as name_of
-from emolens.log import logger
+from emolens.functions.labels import with_label_name
 from emolens.operators.cleaning import clean_posts
-from emolens.operators.partitioning import spread
 from emolens.operators.cleaning import cleaning_row_counts as count_cleaning
 from emolens.operators.profile import label_distribution as distribution
 from emolens.operators.profile import split_profile as profile
@@ -66,21 +63,14 @@ def read_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "posts"))
 
 
-def read_label_names(spark: SparkSession, tables_dir: str) -> dict[int, str]:
-    """The class dictionary of ``tables_dir`` as a dict (bounded in size)."""
-    return label_dictionary(spark.read.parquet(table_path(tables_dir, "label_names")))
+def read_label_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class dictionary: ``label_id`` and ``name``."""
+    return spark.read.parquet(table_path(tables_dir, "label_names")).select("label_id", "name")
 
 
-def processed_posts(spark: SparkSession, tables_dir: str, by_id: bool = False) -> DataFrame:
-    """The processed post table computed in-plan from the raw posts (same rows the job writes).
-
-    With ``by_id`` the raw rows are hash partitioned by post id before
-    cleaning, for per-post work downstream; otherwise a single-task scan is
-    spread over the cluster's cores.
-    """
-    raw = read_posts(spark, tables_dir)
-    raw = raw.repartition("post_id") if by_id else spread(raw)
-    return clean_posts(raw).select(*PROCESSED_COLUMNS)
+def processed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The processed post table computed in-plan from the raw posts (same rows the job writes)."""
+    return clean_posts(read_posts(spark, tables_dir)).select(*PROCESSED_COLUMNS)
 
 
 def processed_dir(spark: SparkSession, tables_dir: str) -> str:
@@ -92,15 +82,15 @@ def write_processed(spark: SparkSession, tables_dir: str, dest: str | None = Non
     """Clean the raw posts and replace the processed table; returns (folder, raw rows, kept rows).
 
     Both counts are gathered by observations during the single write, so the
-    raw table is read once.
+    raw table is read once, and shown to the user.
     """
     dest = dest or processed_dir(spark, tables_dir)
     raw_obs, kept_obs = Observation("raw_posts"), Observation("processed_posts")
-    raw = spread(read_posts(spark, tables_dir)).observe(raw_obs, F.count(F.lit(1)).alias("rows"))
+    raw = read_posts(spark, tables_dir).observe(raw_obs, F.count(F.lit(1)).alias("rows"))
     kept = clean_posts(raw).select(*PROCESSED_COLUMNS).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
     kept.write.mode("overwrite").parquet(dest)
     n_raw, n_kept = int(raw_obs.get["rows"]), int(kept_obs.get["rows"])
-    logger.info("preprocess: raw rows %d, processed rows %d, written to %s", n_raw, n_kept, dest)
+    print(f"raw posts: {n_raw}, processed posts: {n_kept}, written to {dest}")
     return dest, n_raw, n_kept
 
 
@@ -133,9 +123,8 @@ def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post's label and its class name (null outside the dictionary)."""
-    names = read_label_names(spark, tables_dir)
-    posts = read_posts(spark, tables_dir)
-    return posts.select("post_id", "label", name_of(F.col("label"), names).alias("name"))
+    posts = read_posts(spark, tables_dir).select("post_id", "label")
+    return with_label_name(posts, read_label_names(spark, tables_dir), "label", "name")
 
 
 def scan_split(spark: SparkSession, tables_dir: str, split: str = "train") -> DataFrame:
@@ -162,7 +151,7 @@ def publish_posts(spark: SparkSession, tables_dir: str, folder: str | None = Non
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode every post-topic message into text and label."""
-    messages = spread(spark.read.parquet(table_path(tables_dir, "post_messages")))
+    messages = spark.read.parquet(table_path(tables_dir, "post_messages"))
     return msg.decode_messages(messages, keep=["partition", "offset"])
 
 SCAN_SPLIT_SQL = "SELECT post_id, split, text, label FROM posts WHERE split = 'train'"

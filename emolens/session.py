@@ -40,6 +40,10 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Checkpoints go when nothing refers to them any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # The label counter keeps every id it has seen, which may exceed the heap.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -93,33 +97,3 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named input table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
-
-
-_SHIPPED: set[int] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of a local session.
-
-    The Python UDF jobs (subword encoding, neural inference) need the package
-    on the workers.  On a cluster it is installed with the job (a wheel, or
-    ``--py-files``); a local session gets it zipped once and handed to
-    ``addPyFile``.
-    """
-    import importlib.util
-    import zipfile
-
-    key = id(spark.sparkContext)
-    if key in _SHIPPED or not spark.sparkContext.master.startswith("local"):
-        return
-    spec = importlib.util.find_spec("emolens")
-    root = os.path.dirname(spec.origin)
-    archive = os.path.join(tempfile.mkdtemp(prefix="emolens-pkg-"), "emolens.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(key)

@@ -31,14 +31,14 @@ def empty_log(spark: SparkSession) -> DataFrame:
 
 
 def scan_prediction_log(spark: SparkSession, path: str) -> DataFrame:
-    """The log's rows with the fixed columns; a folder that does not exist reads as empty."""
+    """The log's rows with the fixed columns; a folder that is empty or does not exist reads as empty."""
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.schema(LOG_SCHEMA).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return empty_log(spark)
         raise
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA.fields])
+    return df.select(*LOG_COLUMNS)
 
 
 def append_prediction_log(rows: DataFrame, path: str) -> None:

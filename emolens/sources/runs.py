@@ -6,7 +6,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RUN_SCHEMA = T.StructType(
@@ -55,27 +54,3 @@ def append_runs(rows: DataFrame, table: str) -> None:
 def read_runs(spark: SparkSession, table: str) -> DataFrame:
     """The run table with its fixed schema."""
     return spark.read.schema(RUN_SCHEMA).parquet(table)
-
-
-def run_history(runs: DataFrame) -> DataFrame:
-    """One row per recorded run: start time, model, final metrics, optimizer steps and last loss.
-
-    A pivot of the run table by conditional aggregates (one small
-    aggregation); the start time comes from the run id, which begins with
-    UTC microseconds.
-    """
-    final = F.col("step").isNull()
-
-    def metric(name: str) -> F.Column:
-        return F.max(F.when(final & (F.col("metric") == name), F.col("value")))
-
-    loss = F.col("metric") == "loss"
-    return runs.groupBy("run_id", "model").agg(
-        F.timestamp_micros(F.split(F.col("run_id"), "-")[0].cast("bigint")).alias("_start"),
-        metric("accuracy").alias("accuracy"),
-        metric("macro_f1").alias("macro_f1"),
-        metric("n_train").alias("n_train"),
-        metric("n_test").alias("n_test"),
-        F.count_if(loss).cast("bigint").alias("steps"),
-        F.max_by(F.when(loss, F.col("value")), F.when(loss, F.col("step"))).alias("final_loss"),
-    ).select(F.col("_start").alias("started_at"), "run_id", "model", "accuracy", "macro_f1", "n_train", "n_test", "steps", "final_loss")

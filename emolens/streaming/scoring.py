@@ -15,7 +15,7 @@ from emolens.streaming.runner import drain, start
 from emolens.functions.time import utc_day
 
 
-def start_scoring(requests: DataFrame, model, names: dict[int, str], log_path: str, checkpoint: str, available_now: bool = False):
+def start_scoring(requests: DataFrame, model, names: DataFrame, log_path: str, checkpoint: str, available_now: bool = False):
     """Score a request stream and append log rows (partitioned by date) to ``log_path``."""
     rows = score_requests(requests, model, names).select(*LOG_COLUMNS).withColumn("date", utc_day(F.col("ts")))
     writer = rows.writeStream.format("parquet").option("path", log_path).partitionBy("date").outputMode("append")

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("label_names", "posts", "post_messages", "score_requests", "predictions", "http_requests", "metric_samples")
+TEXT_TABLES = ("documents", "pages")
 
 
 def data_root() -> str:
@@ -58,7 +59,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every input table of ``tables_dir`` as a view, in UTC."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in TABLES + TEXT_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con
 

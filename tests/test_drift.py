@@ -113,14 +113,43 @@ def test_daily_label_drift(spark, sf_small):
     rows = days.collect()
     assert rows and all(r.n > 0 for r in rows)
     assert days.select("day").distinct().count() == len(rows)
+    # Each day gets the score of a test of that day alone.
+    log = logjobs.prediction_log(spark, sf_small).select("id", "ts", "label_id").distinct()
+    for row in sorted(rows)[:: len(rows) // 3]:
+        one_day = log.filter(jobs.utc_day(log["ts"]) == row.day)
+        alone = ops.summarize(ops.drift_histogram(jobs.reference_labels(spark, sf_small), one_day))
+        expected = alone.select("n_cur", *ops.column_drift_columns("label_id")[1:]).first()
+        assert (row.n, row.method, row.drifted) == (expected.n_cur, expected.method, expected.drifted)
+        assert math.isclose(row.score, expected.score, rel_tol=1e-9)
 
 
-def test_repeated_texts_and_missing_log(spark, sf_medium):
+def test_share_alerts_match_sql(spark, sf_medium):
+    assert_same_rows(jobs.label_share_alerts(spark, sf_medium), duck(sf_medium), jobs.LABEL_SHARE_ALERTS_SQL)
+
+
+def test_drift_with_an_empty_side(spark):
+    rows = spark.createDataFrame([(1,), (2,), (2,)], "label_id int")
+    for reference, current in ((rows, rows.limit(0)), (rows.limit(0), rows)):
+        summary = ops.summarize(ops.drift_histogram(reference, current))
+        for method in ("ks", "z", "chisquare"):
+            assert summary.select(*ops.column_drift_columns("label_id", method)).count() == 1
+
+
+def test_newest_ids_among_many_copies(spark):
+    log = spark.createDataFrame([(i, i % 3) for i in range(50)] + [(49, 1)] * 500, "id long, label_id int")
+    found = logjobs.ops.latest_by_id(log, 5)
+    assert sorted(row.id for row in found.collect()) == [45, 46, 47, 48, 49]
+    assert logjobs.ops.latest_by_id(log.limit(0), 5).count() == 0
+
+
+def test_repeated_texts_and_missing_log(spark, sf_medium, tmp_path):
     from emolens.sources.prediction_log import scan_prediction_log
 
     con = duck(sf_medium)
     assert_same_rows(logjobs.repeated_texts(spark, sf_medium), con, logjobs.REPEATED_TEXTS_SQL)
-    empty = scan_prediction_log(spark, "/nonexistent/emolens/log")
+    for folder in ("/nonexistent/emolens/log", str(tmp_path)):
+        empty = scan_prediction_log(spark, folder)
+        assert empty.count() == 0
     assert empty.count() == 0 and empty.columns == ["id", "ts", "text_hash", "label", "label_id", "latency_ms"]
 
 

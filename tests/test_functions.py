@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from emolens.functions.labels import argmax_class, label_name
+from emolens.functions.labels import argmax_class, with_label_name
 
 
 def test_argmax_first_wins_ties(spark):
@@ -11,8 +11,26 @@ def test_argmax_first_wins_ties(spark):
 
 
 def test_label_names_outside_dictionary(spark):
-    df = spark.createDataFrame([(i,) for i in (-1, 0, 3, 5, 6, 99, None)], "label int")
-    got = {r.label: r.name for r in df.select("label", label_name(F.col("label")).alias("name")).collect()}
-    assert got == {-1: None, 0: "sadness", 3: "anger", 5: "surprise", 6: None, 99: None, None: None}
-    with_default = df.select(label_name(F.col("label"), {0: "a"}, default="empty").alias("n")).collect()
-    assert sorted(r.n for r in with_default) == ["a", "empty", "empty", "empty", "empty", "empty", "empty"]
+    names = spark.createDataFrame([(0, "sadness"), (3, "anger")], "label_id int, name string")
+    df = spark.createDataFrame([(i,) for i in (-1, 0, 3, 3, 99, None)], "label int")
+    found = [(row.label, row.name) for row in with_label_name(df, names, "label", "name").collect()]
+    assert sorted(found, key=repr) == sorted([(-1, None), (0, "sadness"), (3, "anger"), (3, "anger"), (99, None), (None, None)], key=repr)
+    named = with_label_name(df, names, "label", "name", "empty")
+    assert named.filter("name = 'empty'").count() == 3
+
+
+def test_missing_checkpoint_setting_is_an_error_on_a_cluster(monkeypatch):
+    import pytest
+
+    from emolens import session
+
+    class Cluster:
+        class conf:
+            get = staticmethod(lambda *_: None)
+
+        class sparkContext:
+            master = "spark://host:7077"
+            getConf = staticmethod(lambda: Cluster.conf)
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.shared_dir(Cluster)

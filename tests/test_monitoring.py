@@ -13,6 +13,7 @@ CHECKS = [
     ("error_ratio", jobs.ERROR_RATIO_SQL),
     ("counter_rate", jobs.COUNTER_RATE_SQL),
     ("latest_status", jobs.LATEST_STATUS_SQL),
+    ("target_outages", jobs.TARGET_OUTAGES_SQL),
     ("label_rate_from_counters", jobs.LABEL_RATE_FROM_COUNTERS_SQL),
     ("error_ratio_from_samples", jobs.ERROR_RATIO_FROM_SAMPLES_SQL),
     ("throughput_from_samples", jobs.THROUGHPUT_FROM_SAMPLES_SQL),
@@ -116,3 +117,21 @@ def test_instance_health_matches_sql(spark, sf_medium):
 
 def test_daily_latency_objective_matches_sql(spark, sf_medium):
     assert_same_rows(jobs.daily_latency_objective(spark, sf_medium), duck(sf_medium), jobs.DAILY_LATENCY_OBJECTIVE_SQL)
+
+
+def test_outage_example(spark):
+    import datetime as dt
+
+    from emolens.operators.counters import target_outages
+
+    start = dt.datetime(2026, 9, 1, 23, 59, 30)
+    at = [start + dt.timedelta(seconds=15 * i) for i in range(6)]
+    values = [1.0, 0.0, 0.0, 1.0, 0.0, float("nan")]
+    samples = [("up", "api", "a:1", ts, value) for ts, value in zip(at, values)] + [("up", "api", "a:1", at[1], 0.0)]
+    samples = spark.createDataFrame(samples, "metric string, job string, instance string, ts timestamp, value double")
+    # Two requests during the first outage, one as it ends, one days after the second began.
+    times = [at[1], at[2], at[2], at[3], at[4] + dt.timedelta(days=2)]
+    requests = spark.createDataFrame([(i, "a:1", ts) for i, ts in zip((1, 2, 2, 3, 4), times)], "request_id long, instance string, ts timestamp")
+    found = [tuple(row) for row in target_outages(samples, requests).orderBy("down_from").collect()]
+    assert found == [("api", "a:1", at[1], at[3], 2, 2), ("api", "a:1", at[4], None, 1, 1)]
+    assert [row.requests for row in target_outages(samples, requests.limit(0)).collect()] == [0, 0]

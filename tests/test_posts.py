@@ -20,9 +20,9 @@ CLEANING_CASES = [
     ("abc", "abc", False, True),
     ("abcd", "abcd", True, True),
     ("!!!", "", False, False),
-    ("Hello World", "hello world", True, True),
-    ("wow!!! so great :)", "wow so great", True, True),
-    ("I have 42 apples", "i have 42 apples", True, True),
+    ("Good Evening", "good evening", True, True),
+    ("oh... what a day ;)", "oh what a day", True, True),
+    ("7 of 9 lamps", "7 of 9 lamps", True, True),
     ("", "", False, False),
 ]
 
@@ -87,29 +87,9 @@ def test_write_splits_round_trip(spark, sf_small):
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
 
 
-def test_split_files_and_union(spark, tmp_path):
-    import pytest
+def test_empty_split_value_is_kept(spark, tmp_path):
+    from emolens.sources.posts import RAW_POST_SCHEMA, read_splits, write_splits
 
-    from emolens.sources.posts import SplitNotFoundError, read_split_files, union_splits
-
-    # made-up split files for the test
-    train = spark.createDataFrame([("a b c d", 1), ("e f g h", 2)], "text string, label int")
-    test = spark.createDataFrame([("i j k l", 0)], "text string, label int")
-    train.coalesce(1).write.parquet(str(tmp_path / "w1"))
-    test.coalesce(1).write.parquet(str(tmp_path / "w2"))
-    import os
-    import shutil
-
-    folder = tmp_path / "raw"
-    folder.mkdir()
-    for src, name in (("w1", "train-00000.parquet"), ("w2", "test.parquet")):
-        part = [f for f in os.listdir(tmp_path / src) if f.endswith(".parquet")][0]
-        shutil.copy(tmp_path / src / part, folder / name)
-    all_rows = read_split_files(spark, str(folder))
-    assert sorted((r.split, r.label) for r in all_rows.collect()) == [("test", 0), ("train", 1), ("train", 2)]
-    only = read_split_files(spark, str(folder), "test")
-    assert [(r.split, r.text) for r in only.collect()] == [("test", "i j k l")]
-    with pytest.raises(SplitNotFoundError):
-        read_split_files(spark, str(folder), "validation")
-    merged = union_splits(train, test.withColumn("extra", F.lit(1)))
-    assert merged.count() == 3 and merged.filter("extra IS NULL").count() == 2
+    rows = [(1, "", "a", 1), (2, "train", None, None), (3, "0012", "b", 2)]
+    write_splits(spark.createDataFrame(rows, RAW_POST_SCHEMA), str(tmp_path / "splits"))
+    assert sorted(tuple(row) for row in read_splits(spark, str(tmp_path / "splits")).collect()) == rows

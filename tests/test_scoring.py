@@ -46,17 +46,6 @@ def test_score_and_log(spark, sf_small):
     assert per_text.filter("k > 1 OR h > 1").count() == 0
 
 
-def test_utc_iso_text(spark):
-    import datetime as dt
-
-    from emolens.functions.text import utc_iso_text
-
-    when = dt.datetime(2026, 9, 1, 0, 0, 35, 593284)
-    df = spark.createDataFrame([(when,)], "ts timestamp")
-    got = df.select(utc_iso_text(F.col("ts"))).first()[0]
-    assert got == when.replace(tzinfo=dt.timezone.utc).isoformat()
-
-
 def test_scoring_on_cleaned_text(spark, sf_small):
     from emolens.operators.scoring import score_requests
     from emolens.plans.posts import read_label_names
@@ -72,3 +61,23 @@ def test_scoring_on_cleaned_text(spark, sf_small):
     assert set(raw) == set(cleaned) == {1, 2}
     assert cleaned[1].label_id == cleaned[2].label_id
     assert raw[2].text_hash == cleaned[2].text_hash
+
+
+def test_predicted_labels_have_their_names(spark, sf_small):
+    from emolens.plans.posts import processed_posts
+    from emolens.plans.training import predict_labels, saved_logreg
+
+    found = {row.post_id: (row.label_id, row.label) for row in predict_labels(spark, sf_small).collect()}
+    posts = processed_posts(spark, sf_small).select("post_id", "text")
+    expected = {row.post_id: int(row.prediction) for row in saved_logreg(spark, sf_small).transform(posts).collect()}
+    names = ["sadness", "joy", "love", "anger", "fear", "surprise"]
+    assert found == {post: (label, names[label]) for post, label in expected.items()}
+
+
+def test_returned_latency_is_rounded_exactly(spark):
+    from emolens.operators.predictions import response_latency
+
+    # 2.675 lies just below the tie in binary, 0.125 on it.
+    values = {1: (2.675, 2.67), 2: (0.125, 0.12), 3: (0.375, 0.38), 4: (7.0, 7.0), 5: (None, None)}
+    log = spark.createDataFrame([(i, given) for i, (given, _) in values.items()] * 2, "id long, latency_ms double")
+    assert {row.id: (row.latency_ms, row.latency_ms_2) for row in response_latency(log).collect()} == values

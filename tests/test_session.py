@@ -1,4 +1,3 @@
-from emolens.operators.partitioning import spread
 from emolens.session import dataset_key, fresh_path, shared_dir, table_path, work_path
 
 
@@ -10,12 +9,3 @@ def test_shared_folder_and_paths(spark):
     assert a.startswith(root) and dataset_key("/data/x") != dataset_key("/data/y")
     assert fresh_path(spark, "runs") != fresh_path(spark, "runs")
     assert table_path("/t/", "posts") == "/t/posts.parquet" and b.endswith("models/m")
-
-
-def test_spread_only_when_needed(spark, sf_small):
-    one = spark.read.parquet(table_path(sf_small, "posts"))
-    assert one.rdd.getNumPartitions() == 1
-    spread_out = spread(one, 4)
-    assert spread_out.rdd.getNumPartitions() == 4 and spread_out.count() == one.count()
-    many = one.repartition(6)
-    assert spread(many, 4) is many

@@ -112,6 +112,15 @@ def test_timed_run_stops(spark):
     assert spark.read.parquet(f"{run}/out").count() == 5
 
 
+def test_ingest_goes_on_after_its_time_is_up(spark, sf_small):
+    run = tempfile.mkdtemp(prefix="short-")
+    messages = spark.read.parquet(table_path(sf_small, "post_messages"))
+    messages.repartition(6).write.parquet(f"{run}/topic")
+    stream = folder_stream(spark, f"{run}/topic", messages.schema, files_per_trigger=1)
+    ingest.ingest_all(stream, f"{run}/out", f"{run}/cp", listen=0.2, interval="1 second")
+    same_multiset(spark.read.parquet(f"{run}/out").select("text", "label"), ingest.cleaned_posts(messages))
+
+
 def test_stream_score_restart_loses_and_repeats_nothing(spark, sf_small):
     from emolens.plans.posts import read_label_names
     from emolens.plans.training import saved_logreg

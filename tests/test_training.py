@@ -10,10 +10,15 @@ from emolens.plans import training as jobs
 from tests.conftest import assert_same_rows, duck
 
 
-def test_quotas_largest_remainder():
-    assert holdout_quotas({0: 5, 1: 5}, "0.2") == {0: 1, 1: 1}
-    q = holdout_quotas({0: 3, 1: 3, 2: 4}, "0.2")  # T = 2; remainders 0.6, 0.6, 0.8
-    assert sum(q.values()) == 2 and q == {0: 1, 1: 0, 2: 1}
+def quotas(spark, sizes):
+    counts = spark.createDataFrame(list(sizes.items()), "label int, n long")
+    return {row.label: row.quota for row in holdout_quotas(counts).collect()}
+
+
+def test_quotas_largest_remainder(spark):
+    assert quotas(spark, {0: 5, 1: 5}) == {0: 1, 1: 1}
+    assert quotas(spark, {0: 3, 1: 3, 2: 4}) == {0: 1, 1: 0, 2: 1}  # 2 in all; remainders 0.6, 0.6, 0.8
+    assert quotas(spark, {0: 10**12, 1: 10**12 + 1}) == {0: 2 * 10**11, 1: 2 * 10**11 + 1}
 
 
 def test_split_is_exact_and_stable(spark):
@@ -25,9 +30,9 @@ def test_split_is_exact_and_stable(spark):
     per_class = {}
     for pid, label in rows:
         per_class.setdefault(label, []).append(a[pid])
-    quotas = holdout_quotas({k: len(v) for k, v in per_class.items()}, "0.2")
-    assert {k: sum(v) for k, v in per_class.items()} == quotas
-    assert sum(quotas.values()) == math.ceil(len(rows) / 5)
+    expected = quotas(spark, {k: len(v) for k, v in per_class.items()})
+    assert {k: sum(v) for k, v in per_class.items()} == expected
+    assert sum(expected.values()) == math.ceil(len(rows) / 5)
 
 
 def test_split_fails_on_single_row_class(spark):
@@ -65,7 +70,8 @@ def test_metric_examples(spark):
     assert accuracy(scored).first()["accuracy"] == 0.75
     assert round(macro_f1(scored).first()["macro_f1"], 6) == 0.428571
     assert sum(r.n for r in confusion_matrix(scored).collect()) == 4
-    report = {r.row: r for r in classification_report(scored, {0: "a", 1: "b", 2: "c"}).collect()}
+    names = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "label_id int, name string")
+    report = {r.row: r for r in classification_report(scored, names).collect()}
     assert report["accuracy"].f1 == 0.75 and report["accuracy"].support == 4 and report["accuracy"].precision is None
     assert report["b"].precision == 0.0 and report["b"].support == 1 and report["c"].support == 0
     assert round(report["macro avg"].f1, 6) == round((6 / 7) / 3, 6)
@@ -144,23 +150,76 @@ def test_logreg_reaches_the_objective_optimum(spark):
     assert np.abs(grad_w).max() < 1e-2 * scale and np.abs(grad_b).max() < 1e-2 * scale
 
 
-def test_training_on_the_published_split(spark, sf_small):
-    from emolens.plans.training import run_kind
-    from emolens.session import fresh_path
-
-    _, metrics = run_kind(spark, sf_small, "logreg", run_table=fresh_path(spark, "runs"), published_split=True)
-    labelled = jobs.labelled_posts(spark, sf_small)
-    assert metrics["n_test"] == labelled.filter("split = 'test'").count()
-    assert metrics["n_train"] == labelled.filter("split <> 'test'").count()
-
-
-def test_run_history(spark, tmp_path):
-    from emolens.sources.runs import append_runs, read_runs, run_history, run_rows
-
-    table = str(tmp_path / "runs")
-    append_runs(run_rows(spark, "logreg", {"C": 1.0}, {"accuracy": 0.8, "macro_f1": 0.7, "n_train": 8.0, "n_test": 2.0}, [3.0, 2.0, 1.5]), table)
-    append_runs(run_rows(spark, "neural", {"hidden_layers": (64,)}, {"accuracy": 0.9}, [1.0]), table)
-    rows = {r.model: r for r in run_history(read_runs(spark, table)).collect()}
-    assert rows["logreg"].steps == 3 and rows["logreg"].final_loss == 1.5 and rows["logreg"].n_test == 2.0
-    assert rows["neural"].accuracy == 0.9 and rows["neural"].macro_f1 is None
-    assert rows["logreg"].started_at <= rows["neural"].started_at
+def majority_share(spark, tables_dir):
+    test = jobs.stratified_split(spark, tables_dir).filter("is_test")
+    return test.groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
+
+
+def test_vocabulary_chooses_among_ties_by_term(spark):
+    posts = spark.createDataFrame([("bb cc dd",), ("bb aa bb",)], "text string")
+    found = {row.term: (row.total, row.df, row.idx) for row in feat.fit_vocabulary(feat.term_statistics(posts), 4).collect()}
+    assert found == {"aa": (1, 1, 0), "aa bb": (1, 1, 1), "bb": (3, 2, 2), "bb aa": (1, 1, 3)}
+    assert feat.fit_vocabulary(feat.term_statistics(posts.limit(0))).count() == 0
+
+
+def test_terms_are_cut_once(spark):
+    posts = spark.createDataFrame([("bb cc dd",)], "text string").repartition(2)
+    plan = feat.term_statistics(posts)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_both_models_share_one_split(spark, sf_small):
+    rows = jobs.train_both_models(spark, sf_small).collect()
+    found = {(row.model, row.row): row for row in rows}
+    assert len(rows) == len(found) == 18
+    least = majority_share(spark, sf_small)
+    for row in ("joy", "accuracy", "macro avg"):
+        assert found["logreg", row].support == found["neural", row].support
+    assert all(found[kind, "accuracy"].f1 > least for kind in jobs.KINDS)
+    runs = jobs.read_runs(spark, jobs.run_table_path(spark, sf_small))
+    assert runs.filter("model = 'neural' AND metric = 'loss'").count() > 1
+
+    promoted = jobs.promote_better_model(spark, sf_small).collect()
+    assert sorted(row.model for row in promoted) == ["logreg", "neural"]
+    assert max(promoted, key=lambda row: row.macro_f1).macro_f1 == next(row.macro_f1 for row in promoted if row.serving)
+    assert jobs.promote_better_model(spark, sf_small).collect() == promoted
+
+
+def test_retraining_follows_the_gate(spark, sf_small):
+    from emolens.plans import drift
+    from emolens.sources.verdict import write_verdict
+
+    posts = jobs.processed_posts(spark, sf_small)
+    gate, table = drift.verdict_path(spark, sf_small), jobs.run_table_path(spark, sf_small)
+    verdict = {"drift_share": 0.0, "threshold": 0.3, "reason": None}
+    jobs.saved_logreg(spark, sf_small)
+    before = jobs.read_runs(spark, table).select("run_id").distinct().count()
+    write_verdict(spark, {"drift_detected": False, **verdict}, gate)
+    assert drift.retrain_if_drifted_on(spark, sf_small, posts).count() == 0
+    assert jobs.read_runs(spark, table).select("run_id").distinct().count() == before
+    write_verdict(spark, {"drift_detected": True, **verdict}, gate)
+    metrics = {(row.model, row.metric) for row in drift.retrain_if_drifted_on(spark, sf_small, posts).collect()}
+    assert metrics == {(kind, name) for kind in jobs.KINDS for name in ("accuracy", "macro_f1", "n_train", "n_test")}
+    assert jobs.read_runs(spark, table).select("run_id").distinct().count() == before + 2
+
+
+def test_tuning_reports_the_choice_once(spark, sf_small):
+    rows = jobs.tune_logreg(spark, sf_small).orderBy("c").collect()
+    assert [row.c for row in rows] == [0.1, 1.0, 10.0]
+    assert rows[0].objective < rows[1].objective < rows[2].objective
+    chosen = [row for row in rows if row.chosen]
+    assert len(chosen) == 1 and chosen[0].macro_f1 == max(row.macro_f1 for row in rows)
+    assert [row.test_accuracy is not None for row in rows] == [row.chosen for row in rows]
+
+
+def test_only_new_streamed_posts_are_added(spark, sf_small):
+    known = spark.createDataFrame([("known text", 1), ("other", 2)], "text string, label int")
+    # Made-up posts as the ingest leaves them.
+    streamed = [("known text", 3), ("new text", 1), ("new text", 1), ("new text", 2), ("abc", 1), ("odd label", 7)]
+    found = jobs.new_streamed_posts(known, spark.createDataFrame(streamed, "text string, label int")).collect()
+    assert sorted(tuple(row) for row in found) == [("new text", 1), ("new text", 2)]
+    rows = jobs.retrain_with_streamed_posts(spark, sf_small).collect()
+    assert [row.label_id for row in sorted(rows)] == list(range(6))
+    assert all(row.n_train == row.known - row.n_test + row.added for row in rows)
+    total = sum(row.n_test for row in rows)
+    assert sum(row.recall * row.n_test for row in rows) / total > majority_share(spark, sf_small)
