@@ -31,8 +31,8 @@ CHUNK_CHARACTERS = 1 << 16
 # No piece has a space after another character, so each such place ends a word.
 WORD = re.compile(r" *[^ ]+| +")
 WORD_END = re.compile(r"(?<! ) ")
-# Words and pairs of pieces remembered by a worker, up to 100 MB in all.
-WORDS_KEPT, PAIRS_KEPT = 200_000, 300_000
+# Words and pairs of pieces remembered by a worker, up to 150 MB in all.
+WORDS_KEPT, PAIRS_KEPT = 300_000, 300_000
 
 
 @dataclass
@@ -172,6 +172,12 @@ def ready(model: dict) -> Pieces:
     return model["encoder"]
 
 
+def number_lists(rows: list[list[int]]) -> pa.ListArray:
+    """Lists of numbers as an Arrow column, without a Python object for each number in between."""
+    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(rows), np.int32, offsets[-1]))
+
+
 def compose(first: np.ndarray, then: np.ndarray) -> np.ndarray:
     """The max-plus product of two matrices."""
     return np.array([(row[:, None] + then).max(axis=0) for row in first])
@@ -205,7 +211,7 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", doc_id: str = "
         pieces = ready(sent.value)
         for batch in portions(batches):
             found = [pieces.encode(text or "") for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int32()))], ["id", "pieces"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), number_lists(found)], ["id", "pieces"])
 
     def split(batches):
         """Each text in chunks, with as many characters around as a piece across the boundary may have."""
@@ -242,7 +248,7 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", doc_id: str = "
                 begin, end = (pieces.crossing(content, row["start"]) or [(0, 0)])[row["before"]]
                 known = pieces.encode(content[begin:end])
                 found.append(pieces.encode(content[begin : pieces.crossing(content, row["stop"])[row["after"]][1]])[len(known) :])
-            columns = [batch.column("id"), batch.column("row"), batch.column("chunk"), pa.array(found, pa.list_(pa.int32()))]
+            columns = [batch.column("id"), batch.column("row"), batch.column("chunk"), number_lists(found)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "row", "chunk", "pieces"])
 
     single = rows.filter(F.length("text") <= chunk).mapInArrow(encode, f"id {kind}, pieces array<int>")
@@ -263,10 +269,10 @@ def decode_pieces(encoded: DataFrame, path: str, doc_id: str = "doc_id") -> Data
     def decode(batches):
         contents = sent.value
         for batch in portions(batches):
-            found = [
-                None if numbers is None else b"".join([contents[number] for number in numbers]).decode("utf-8", "replace")[1:]
-                for numbers in batch.column(1).to_pylist()
-            ]
+            pieces = batch.column(1)
+            numbers, offsets = pieces.values.to_numpy(), pieces.offsets.to_numpy().tolist()
+            rows = (map(contents.__getitem__, numbers[start:stop].tolist()) for start, stop in zip(offsets, offsets[1:]))
+            found = [b"".join(row).decode("utf-8", "replace")[1:] if known else None for row, known in zip(rows, pieces.is_valid().to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string())], ["id", "pieces", "text"])
 
     kind = encoded.schema[doc_id].dataType.simpleString()

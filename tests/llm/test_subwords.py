@@ -33,3 +33,5 @@ def test_odd_rows(documents, path):
     rows = subwords.decode_pieces(subwords.encode_texts(docs, path, chunk=40), path).collect()
     assert sorted((row.doc_id, row.text) for row in rows) == sorted((row.doc_id, row.text) for row in docs.collect())
     assert subwords.encode_texts(documents([]), path).count() == 0
+    pieces = docs.sparkSession.createDataFrame([(1, None), (2, []), (3, [264])], "doc_id int, pieces array<int>")
+    assert {row.doc_id: row.text for row in subwords.decode_pieces(pieces, path).collect()} == {1: None, 2: "", 3: "a"}
