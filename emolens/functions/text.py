@@ -9,16 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The six ASCII whitespace characters the cleaner keeps: space, tab, line feed,
-# vertical tab, form feed, carriage return (Java's default ``\s``).
-ASCII_SPACE_CLASS = r" \t\n\x0B\f\r"
-
-# A URL as the cleaner sees it: ``http`` and the non-empty run of non-space
-# characters after it, anywhere in a word.
-URL_PATTERN = rf"http[^{ASCII_SPACE_CLASS}]+"
+# A URL as the cleaner sees it, anywhere in a word.  Whitespace here is space,
+# tab, line feed, vertical tab, form feed and carriage return.
+URL_PATTERN = r"http\S+"
 
 # Everything the cleaner deletes: all but ASCII lower case, digits and whitespace.
-SYMBOL_PATTERN = rf"[^a-z0-9{ASCII_SPACE_CLASS}]"
+SYMBOL_PATTERN = r"[^a-z0-9\s]"
 
 # Whitespace for request validation, as code points: Python's ``str.isspace``
 # set.  Tab, line feed, vertical tab, form feed, carriage return, the

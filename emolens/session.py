@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -65,7 +66,7 @@ def shared_dir(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not re.match(r"local(\[|$)", master):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a shared folder before running emolens jobs on a cluster"
             )
