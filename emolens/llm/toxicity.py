@@ -92,36 +92,53 @@ def toxic_passages(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
 
 
 def ordinary_passages(ordinary: list[bytes]) -> bytes:
-    """A zstandard dictionary trained on ordinary windows; a small sample is its own dictionary."""
+    """Windows spread evenly over the ordinary texts, as many as fit the dictionary."""
     windows = [window for text in ordinary for window in WINDOW.findall(text)]
-    if sum(map(len, windows)) < 10 * DICTIONARY_BYTES:
-        return b"".join(windows)[-DICTIONARY_BYTES:]
-    return zstandard.train_dictionary(DICTIONARY_BYTES, windows).as_bytes()
+    step = -(-sum(map(len, windows)) // DICTIONARY_BYTES)
+    return b"".join(windows[:: max(step, 1)])
+
+
+def dictionaries(ordinary: list[bytes], toxic: list[bytes]) -> tuple[bytes, bytes]:
+    """The ordinary and the toxic dictionary.
+
+    Ordinary text lies in both at the same distance from what is compressed, so
+    it costs the same with both.
+    """
+    common = ordinary_passages(ordinary)
+    return common, toxic_passages(toxic, ordinary) + common
+
+
+def learn(ordinary: list[bytes], toxic: list[bytes], share: float) -> ToxicityModel:
+    """Fit a model to lower-cased texts of both kinds, where ``share`` of all texts are toxic.
+
+    The evidence is measured on each half of the texts with dictionaries made from
+    the other half.
+    """
+    windows: tuple[list, list] = ([], [])
+    for half in (0, 1):
+        long, short = (compressor(content).compress for content in dictionaries(ordinary[half::2], toxic[half::2]))
+        for found, texts in zip(windows, (ordinary, toxic)):
+            found += [saved_bytes(text, long, short) for text in texts[1 - half :: 2]]
+    counted = [np.array(found) for found in windows]
+    spread = [(found.sum(axis=0) + 1) / (found.sum() + MOST_SAVED + 2) for found in counted]
+    model = ToxicityModel(*dictionaries(ordinary, toxic), np.log(spread[1] / spread[0]))
+    totals = np.clip(np.concatenate([found @ model.evidence for found in counted]), -30, 30)
+    sizes = [len(found) for found in counted]
+    weight = np.repeat([(1 - share) / sizes[0], share / sizes[1]], sizes)
+    model.slope, model.offset = logistic_fit(totals, np.repeat([0.0, 1.0], sizes), weight)
+    return model
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id") -> ToxicityModel:
     """Learn from a bounded sample of the rows that ``labels`` (``id``, ``label`` 0 or 1) marks.
 
-    Half of the sample makes the dictionaries, the other half calibrates them.
     Without texts of both labels every text gets the score 0.
     """
     sample, counts = labelled_sample(docs, labels, text, doc_id)
-    kinds = [[text.lower().encode() for text, label in sample if label == kind] for kind in (0, 1)]
-    if min(map(len, kinds)) < 2:
+    ordinary, toxic = ([text.lower().encode() for text, label in sample if label == kind] for kind in (0, 1))
+    if min(len(ordinary), len(toxic)) < 2:
         return ToxicityModel(b"", b"", np.zeros(MOST_SAVED + 2), offset=-np.inf)
-    (ordinary, toxic), (ordinary_rest, toxic_rest) = ([texts[half::2] for texts in kinds] for half in (0, 1))
-    common = ordinary_passages(ordinary)
-    # Ordinary text lies in both dictionaries at the same distance, so it costs the same with both.
-    model = ToxicityModel(common, toxic_passages(toxic, ordinary) + common, np.zeros(MOST_SAVED + 2))
-    short, long = (compressor(content).compress for content in (model.toxic, model.ordinary))
-    windows = [np.array([saved_bytes(text, long, short) for text in texts]) for texts in (ordinary_rest, toxic_rest)]
-    share = [(found.sum(axis=0) + 1) / (found.sum() + MOST_SAVED + 2) for found in windows]
-    model.evidence = np.log(share[1] / share[0])
-    totals = np.clip(np.concatenate([found @ model.evidence for found in windows]), -30, 30)
-    truth = np.repeat([0.0, 1.0], [len(found) for found in windows])
-    weight = np.repeat([counts[kind] / len(found) for kind, found in enumerate(windows)], [len(found) for found in windows])
-    model.slope, model.offset = logistic_fit(totals, truth, weight / weight.sum())
-    return model
+    return learn(ordinary, toxic, counts[1] / (counts[0] + counts[1]))
 
 
 def logistic_fit(x: np.ndarray, truth: np.ndarray, weight: np.ndarray, ridge: float = 1e-3) -> tuple[float, float]:
