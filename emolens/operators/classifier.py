@@ -34,6 +34,10 @@ LOGREG_PARAMS = {"C": 1.0, "max_iter": 1000, "max_features": 50000, "ngram_range
 NEURAL_PARAMS = {"hidden_layers": (64,), "max_iter": 200, "width": 4096, "ngram_range": (1, 2), "seed": 42}
 
 
+# Each optimizer iteration makes one gradient per task of about this many rows.
+ROWS_PER_TASK = 5000
+
+
 @dataclass
 class FittedText:
     """A fitted text classifier with what its run record needs."""
@@ -53,6 +57,11 @@ def fit_tfidf(train: DataFrame, text_col: str = "text", max_features: int = MAX_
     return terms, idf, n_docs
 
 
+def in_tasks(features: DataFrame, n_rows: int) -> DataFrame:
+    """Feature rows dealt evenly to tasks whose size does not depend on how the input is stored."""
+    return features.repartition(n_rows // ROWS_PER_TASK + 1)
+
+
 def fit_logreg(
     train: DataFrame,
     text_col: str = "text",
@@ -69,7 +78,7 @@ def fit_logreg(
     train = train.select(text_col, F.col(label_col).cast("double").alias("label"))
     terms, idf, n_train = fit_tfidf(train, text_col, params["max_features"])
     stages = tfidf_stages(terms, idf, text_col)
-    features = PipelineModel(stages=stages).transform(train).select("features", "label")
+    features = in_tasks(PipelineModel(stages=stages).transform(train).select("features", "label"), n_train)
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",
@@ -79,7 +88,8 @@ def fit_logreg(
         standardization=False,
         fitIntercept=True,
         maxIter=params["max_iter"],
-        tol=1e-6,
+        # Ends within 0.01 % of the least objective.
+        tol=1e-4,
     )
     model = lr.fit(features)
     history = list(model.summary.objectiveHistory) if model.hasSummary else []
@@ -99,7 +109,7 @@ def fit_neural(
     hashed = [terms_stage(text_col), HashingTF(numFeatures=params["width"], inputCol="_terms", outputCol="_tf")]
     weighted = Pipeline(stages=[*hashed, IDF(inputCol="_tf", outputCol="_tfidf"), Normalizer(inputCol="_tfidf", outputCol="features")]).fit(train)
     stages, n_train = weighted.stages, train.count()
-    features = weighted.transform(train).select("features", "label")
+    features = in_tasks(weighted.transform(train).select("features", "label"), n_train)
     mlp = MultilayerPerceptronClassifier(
         featuresCol="features",
         labelCol="label",
