@@ -7,9 +7,7 @@ from tests.conftest import assert_same_rows, duck
 
 
 def test_marks_equal_the_sql(spark, sf_small):
-    con = duck(sf_small)
-    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{sf_small}/documents.parquet')")
-    assert_same_rows(exact_dedup.exact_duplicates(spark, sf_small), con, exact_dedup.EXACT_DUPLICATES_SQL)
+    assert_same_rows(exact_dedup.exact_duplicates(spark, sf_small), duck(sf_small), exact_dedup.EXACT_DUPLICATES_SQL)
 
 
 def test_odd_rows(documents):

@@ -3,9 +3,7 @@ from tests.conftest import assert_same_rows, duck
 
 
 def test_verdicts_equal_the_sql(spark, sf_small):
-    con = duck(sf_small)
-    con.execute(f"CREATE VIEW pages AS SELECT * FROM read_parquet('{sf_small}/pages.parquet')")
-    assert_same_rows(url_filter.page_url_verdicts(spark, sf_small), con, url_filter.PAGE_URL_VERDICTS_SQL)
+    assert_same_rows(url_filter.page_url_verdicts(spark, sf_small), duck(sf_small), url_filter.PAGE_URL_VERDICTS_SQL)
 
 
 def test_longest_rule_and_odd_urls(spark):
