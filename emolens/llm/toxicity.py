@@ -3,10 +3,15 @@
 Two zstandard dictionaries are learned, one from ordinary text and one from the
 passages typical of toxic text.  A window of text that the toxic dictionary
 compresses better speaks for toxicity, the more so the more bytes it saves.
+
+Toxic words whose parts also stand inside ordinary words compress equally well
+with both.  They are told by how they begin: words that begin like many words of
+toxic and few of ordinary texts speak for toxicity as well.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -32,6 +37,11 @@ GRAM = 5
 TYPICAL_SHARE, TYPICAL_RATIO = 0.005, 40
 # Bytes saved are counted from -1 or less to this many or more.
 MOST_SAVED = 10
+# A word's first bytes, a space after it included, tell toxic words in these lengths.
+START_BYTES = (6, 5, 4)
+# Word starts count that this share of toxic texts has.  Their grade is the binary
+# logarithm of how many times more frequent they are there than in ordinary texts.
+START_SHARE, LEAST_GRADE, MOST_GRADE = 0.01, 2, 6
 FOLDS = 5
 
 
@@ -39,17 +49,19 @@ FOLDS = 5
 class ToxicityModel:
     ordinary: bytes
     toxic: bytes
-    # For each number of bytes saved, how much a window speaks for toxicity.
+    # Grades of the word starts typical of toxic text.
+    starts: dict[bytes, int]
+    # How much a window speaks for toxicity for each number of bytes saved, then a word for each grade.
     evidence: np.ndarray
     slope: float = 1.0
     offset: float = 0.0
 
     def scorer(self):
         """A function from a text's bytes to its total evidence."""
-        short, long = (compressor(content).compress for content in (self.toxic, self.ordinary))
+        count = counter(self.ordinary, self.toxic, self.starts)
 
         def total(text: bytes) -> float:
-            return float(saved_bytes(text.lower(), long, short) @ self.evidence)
+            return float(count(text.lower()) @ self.evidence)
 
         return total
 
@@ -68,6 +80,44 @@ def saved_bytes(text: bytes, ordinary, toxic) -> np.ndarray:
     return np.bincount(np.clip(np.array(saved, np.int64), -1, MOST_SAVED) + 1, minlength=MOST_SAVED + 2)
 
 
+def word_grades(text: bytes, starts: dict[bytes, int]) -> np.ndarray:
+    """Number of different words by the grade of their longest known start, 0 without one."""
+    grades = [next((starts[word[:n]] for n in START_BYTES if word[:n] in starts), 0) for word in different_words(text)]
+    return np.bincount(np.array(grades, np.int64), minlength=MOST_GRADE + 1)
+
+
+def different_words(text: bytes) -> set[bytes]:
+    return {word + b" " for word in text.split()}
+
+
+def counter(ordinary: bytes, toxic: bytes, starts: dict[bytes, int]):
+    """A function from a text's bytes to its numbers of windows by bytes saved and of words by grade."""
+    long, short = (compressor(content).compress for content in (ordinary, toxic))
+    return lambda text: np.concatenate([saved_bytes(text, long, short), word_grades(text, starts)])
+
+
+def typical_starts(ordinary: list[bytes], toxic: list[bytes]) -> dict[bytes, int]:
+    """The grades of word starts that are more frequent among the words of toxic texts."""
+
+    def spread(texts):
+        words, found, holders = 0, Counter(), Counter()
+        for text in texts:
+            different = different_words(text)
+            own = Counter(start for word in different for start in {word[:n] for n in START_BYTES})
+            words += len(different)
+            found.update(own)
+            holders.update(own.keys())
+        return words, found, holders
+
+    (all_toxic, in_toxic, holders), (all_ordinary, in_ordinary, _) = spread(toxic), spread(ordinary)
+    grades = {
+        start: int(math.log2(in_toxic[start] / all_toxic * all_ordinary / (in_ordinary[start] + 1)))
+        for start, n in holders.items()
+        if all_ordinary and n >= max(3, START_SHARE * len(toxic))
+    }
+    return {start: min(grade, MOST_GRADE) for start, grade in grades.items() if grade >= LEAST_GRADE}
+
+
 def toxic_passages(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
     """Word parts typical of toxic texts, each once, the most frequent last (nearest to the text)."""
 
@@ -111,17 +161,21 @@ def dictionaries(ordinary: list[bytes], toxic: list[bytes]) -> tuple[bytes, byte
 def learn(ordinary: list[bytes], toxic: list[bytes], share: float) -> ToxicityModel:
     """Fit a model to lower-cased texts of both kinds, where ``share`` of all texts are toxic.
 
-    The evidence is measured on each half of the texts with dictionaries made from
-    the other half.
+    The evidence is measured on each half of the texts with dictionaries and word
+    starts from the other half.
     """
-    windows: tuple[list, list] = ([], [])
+    counts: tuple[list, list] = ([], [])
     for half in (0, 1):
-        long, short = (compressor(content).compress for content in dictionaries(ordinary[half::2], toxic[half::2]))
-        for found, texts in zip(windows, (ordinary, toxic)):
-            found += [saved_bytes(text, long, short) for text in texts[1 - half :: 2]]
-    counted = [np.array(found) for found in windows]
-    spread = [(found.sum(axis=0) + 1) / (found.sum() + MOST_SAVED + 2) for found in counted]
-    model = ToxicityModel(*dictionaries(ordinary, toxic), np.log(spread[1] / spread[0]))
+        known = ordinary[half::2], toxic[half::2]
+        count = counter(*dictionaries(*known), typical_starts(*known))
+        for found, texts in zip(counts, (ordinary, toxic)):
+            found += [count(text) for text in texts[1 - half :: 2]]
+    counted = [np.array(found) for found in counts]
+    evidence = []
+    for part in (slice(MOST_SAVED + 2), slice(MOST_SAVED + 2, None)):
+        sums = [found[:, part].sum(axis=0) + 1 for found in counted]
+        evidence.append(np.log(sums[1] / sums[1].sum()) - np.log(sums[0] / sums[0].sum()))
+    model = ToxicityModel(*dictionaries(ordinary, toxic), typical_starts(ordinary, toxic), np.concatenate(evidence))
     totals = np.clip(np.concatenate([found @ model.evidence for found in counted]), -30, 30)
     sizes = [len(found) for found in counted]
     weight = np.repeat([(1 - share) / sizes[0], share / sizes[1]], sizes)
@@ -137,7 +191,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id:
     sample, counts = labelled_sample(docs, labels, text, doc_id)
     ordinary, toxic = ([text.lower().encode() for text, label in sample if label == kind] for kind in (0, 1))
     if min(len(ordinary), len(toxic)) < 2:
-        return ToxicityModel(b"", b"", np.zeros(MOST_SAVED + 2), offset=-np.inf)
+        return ToxicityModel(b"", b"", {}, np.zeros(MOST_SAVED + MOST_GRADE + 3), offset=-np.inf)
     return learn(ordinary, toxic, counts[1] / (counts[0] + counts[1]))
 
 

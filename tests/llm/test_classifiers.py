@@ -51,6 +51,27 @@ def test_marked_texts_are_told_apart(spark, documents, labelled, fit, score):
         assert {row.score for row in score(documents(ODD), fit(labelled, few)).collect()} == {0.0}
 
 
+def test_toxic_words_of_a_rare_language_are_found():
+    """Made-up texts: a fifth are in a second language, whose toxic words differ from ordinary ones in their beginning only."""
+    picks = random.Random(5)
+
+    def text(second, toxic):
+        syllables = ["ach", "lich", "keit", "ung", "ver", "ein"] if second else ["ten", "or", "ing", "al", "be", "sa"]
+        words = ["".join(picks.choices(syllables, k=3)) for _ in range(60)]
+        words = [word if not word.startswith("achlich") or picks.random() < 0.05 else "ein" + word for word in words]
+        for at in picks.sample(range(60), 4 if toxic else 0):
+            words[at] = "achlich" + picks.choice(syllables) if second else picks.choice(["blockhead", "nitwit", "dunce"])
+        return " ".join(words).encode()
+
+    ordinary, toxic = ([text(i % 10 < 2, kind) for i in range(400)] for kind in (False, True))
+    model = toxicity.learn(ordinary, toxic, 0.1)
+    total = model.scorer()
+    for second in (False, True):
+        for kind in (False, True):
+            found = [model.probability(total(text(second, kind))) >= 0.5 for _ in range(50)]
+            assert sum(answer == kind for answer in found) >= 45
+
+
 def test_toxic_rows_are_dropped(labelled):
     model = toxicity.fit_toxicity(labelled, halves(labelled)[0])
     scores = {row.doc_id: row.score for row in toxicity.score_toxicity(labelled, model).collect()}
