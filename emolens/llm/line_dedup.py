@@ -1,18 +1,36 @@
-"""Removing passages of three and more lines that stand earlier in the corpus.
+"""Removing passages that stand earlier in the corpus: three and more lines, or over 50 words.
 
-Every run of three lines is hashed; of windows with equal hashes the first one
+Every run of three lines is hashed, and every shorter one of over 50 words; of windows with equal hashes the first one
 counts as the original.  The lines that later windows cover are removed, and
 overlapping windows add up to longer passages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emolens.session import table_path
 
 WINDOW_LINES = 3
+# Fewer lines are a window as well if they hold more words than this.
+WINDOW_WORDS = 50
+
+
+def line_windows(n: int, size: int) -> Column:
+    """``at`` (from 0), ``n`` and ``hash`` of the runs of ``n`` lines in ``lines`` that are windows."""
+
+    def window(i: Column) -> Column:
+        run = F.concat_ws("\n", F.slice("lines", i, n))
+        digest = F.unhex(F.md5(run))
+        if n < size:
+            # So many words need at least a space between each two.
+            long = (F.length(run) > 2 * WINDOW_WORDS) & (F.regexp_count(run, F.lit(r"\S+")) > WINDOW_WORDS)
+            digest = F.when(long, digest)
+        return F.struct((i - 1).alias("at"), F.lit(n).alias("n"), digest.alias("hash"))
+
+    starts = F.slice(F.sequence(F.lit(1), F.size("lines")), 1, F.greatest(F.size("lines") - n + 1, F.lit(0)))
+    return F.filter(F.transform(starts, window), lambda found: found["hash"].isNotNull())
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", size: int = WINDOW_LINES) -> DataFrame:
@@ -21,23 +39,21 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     Windows are ordered by document id, nulls first, then by text and position.
     """
     lines = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key"), F.split(text, "\n", -1).alias("lines"))
-    hashes = F.transform(
-        F.sequence(F.lit(1), F.size("lines") - size + 1), lambda i: F.unhex(F.md5(F.concat_ws("\n", F.slice("lines", i, size))))
-    )
-    windows = lines.filter(F.size("lines") >= size).select("id", "text_key", F.posexplode(hashes).alias("at", "hash"))
+    found = F.concat(*(line_windows(n, size) for n in range(1, size + 1)))
+    windows = lines.filter("lines is not null").select("id", "text_key", F.inline(found))
     place = F.struct("id", "text_key", "at")
-    originals = windows.groupBy("hash").agg(F.min(place).alias("original"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    originals = windows.groupBy("hash").agg(F.min(place).alias("original"), F.count(F.lit(1)).alias("copies")).filter("copies > 1")
     later = windows.join(originals, "hash").filter(place != F.col("original"))
-    starts = later.groupBy("id", "text_key").agg(F.collect_set("at").alias("starts"))
-    covered = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + size - 1)))
+    starts = later.groupBy("id", "text_key").agg(F.collect_set(F.struct("at", "n")).alias("starts"))
+    covered = F.flatten(F.transform("starts", lambda start: F.sequence(start["at"], start["at"] + start["n"] - 1)))
     return starts.select("id", "text_key", F.array_distinct(covered).alias("covered"))
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", size: int = WINDOW_LINES) -> DataFrame:
     """One row per input row: its id, ``n_lines``, ``n_removed`` and the remaining ``text``.
 
-    Each removed line still stands at an earlier place.  Texts of fewer than
-    ``size`` lines have no window and stay as they are, null included (no lines).
+    Each removed line still stands at an earlier place.  Texts without a
+    window stay as they are, null included (no lines).
     Rows repeated with id and text are one document and stay alike.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))

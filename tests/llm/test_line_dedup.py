@@ -7,11 +7,14 @@ def slow_removal(texts, size=3):
     for number, text in sorted(texts, key=lambda row: (row[0] is not None, row[0] or 0)):
         lines = (text or "").split("\n")
         covered = set()
-        for at in range(len(lines) - size + 1):
-            window = tuple(lines[at : at + size])
-            if window in seen:
-                covered.update(range(at, at + size))
-            seen.add(window)
+        for n in range(1, size + 1):
+            for at in range(len(lines) - n + 1):
+                window = tuple(lines[at : at + n])
+                if n < size and len(" ".join(window).split()) <= 50:
+                    continue
+                if window in seen:
+                    covered.update(range(at, at + n))
+                seen.add(window)
         rest = "\n".join(line for at, line in enumerate(lines) if at not in covered)
         found.append((number, None if text is None else rest, len(covered)))
     return found
@@ -36,6 +39,13 @@ def test_later_windows_go(documents):
     assert line_dedup.drop_repeated_lines(documents([])).count() == 0
 
 
+def test_long_passages_of_one_or_two_lines_go(documents):
+    long, half, short = "word " * 51, "half " * 26, "few " * 50
+    texts = [(1, f"a\n{long}\nb\n{half}\n{half}\nc\n{short}\nd"), (2, f"e\n{long}\nf"), (3, f"{half}\n{half}\ng"), (4, f"{short}\nh"), (5, long)]
+    found = {row.doc_id: row.text for row in line_dedup.drop_repeated_lines(documents(texts)).collect()}
+    assert found == {1: texts[0][1], 2: "e\nf", 3: "g", 4: texts[3][1], 5: ""}
+
+
 def test_repeated_rows_stay_alike(documents):
     texts = [(1, "a\nb\nc"), (2, "a\nb\nc\nd"), (2, "a\nb\nc\nd"), (2, "e\nf\ng")]
     found = sorted((row.doc_id, row.text) for row in line_dedup.drop_repeated_lines(documents(texts)).collect())
