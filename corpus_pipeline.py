@@ -35,8 +35,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def in_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the remaining documents for training."""
-    return subwords.encode_texts(docs, subwords.model_path(spark))
+    """Encode the remaining documents for training, with the text decoded from the pieces."""
+    model = subwords.model_path(spark)
+    return subwords.decode_pieces(subwords.encode_texts(docs, model), model)
 
 
 STAGES = [
@@ -49,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pieces of every document of ``tables_dir`` that passes all stages."""
+    """The pieces and decoded text of every document of ``tables_dir`` that passes all stages."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     for name, stage in STAGES:
         path = fresh_path(spark, name)
