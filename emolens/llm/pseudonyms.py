@@ -21,7 +21,14 @@ ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d/-]|\.\d)"
-CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
+# Card numbers in their usual groups, so that numbers beside them stay outside.  Four groups of
+# four may have a fifth one before or after them, which ``card_pseudonym`` tells from the card.
+CARD_GROUPS = (
+    r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){4}(?![ -]?\d)|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3})?"
+    r"|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{3}){3})(?![\d-])"
+)
+# Other groups count as a card only if no usual ones follow among them.
+CARD = rf"(?<![\d-])(?:{CARD_GROUPS}|(?!(?:\d{{1,18}}[ -]){{1,18}}{CARD_GROUPS})\d(?:[ -]?\d){{12,18}}(?![\d-]))"
 PHONE = r"(?:\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4})(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 PERSONAL = "|".join([EMAIL, PHONE, DATE, SOCIAL, ADDRESS, CARD])
@@ -99,14 +106,24 @@ def email_pseudonym(found: Column, key: str) -> Column:
 
 
 def card_pseudonym(found: Column, key: str) -> Column:
-    """All digits but the last change, and the last makes the number valid again."""
+    """All digits but the last change, and the last makes the number valid again.
 
-    def change(digits: Column) -> Column:
+    If the whole is not valid, the first or last four groups of four may be.
+    """
+
+    def valid(number: Column) -> Column:
+        return F.length(signs_of(number)).between(13, 19) & (luhn_sum(signs_of(number)) % 10 == 0)
+
+    def change(number: Column) -> Column:
+        digits = signs_of(number)
         body = permuted(F.left(digits, F.length(digits) - 1), key, "card")
         whole = let(body, lambda body: F.concat(body, ((10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10).cast("string")))
-        return F.when(luhn_sum(digits) % 10 == 0, with_signs(found, whole)).otherwise(found)
+        return F.coalesce(F.replace(found, number, with_signs(number, whole)), found)
 
-    return let(signs_of(found), change)
+    grouped = found.rlike(r"^\d{4}(?:[ -]\d{4}){3}[ -]\d{3,4}$")
+    first, last = F.left(found, F.lit(19)), F.right(found, F.lit(19))
+    card = F.when(valid(found), found).when(grouped & valid(first), first).when(grouped & (F.length(found) == 24) & valid(last), last)
+    return let(card, change)
 
 
 def address_pseudonym(found: Column, key: str) -> Column:

@@ -60,6 +60,18 @@ def test_values_in_texts(replaced):
     assert replaced(texts) == expected
 
 
+def test_card_numbers_beside_other_numbers(replaced):
+    """The card numbers are made up for the test."""
+    cards = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "41 11 11 11 11 11 11 11"]
+    alone = dict(zip(cards, (text for text, _ in replaced(cards))))
+    assert all(old != new for old, new in alone.items())
+    around = ["card {} 12/27", "5 {}", "{} 2027-13-01", "7 {} 8"]
+    pairs = [(form, card) for form in around for card in cards[:4]]
+    pairs += [(form, cards[1]) for form in ("{} 123", "2027 {}", "{} 2027")]
+    assert replaced([form.format(card) for form, card in pairs]) == [(form.format(alone[card]), 1) for form, card in pairs]
+    assert replaced([" ".join(cards[:2] * 2)]) == [(" ".join([alone[card] for card in cards[:2]] * 2), 4)]
+
+
 def test_what_is_not_valid_stays(replaced):
     texts = [*NOT_VALID, None, "", "no numbers", "@ 7 " * 30_000, "a" * 200_000 + "@"]
     assert replaced(texts) == [(text, 0) for text in texts]
