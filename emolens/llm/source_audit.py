@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emolens.llm.tables import stored
 from emolens.llm.words import separating, texts, word_blocks
 from emolens.session import shared_dir, table_path
 
@@ -28,7 +29,7 @@ NO_LETTERS = bytes(b for b in range(128) if chr(b) not in string.ascii_letters)
 
 # Terms that a task counts before it hands them on, and cells of a table of terms by sources.
 COUNTED_TERMS = 1 << 19
-CELLS = 1 << 22
+CELLS = 1 << 16
 
 
 def count_terms(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
@@ -67,15 +68,15 @@ def split_collisions(counts: DataFrame, min_docs: int, digest: Callable[[Column]
 
     Terms of one language that share a digest get new ones until none do.
     """
-    counts = counts.withColumn("digest", digest(F.col("term"))).checkpoint()
+    counts = stored(counts, "terms").withColumn("digest", digest(F.col("term")))
     while True:
         terms = counts.groupBy("lang", "digest").agg(F.sum("docs").alias("docs"), F.min("term").alias("term"), F.max("term").alias("last"))
-        terms = terms.filter(F.col("docs") >= min_docs).checkpoint()
+        terms = stored(terms.filter(F.col("docs") >= min_docs), "vocabulary")
         shared = terms.filter("term <> last").select("lang", "digest", F.lit(True).alias("shared"))
         if shared.isEmpty():
             return counts, terms.select("lang", "digest", "term")
         new = F.when(F.col("shared"), F.xxhash64("digest", "term")).otherwise(F.col("digest"))
-        counts = counts.join(shared, ["lang", "digest"], "left").withColumn("digest", new).drop("shared").checkpoint()
+        counts = counts.join(shared, ["lang", "digest"], "left").withColumn("digest", new).drop("shared")
 
 
 def share(n: Column | int, total: Column, terms: Column) -> Column:
@@ -98,8 +99,10 @@ def source_distances(shares: DataFrame, sources: DataFrame) -> DataFrame:
     term that does not.  Terms are spread over blocks, and each block sums them
     up for all pairs of sources.
     """
-    slots = F.col("terms") * F.count(F.lit(1)).over(Window.partitionBy("lang"))
-    sources = sources.withColumn("blocks", (F.floor(slots / CELLS) + 1).cast("long"))
+    width = F.count(F.lit(1)).over(Window.partitionBy("lang"))
+    # A block has at least as many terms as sources, since it returns a row for every two sources.
+    blocks = F.floor(F.col("terms") * width / F.greatest(F.lit(CELLS), width * width)) + 1
+    sources = sources.withColumn("blocks", blocks.cast("long"))
     blocks = sources.groupBy("lang").agg(F.first("blocks").alias("blocks"))
     shares = shares.join(blocks, "lang").withColumn("block", F.pmod("digest", "blocks"))
     sources = sources.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
