@@ -10,6 +10,7 @@ window is combined map-side before it moves.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,6 +135,34 @@ def error_ratio(requests: DataFrame, width: str = WINDOW) -> DataFrame:
     return agg.select("window_start", "n", "errors", F.coalesce(F.try_divide(F.col("errors"), F.col("n")), F.lit(0.0)).alias("error_ratio"))
 
 
+def moving_request_metrics(requests: DataFrame, window_seconds: int = WINDOW_SECONDS, slide_seconds: int = 15) -> DataFrame:
+    """Requests, throughput by status class, error ratio and latency quantiles of overlapping windows.
+
+    A window starts at every multiple of ``slide_seconds``.  Requests are counted
+    once, in panes of that length; only the panes' counts are added up for every
+    window that holds them.
+    """
+    status = F.col("status")
+    counts = {
+        "n": F.count(F.lit(1)),
+        **{f"n_{kind}xx": F.count_if(status.between(100 * kind, 100 * kind + 99)) for kind in (2, 4, 5)},
+        **{f"c{i}": F.count_if(F.col("duration_s") <= bound) for i, bound in enumerate(LATENCY_BOUNDS)},
+    }
+    rows = endpoint_requests(requests, columns=["ts", "status", "duration_s"])
+    pane = window_start(F.col("ts"), f"{slide_seconds} seconds").alias("pane")
+    panes = rows.groupBy(pane).agg(*[count.alias(name) for name, count in counts.items()])
+    back = F.array(*[F.lit(timedelta(seconds=s)) for s in range(0, window_seconds, slide_seconds)])
+    starts = panes.select(F.explode(back).alias("back"), "*").withColumn("window_start", F.col("pane") - F.col("back"))
+    totals = starts.groupBy("window_start").agg(*[F.sum(name).alias(name) for name in counts])
+    return totals.select(
+        "window_start",
+        "n",
+        *[(F.col(f"n_{kind}xx") / float(window_seconds)).alias(f"rps_{kind}xx") for kind in (2, 4, 5)],
+        ((F.col("n") - F.col("n_2xx")) / F.col("n")).alias("error_ratio"),
+        *[bucket_quantile(q, [F.col(f"c{i}") for i in range(len(LATENCY_BOUNDS))], F.col("n")).alias(name) for q, name in ((0.5, "p50"), (0.95, "p95"))],
+    )
+
+
 def instance_health(requests: DataFrame, width: str = WINDOW) -> DataFrame:
     """Per serving instance and window: requests, error ratio and bucket-interpolated p95.
 

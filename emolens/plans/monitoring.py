@@ -54,6 +54,11 @@ def error_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return req.error_ratio(http_requests(spark, tables_dir))
 
 
+def moving_request_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scoring endpoint's metrics over five minutes, renewed every 15 seconds."""
+    return req.moving_request_metrics(http_requests(spark, tables_dir))
+
+
 def instance_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, error ratio and p95 of the scoring endpoint per serving instance and 5-minute window."""
     return req.instance_health(http_requests(spark, tables_dir))
@@ -230,7 +235,7 @@ SELECT day, n, slow, slow / n AS slow_share, 1 - slow / n >= 0.99 AS met FROM d
 
 TARGET_OUTAGES_SQL = """
 WITH ups AS (SELECT job, instance, ts, max(value) = 0 AS down FROM metric_samples
-             WHERE metric = 'up' AND NOT isnan(value) GROUP BY job, instance, ts),
+             WHERE metric = 'up' AND CAST(value AS VARCHAR) <> 'nan' GROUP BY job, instance, ts),
 runs AS (SELECT *, min(CASE WHEN NOT down THEN ts END) OVER (
            PARTITION BY job, instance ORDER BY ts ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS up_again FROM ups),
 outages AS (SELECT job, instance, up_again, min(ts) AS down_from, count(*) AS samples FROM runs WHERE down GROUP BY ALL)
@@ -239,3 +244,25 @@ FROM outages o LEFT JOIN http_requests r
   ON r.instance = o.instance AND r.ts >= o.down_from AND (o.up_again IS NULL OR r.ts < o.up_again)
 GROUP BY ALL
 """
+
+MOVING_REQUEST_METRICS_SQL = f"""
+WITH starts AS (
+  SELECT r.*, to_timestamp(15 * (CAST(floor(epoch(ts) / 15) AS BIGINT) - back)) AS start
+  FROM ({_PREDICT_SQL}) r, range(20) AS before(back)),
+counts AS (
+  SELECT start AS window_start, count(*) AS n, count(*) FILTER (WHERE status BETWEEN 200 AND 299) / 300 AS rps_2xx,
+         count(*) FILTER (WHERE status BETWEEN 400 AND 499) / 300 AS rps_4xx, count(*) FILTER (WHERE status BETWEEN 500 AND 599) / 300 AS rps_5xx,
+         count(*) FILTER (WHERE status NOT BETWEEN 200 AND 299) / count(*) AS error_ratio, count(*) FILTER (WHERE duration_s <= 0.1) AS le_0_1,
+         count(*) FILTER (WHERE duration_s <= 0.5) AS le_0_5, count(*) FILTER (WHERE duration_s <= 1.0) AS le_1, count(*) AS le_inf
+  FROM starts GROUP BY start)
+SELECT window_start, n, rps_2xx, rps_4xx, rps_5xx, error_ratio, {_quantile_sql(0.5)} AS p50, {_quantile_sql(0.95)} AS p95 FROM counts
+"""
+
+STREAM_DASHBOARD_SQL = f"""
+WITH rps AS (SELECT window_start, sum(rate) AS rps FROM ({THROUGHPUT_FROM_SAMPLES_SQL}) GROUP BY ALL),
+errors AS (SELECT window_start, error_ratio FROM ({ERROR_RATIO_FROM_SAMPLES_SQL})),
+latency AS ({HISTOGRAM_QUANTILES_FROM_SAMPLES_SQL}),
+answers AS (SELECT window_start, sum(increase) AS predictions FROM ({LABEL_RATE_FROM_COUNTERS_SQL}) GROUP BY ALL)
+SELECT window_start, rps, error_ratio, p50, p95, predictions
+FROM rps FULL JOIN errors USING (window_start) FULL JOIN latency USING (window_start) FULL JOIN answers USING (window_start)
+"""

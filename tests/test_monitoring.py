@@ -135,3 +135,10 @@ def test_outage_example(spark):
     found = [tuple(row) for row in target_outages(samples, requests).orderBy("down_from").collect()]
     assert found == [("api", "a:1", at[1], at[3], 2, 2), ("api", "a:1", at[4], None, 1, 1)]
     assert [row.requests for row in target_outages(samples, requests.limit(0)).collect()] == [0, 0]
+
+
+def test_moving_windows(spark, sf_medium):
+    found = jobs.moving_request_metrics(spark, sf_medium)
+    assert_same_rows(found, duck(sf_medium), jobs.MOVING_REQUEST_METRICS_SQL)
+    on_the_hour = {r.window_start: (r.n, r.error_ratio) for r in found.collect() if r.window_start.minute % 5 == 0 and r.window_start.second == 0}
+    assert on_the_hour == {r.window_start: (r.n, r.error_ratio) for r in jobs.error_ratio(spark, sf_medium).collect()}
