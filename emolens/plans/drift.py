@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emolens.functions.labels import with_label_name
+from emolens.functions.text import clean_text
 from emolens.operators import drift as ops
+from emolens.operators.cleaning import BATCH_MIN_LENGTH
 from emolens.operators.predictions import distinct_by_id, latest_by_id
 from emolens.plans.posts import PROCESSED_POSTS_SQL, processed_dir, processed_posts, read_label_names, read_processed, write_processed
 from emolens.plans.training import KINDS, known_classes, metrics_frame, run_kinds
 from emolens.plans.predictions import LATEST_PREDICTIONS_SQL, prediction_log
-from emolens.session import work_path
+from emolens.session import shared_dir, table_path, work_path
 from emolens.sources.verdict import read_gate, read_verdict, write_verdict
 from emolens.functions.time import utc_day
 
@@ -74,6 +76,31 @@ def column_drift(spark: SparkSession, tables_dir: str, method: str | None = None
     return s.select(*ops.column_drift_columns("label_id", method))
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift of the label mix, the text length and the model latency, and the verdict that their share gives.
+
+    Labels and lengths of the processed posts are held against the newest
+    predictions and the scoring requests, latency against that of all earlier
+    predictions.  A column without values on one side is left out.
+    """
+    shared_dir(spark)
+    log = prediction_log(spark, tables_dir)
+    newest = latest_by_id(log, columns=("id", "label_id", "latency_ms")).checkpoint()
+    earlier = distinct_by_id(log.select("id", "latency_ms")).join(newest.select("id"), "id", "left_anti")
+    requests = spark.read.parquet(table_path(tables_dir, "score_requests"))
+    lengths = requests.select(F.length(clean_text(F.col("text"))).alias("n")).filter(F.col("n") >= BATCH_MIN_LENGTH)
+    posts = processed_posts(spark, tables_dir)
+    hist = ops.column_histogram({
+        "label_id": (posts.select("label"), newest.select("label_id")),
+        "text_length": (posts.select("text_length"), lengths),
+        "latency_ms": (earlier.select("latency_ms"), newest.select("latency_ms")),
+    })
+    found = ops.summarize_columns(hist).filter("n_ref > 0 AND n_cur > 0")
+    tested = found.select("column", F.col("n_ref").alias("ref_n"), F.col("n_cur").alias("cur_n"), *ops.column_drift_columns("")[1:])
+    share = F.avg(F.col("drifted").cast("double")).over(Window.partitionBy())
+    return tested.withColumn("drift_share", share).withColumn("drift_detected", F.col("drift_share") >= ops.DRIFT_SHARE_THRESHOLD)
+
+
 def verdict_of(reference: DataFrame, log: DataFrame) -> DataFrame:
     """Verdict of one label-column test of ``reference`` against the newest predictions of ``log``."""
     current = latest_by_id(log)
