@@ -136,7 +136,7 @@ def near_duplicates(
     rows = fingerprints(docs, text, doc_id, shingle).checkpoint()
     groups = rows.groupBy("print").agg(F.min("id").alias("first")).checkpoint()
     # Hashing 8 bytes is one to one, so the hash stands for the fingerprint and is in random order.
-    edges = near_links(groups.select("print")).select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
+    edges = near_links(groups.select("print"), budget).select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
     members = groups.join(connected_components(edges), F.xxhash64("print") == F.col("node"), "left")
     members = members.select("print", F.coalesce("component", F.xxhash64("print")).alias("component"), "first").checkpoint()
     lowest = members.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -81,3 +81,12 @@ def test_groups_of_the_sample_tables(spark, sf_small):
     expected = slow_components(texts, lambda a, b: (texts[a] ^ texts[b]).bit_count() <= 2)
     found = near_dedup.simhash_groups(spark, sf_small).collect()
     assert {row.doc_id: (row.fingerprint, row.component_id) for row in found} == {n: (f"{texts[n]:016x}", expected[n]) for n in texts}
+
+
+@pytest.mark.parametrize("budget", [0, 4])
+def test_any_number_of_bits(spark, budget):
+    texts = [(n, " ".join(f"w{i if i % 37 or i > n * 37 else n}" for i in range(1, 400))) for n in range(12)]
+    prints = {n: slow_fingerprint(text) for n, text in texts}
+    expected = slow_components(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= budget)
+    found = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), budget=budget)
+    assert {row.doc_id: row.component_id for row in found.collect()} == expected
