@@ -35,8 +35,10 @@ def item_windows(items: DataFrame, text: str, item_id: str, size: int) -> DataFr
         for batch in batches:
             found = set()
             for item, content in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
-                for _, words in word_blocks(content, table, size - 1):
-                    found.update((b" ".join(words[i : i + size]), item) for i in range(max(1, len(words) - size + 1)) if words)
+                for first, words in word_blocks(content, table, size - 1):
+                    found.update((b" ".join(words[i : i + size]), item) for i in range(len(words) - size + 1))
+                if 0 < first + len(words) < size:
+                    found.add((b" ".join(words), item))
             windows, owners = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(windows, pa.binary()), pa.array(owners, pa.string())], ["window", "item"])
 

@@ -78,3 +78,11 @@ def test_sample_tables(spark, sf_small):
         n_words, hit, owners = slow_passages(row.text, items)
         own = found[row.doc_id]
         assert (own.n_words, own.n_hit, own.n_items, own.contaminated) == (n_words, len(hit), len(owners), bool(hit))
+
+
+def test_long_items_have_only_full_windows(spark):
+    item = "a b c d e f g h i j" + " " * 5_000_000 + "."
+    docs = spark.createDataFrame([(1, "b c d e f g h i j"), (2, "a b c d e f g h i j")], "doc_id long, text string")
+    assert decontamination.item_windows(spark.createDataFrame([("x", item)], "item_id string, text string"), "text", "item_id", 10).count() == 1
+    found = decontamination.find_passages(docs, spark.createDataFrame([("x", item)], "item_id string, text string"))
+    assert {row.doc_id: len(row.hit) for row in found.collect()} == {1: 0, 2: 10}
