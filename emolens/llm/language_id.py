@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,6 @@ LONGEST_GRAM = 3
 # Characters hashed at once.
 SLICE = 1 << 20
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 FOLDS, HELD_OUT = 3, 1
 # Odd multipliers that spread neighbouring characters over 64 bits.
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -44,7 +42,7 @@ class LanguageModel:
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; undetermined without a letter."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         total = self.prior.copy()
         for buckets in gram_buckets(text):

@@ -91,6 +91,7 @@ def test_languages(spark, documents):
     odd = {row.doc_id: (row.lang_pred, row.score) for row in language_id.identify_languages(documents(ODD), model).collect()}
     assert odd[9001] == odd[9002] == odd[9003] == odd[9004] == ("und", 0.0)
     assert odd[9006][0] in own
+    assert model.identify("½ ² ① Ⅷ 42 _") == ("und", 0.0) and model.identify("½ a")[0] in own
     nothing = language_id.fit_languages(docs, labels.limit(0))
     assert {row.lang_pred for row in language_id.identify_languages(docs, nothing).collect()} == {"und"}
 
