@@ -33,6 +33,8 @@ WORD = re.compile(r" *[^ ]+| +")
 WORD_END = re.compile(r"(?<! ) ")
 # Words and pairs of pieces remembered by a worker, up to 150 MB in all.
 WORDS_KEPT, PAIRS_KEPT = 300_000, 300_000
+# Longer words, such as texts without spaces, aren't remembered.
+LONGEST_KEPT = 64
 
 
 @dataclass
@@ -104,7 +106,11 @@ class Pieces:
         return tuple(chain.from_iterable(found))
 
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.remembered, WORD.findall(text))))
+        words = WORD.findall(text)
+        if max(map(len, words), default=0) <= LONGEST_KEPT:
+            return list(chain.from_iterable(map(self.remembered, words)))
+        numbers = ((self.remembered if len(word) <= LONGEST_KEPT else self.word_numbers)(word) for word in words)
+        return list(chain.from_iterable(numbers))
 
     def crossing(self, text: str, boundary: int) -> list[tuple[int, int]]:
         """Start and end of every piece that may cover the character before a boundary."""

@@ -35,3 +35,11 @@ def test_odd_rows(documents, path):
     assert subwords.encode_texts(documents([]), path).count() == 0
     pieces = docs.sparkSession.createDataFrame([(1, None), (2, []), (3, [264])], "doc_id int, pieces array<int>")
     assert {row.doc_id: row.text for row in subwords.decode_pieces(pieces, path).collect()} == {1: None, 2: "", 3: "a"}
+
+
+def test_long_runs_without_spaces_are_not_remembered(path):
+    pieces = subwords.Pieces(**subwords.load_pieces(path))
+    runs = ["".join(random.Random(n).choices("漢字かな", k=200)) for n in range(300)]
+    library = SentencePieceProcessor(model_file=path)
+    assert all(pieces.encode(f" {run} word") == library.encode(f"{run} word") for run in runs)
+    assert pieces.remembered.cache_info().currsize < 10
