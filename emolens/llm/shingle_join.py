@@ -9,12 +9,15 @@ have no partner.  The others are joined with rare shingles first.  A rare
 shingle is indexed alone.  Frequent ones fall into classes, and are indexed in
 combinations of two from one class; the prefix grows until no partner can escape.
 
-Documents that meet in the index are compared in full.  Each is compared with
-one document per index entry first; after that, only those still apart are.
+Documents that meet in the index are compared in full, if their places in the two
+prefixes leave room for enough common shingles.  All documents at an entry are
+compared with one of them first; after that, only those still apart are.
 """
 
 from __future__ import annotations
 
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -22,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emolens.llm.components import connected_components
+from emolens.llm.tables import stored
 from emolens.llm.words import portions, separating, texts, word_blocks
 from emolens.session import shared_dir, table_path
 
@@ -31,6 +35,8 @@ SPACES = bytes([0x20, *range(0x09, 0x0E)])
 
 # Documents that share a shingle before it counts as frequent.
 FREQUENT = 32
+# The most hashed ids that are sent to every task (64 MB); more are joined by a shuffle.
+SENT_IDS = 1 << 22
 
 
 def shingle_set(text: bytes, shingle: int, table: bytes) -> np.ndarray:
@@ -69,24 +75,28 @@ def classes(size: int, percent: int) -> list[int]:
     return [(1 << bits) >> 4 for bits in range(smallest.bit_length(), largest.bit_length() + 1)]
 
 
-def index_entries(shingles: np.ndarray, documents: np.ndarray, size: int, percent: int, frequent: int) -> set[int]:
-    """The index entries of a set: ``shingles`` that other sets have too, the rarest first, of ``size`` in all."""
-    needed = unshared(size, percent) + 1 - (size - len(shingles))
-    found: set[int] = set()
-    for count in classes(size, percent) if needed > 0 else []:
-        secured, members = 0, {}
+def index_entries(shingles: np.ndarray, documents: np.ndarray, size: int, percent: int, frequent: int) -> dict[int, int]:
+    """The index entries of a set: ``shingles`` that other sets have too, the rarest first, of ``size`` in all.
+
+    Each entry comes with the most shingles that the set can share with a
+    partner it meets there and at no earlier entry.
+    """
+    enough = size - unshared(size, percent)
+    found: dict[int, int] = {}
+    for count in classes(size, percent):
+        most, members = len(shingles), {}
         for shingle, n in zip(shingles.tolist(), documents.tolist()):
+            if most < enough:
+                break
             if n < frequent or not count:
-                found.add(shingle)
-                secured += 1
+                found[shingle] = max(most, found.get(shingle, 0))
+                most -= 1
             else:
                 earlier = members.setdefault(shingle % count, [])
-                found.update(hash((count, first, shingle)) for first in earlier)
+                found.update((hash((count, first, shingle)), most) for first in earlier)
                 # A partner has to lack all but one shingle of a class to share no combination.
-                secured += bool(earlier)
+                most -= bool(earlier)
                 earlier.append(shingle)
-            if secured == needed:
-                break
     return found
 
 
@@ -122,38 +132,40 @@ def likely_partnered(heads: DataFrame, percent: int) -> DataFrame:
 
 
 def index(chosen: DataFrame, percent: int, frequent: int) -> DataFrame:
-    """``entry``, ``node`` and ``size``: the index entries of the sets in ``chosen``."""
-    shingles = chosen.select("node", "size", F.explode("shingles").alias("shingle"))
+    """``entry``, ``node``, ``size`` and ``most``: the index entries of the sets in ``chosen``."""
+    shingles = chosen.select("node", F.explode("shingles").alias("shingle"))
     shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shingles = shingles.join(shared, "shingle").groupBy("node", "size")
-    ordered = shingles.agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    ordered = shingles.join(shared, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    ordered = ordered.join(chosen.select("node", "size"), "node").select("node", "size", "shared")
 
     def entries(batches):
         for batch in portions(batches):
-            nodes, sizes, found = [], [], []
+            columns = [], [], [], []
             for node, size, shared in zip(*(batch.column(i) for i in range(3))):
                 n, shingle = (shared.values.field(name).to_numpy() for name in ("n", "shingle"))
                 own = index_entries(shingle, n, size.as_py(), percent, frequent)
-                nodes += [node.as_py()] * len(own)
-                sizes += [size.as_py()] * len(own)
-                found += own
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (found, nodes, sizes)], ["entry", "node", "size"])
+                for column, values in zip(columns, (own, repeat(node.as_py(), len(own)), repeat(size.as_py(), len(own)), own.values())):
+                    column.extend(values)
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["entry", "node", "size", "most"])
 
-    return ordered.mapInArrow(entries, "entry long, node long, size long")
+    return ordered.mapInArrow(entries, "entry long, node long, size long, most long")
 
 
 def linked(pairs: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes whose whole sets are similar enough."""
-    left = chosen.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = chosen.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
+    pairs = stored(pairs.distinct(), "pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # Only the sets to compare are moved.
+    ends = F.broadcast(stored(ends, "ends")) if ends.count() <= SENT_IDS else ends
+    sets = chosen.join(ends, "node").select("node", "shingles")
     both = F.size(F.array_intersect("left", "right"))
     similar = 100 * both >= percent * (F.size("left") + F.size("right") - both)
-    return pairs.distinct().join(left, "a").join(right, "b").filter(similar).select("a", "b")
+    return pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").filter(similar).select("a", "b")
 
 
-def near(a: Column | str, b: Column | str, percent: int) -> Column:
-    """Whether sets of these sizes can be similar enough."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def possible(most: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets with ``sizes`` shingles together can be linked if they share ``most`` of them."""
+    return 100 * most >= percent * (sizes - most)
 
 
 def similar_documents(
@@ -173,30 +185,36 @@ def similar_documents(
     """
     shared_dir(docs.sparkSession)
     heads = sets(docs, text, doc_id, shingle, percent, whole=False).checkpoint()
-    partnered = likely_partnered(heads, percent).checkpoint()
+    partnered = likely_partnered(heads, percent)
 
-    picked = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    ids = partnered.select(F.col("id").alias("picked")).distinct()
-    picked = picked.join(ids, F.col("id").eqNullSafe(F.col("picked")), "left_semi")
-    chosen = sets(picked, "text", "id", shingle, percent, whole=True).filter("size > 0")
-    chosen = chosen.groupBy("high", "low").agg(F.first("size").alias("size"), F.first("shingles").alias("shingles")).checkpoint()
-    # Hashing 8 bytes is one to one, so nodes differ and are in random order.
-    chosen = chosen.withColumn("node", F.xxhash64(F.monotonically_increasing_id())).checkpoint()
+    # Documents whose ids share a hash are read along, which does no harm.
+    ids = stored(partnered.select(F.xxhash64("id").alias("picked")).distinct(), "picked")
+    ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+    picked = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(ids, F.xxhash64("id") == F.col("picked"), "left_semi")
+    # Hashing 8 bytes is one to one, so nodes differ and are in random order.  Rows that share an id can repeat a set here.
+    node = F.xxhash64(F.monotonically_increasing_id())
+    chosen = sets(picked, "text", "id", shingle, percent, whole=True).filter("size > 0").withColumn("node", node).drop("id").checkpoint()
 
     entries = index(chosen, percent, frequent).checkpoint()
-    hubs = entries.groupBy("entry").agg(F.min(F.struct("node", "size")).alias("hub"), F.max("node").alias("last")).filter("hub.node < last")
-    met = entries.join(hubs, "entry").filter(F.col("node") != F.col("hub.node")).filter(near("size", "hub.size", percent))
-    links = linked(met.select(F.col("hub.node").alias("a"), F.col("node").alias("b")), chosen, percent).checkpoint()
-
-    groups = connected_components(links)
-    entries = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = entries.groupBy("entry").agg(F.min("component").alias("first"), F.max("component").alias("last")).filter("first < last")
-    entries = entries.join(apart.select("entry"), "entry").checkpoint()
-    others = entries.select("entry", F.col("node").alias("b"), F.col("size").alias("other_size"), F.col("component").alias("other"))
-    met = entries.join(others, "entry").filter("node < b AND component <> other").filter(near("size", "other_size", percent))
-    links = links.union(linked(met.select(F.col("node").alias("a"), "b"), chosen, percent))
-
-    groups = chosen.select("high", "low", "node").join(connected_components(links), "node").select("high", "low", "component")
+    # The set that can share most is the likeliest original of the others.
+    hub = F.max(F.struct("most", "size", "node")).alias("hub")
+    hubs = entries.groupBy("entry").agg(hub, F.count(F.lit(1)).alias("n")).filter("n > 1").select("entry", "hub")
+    met = entries.join(hubs, "entry").filter(F.col("node") != F.col("hub.node"))
+    met = met.filter(possible(F.least("most", "hub.most"), F.col("size") + F.col("hub.size"), percent))
+    ends = F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")
+    links = linked(met.select(*ends), chosen, percent).checkpoint()
+
+    entries = entries.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    ends = F.min("component").alias("first"), F.max("component").alias("last"), F.min("size").alias("smallest")
+    apart = entries.groupBy("entry").agg(*ends).filter("first < last").select("entry", "smallest")
+    entries = entries.join(apart, "entry").filter(possible(F.col("most"), F.col("size") + F.col("smallest"), percent))
+    entries = entries.select("entry", "node", "size", "most", "component").checkpoint()
+    others = entries.toDF("entry", "b", "other_size", "other_most", "other")
+    met = entries.join(others, "entry").filter("node < b AND component <> other")
+    met = met.filter(possible(F.least("most", "other_most"), F.col("size") + F.col("other_size"), percent))
+    links = links.union(linked(met.select(F.col("node").alias("a"), "b"), chosen, percent)).checkpoint()
+
+    groups = chosen.select("high", "low", "node").join(connected_components(links), "node").select("high", "low", "component").distinct()
     firsts = heads.filter("size > 0").groupBy("high", "low").agg(F.min("id").alias("first")).checkpoint()
     groups = firsts.join(groups, ["high", "low"], "left").checkpoint()
     lowest = groups.groupBy("component").agg(F.min("first").alias("lowest"))

@@ -64,7 +64,8 @@ def test_any_two_partners_share_an_entry():
             sets = [np.isin(order, base), np.isin(order, np.concatenate([base[lost:], spare[:lost]]))]
             if 100 * (sets[0] & sets[1]).sum() >= 80 * (sets[0] | sets[1]).sum():
                 a, b = (shingle_join.index_entries(every[order][s], documents[order][s], int(s.sum()), 80, 32) for s in sets)
-                assert a & b
+                total = int(sets[0].sum() + sets[1].sum())
+                assert any(100 * min(a[e], b[e]) >= 80 * (total - min(a[e], b[e])) for e in a.keys() & b.keys())
 
 
 def test_odd_rows(documents):
