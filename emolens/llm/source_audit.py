@@ -30,6 +30,8 @@ NO_LETTERS = bytes(b for b in range(128) if chr(b) not in string.ascii_letters)
 # Terms that a task counts before it hands them on, and cells of a table of terms by sources.
 COUNTED_TERMS = 1 << 19
 CELLS = 1 << 16
+# The most digests of frequent terms that are sent to every task; more are joined by a shuffle.
+SENT_DIGESTS = 1 << 19
 
 
 def count_terms(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
@@ -153,7 +155,9 @@ def audit_sources(
     """
     shared_dir(docs.sparkSession)
     counts, vocabulary = split_collisions(count_terms(docs, text, lang, source), min_docs, digest)
-    kept = counts.drop("term", "docs").join(vocabulary.select("lang", "digest"), ["lang", "digest"])
+    digests = vocabulary.select("lang", "digest")
+    digests = F.broadcast(digests) if digests.count() <= SENT_DIGESTS else digests
+    kept = counts.drop("term", "docs").join(digests, ["lang", "digest"])
     kept = kept.groupBy("lang", "source", "digest").agg(F.sum("n").alias("n")).checkpoint()
 
     empty = F.lit("")
