@@ -34,8 +34,10 @@ LOGREG_PARAMS = {"C": 1.0, "max_iter": 1000, "max_features": 50000, "ngram_range
 NEURAL_PARAMS = {"hidden_layers": (64,), "max_iter": 200, "width": 4096, "ngram_range": (1, 2), "seed": 42}
 
 
-# Each optimizer iteration makes one gradient per task of about this many rows.
-ROWS_PER_TASK = 5000
+# Each optimizer iteration sends one gradient per task, as large as the model.
+# Small tables fill up to ``FEW_TASKS`` tasks of ``ROWS_PER_TASK`` rows; beyond
+# those, tasks grow to ``MOST_ROWS_PER_TASK`` rows before there are more of them.
+ROWS_PER_TASK, FEW_TASKS, MOST_ROWS_PER_TASK = 5_000, 64, 250_000
 
 
 @dataclass
@@ -57,9 +59,14 @@ def fit_tfidf(train: DataFrame, text_col: str = "text", max_features: int = MAX_
     return terms, idf, n_docs
 
 
+def task_count(n_rows: int) -> int:
+    """How many tasks share ``n_rows`` training rows."""
+    return max(min(n_rows // ROWS_PER_TASK + 1, FEW_TASKS), n_rows // MOST_ROWS_PER_TASK + 1)
+
+
 def in_tasks(features: DataFrame, n_rows: int) -> DataFrame:
     """Feature rows dealt evenly to tasks whose size does not depend on how the input is stored."""
-    return features.repartition(n_rows // ROWS_PER_TASK + 1)
+    return features.repartition(task_count(n_rows))
 
 
 def fit_logreg(

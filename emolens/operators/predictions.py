@@ -43,11 +43,12 @@ def latest_by_id(
     k = max(2 * n, 1)
     while True:
         counted = ids.orderBy(F.desc(id_col)).limit(k).groupBy(id_col).agg(F.count(F.lit(1)).alias("copies"))
-        newest = counted.agg(F.sum("copies").alias("seen"), F.count(F.lit(1)).alias("ids")).first()
-        if newest["ids"] >= n or (newest["seen"] or 0) < k:
+        wanted = F.slice(F.sort_array(F.collect_list(id_col), asc=False), 1, n)
+        found = counted.agg(F.sum("copies").alias("seen"), F.count(F.lit(1)).alias("ids"), F.array_min(wanted).alias("threshold")).first()
+        if found["ids"] >= n or (found["seen"] or 0) < k:
             break
         k *= 4
-    threshold = counted.orderBy(F.desc(id_col)).limit(n).agg(F.min(id_col)).first()[0]
+    threshold = found["threshold"]
     return distinct_by_id(log.select(*columns).filter(F.col(id_col) >= F.lit(threshold)), id_col)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emolens.operators import counters as cnt
+from emolens.operators import reconcile
 from emolens.operators import requests as req
+from emolens.plans.predictions import prediction_log
 from emolens.session import table_path
 
 
@@ -108,7 +110,13 @@ def throughput_from_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cnt.throughput_from_counters(cnt.counter_rate(samples))
 
 
-# Reference SQL (DuckDB dialect, over ``http_requests`` and ``metric_samples`` views).
+def reconcile_serving_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answered requests, prediction-log rows and class counters side by side per UTC hour, to find lost log rows."""
+    log = prediction_log(spark, tables_dir)
+    return reconcile.reconcile_serving_records(http_requests(spark, tables_dir), log, metric_samples(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, over views of the tables).
 _PREDICT_SQL = """
 SELECT DISTINCT request_id, ts, instance, status, duration_s,
        to_timestamp(floor(epoch(ts) / 300) * 300) AS window_start
@@ -266,3 +274,20 @@ answers AS (SELECT window_start, sum(increase) AS predictions FROM ({LABEL_RATE_
 SELECT window_start, rps, error_ratio, p50, p95, predictions
 FROM rps FULL JOIN errors USING (window_start) FULL JOIN latency USING (window_start) FULL JOIN answers USING (window_start)
 """
+
+RECONCILE_SERVING_RECORDS_SQL = """
+WITH samples AS (
+  SELECT metric, job, instance, handler, status, le, label, ts, max(value) AS value FROM metric_samples
+  WHERE metric = 'predictions_by_label_total' AND CAST(value AS VARCHAR) <> 'nan' GROUP BY ALL),
+pairs AS (
+  SELECT ts, value, lag(value) OVER (PARTITION BY metric, job, instance, handler, status, le, label ORDER BY ts) AS before FROM samples),
+records AS (
+  SELECT ts, 0 AS answered, 0 AS logged, CASE WHEN value >= before THEN value - before ELSE value END AS counted
+  FROM pairs WHERE before IS NOT NULL
+  UNION ALL SELECT ts, 1, 0, NULL
+  FROM (SELECT DISTINCT request_id, ts FROM http_requests WHERE handler = '/predict' AND status BETWEEN 200 AND 299)
+  UNION ALL SELECT ts, 0, 1, NULL FROM (SELECT DISTINCT id, ts FROM predictions))
+SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour_start, CAST(sum(answered) AS BIGINT) AS answered,
+       CAST(sum(logged) AS BIGINT) AS logged, sum(counted) AS counted, CAST(sum(answered) - sum(logged) AS BIGINT) AS unlogged
+FROM records GROUP BY 1
+"""

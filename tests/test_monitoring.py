@@ -18,6 +18,7 @@ CHECKS = [
     ("error_ratio_from_samples", jobs.ERROR_RATIO_FROM_SAMPLES_SQL),
     ("throughput_from_samples", jobs.THROUGHPUT_FROM_SAMPLES_SQL),
     ("histogram_quantiles_from_samples", jobs.HISTOGRAM_QUANTILES_FROM_SAMPLES_SQL),
+    ("reconcile_serving_records", jobs.RECONCILE_SERVING_RECORDS_SQL),
 ]
 
 
@@ -142,3 +143,15 @@ def test_moving_windows(spark, sf_medium):
     assert_same_rows(found, duck(sf_medium), jobs.MOVING_REQUEST_METRICS_SQL)
     on_the_hour = {r.window_start: (r.n, r.error_ratio) for r in found.collect() if r.window_start.minute % 5 == 0 and r.window_start.second == 0}
     assert on_the_hour == {r.window_start: (r.n, r.error_ratio) for r in jobs.error_ratio(spark, sf_medium).collect()}
+
+
+def test_counter_gain_belongs_to_the_hour_of_the_later_sample(spark):
+    import datetime as dt
+
+    from emolens.operators.reconcile import hourly_increase
+
+    at = [(dt.datetime(2026, 1, 1, 9, 59), 10.0), (dt.datetime(2026, 1, 1, 10, 1), 14.0), (dt.datetime(2026, 1, 1, 10, 2), 3.0)]
+    rows = [("predictions_by_label_total", "api", "a", None, None, None, "joy", ts, value) for ts, value in at]
+    columns = "metric string, job string, instance string, handler string, status string, le string, label string, ts timestamp, value double"
+    found = hourly_increase(spark.createDataFrame(rows, columns)).collect()
+    assert [tuple(row) for row in found] == [(dt.datetime(2026, 1, 1, 10), 7.0)]
