@@ -3,8 +3,8 @@ from emolens.llm import line_dedup
 
 def slow_removal(texts, size=3):
     """Texts in order of their ids, without the lines of windows that came before."""
-    seen, found = set(), []
-    for number, text in sorted(texts, key=lambda row: (row[0] is not None, row[0] or 0)):
+    seen, found = {}, []
+    for place, (number, text) in enumerate(sorted(texts, key=lambda row: (row[0] is not None, row[0] or 0))):
         lines = (text or "").split("\n")
         covered = set()
         for n in range(1, size + 1):
@@ -12,9 +12,9 @@ def slow_removal(texts, size=3):
                 window = tuple(lines[at : at + n])
                 if n < size and len(" ".join(window).split()) <= 50:
                     continue
-                if window in seen:
+                first_text, first_at = seen.setdefault(window, (place, at))
+                if first_text != place or at >= first_at + n:
                     covered.update(range(at, at + n))
-                seen.add(window)
         rest = "\n".join(line for at, line in enumerate(lines) if at not in covered)
         found.append((number, None if text is None else rest, len(covered)))
     return found
@@ -39,6 +39,12 @@ def test_later_windows_go(documents):
     assert line_dedup.drop_repeated_lines(documents([])).count() == 0
 
 
+def test_first_occurrences_of_equal_lines_stay(documents):
+    texts = [(1, "a\n\n\n\n\n\nb"), (2, "|\n|\n|\n|"), (3, "x\n|\n|\n|"), (4, "r\ns\nr\ns\nr\nt")]
+    found = {row.doc_id: row.text for row in line_dedup.drop_repeated_lines(documents(texts)).collect()}
+    assert found == {**dict(texts), 3: "x"}
+
+
 def test_long_passages_of_one_or_two_lines_go(documents):
     long, half, short = "word " * 51, "half " * 26, "few " * 50
     texts = [(1, f"a\n{long}\nb\n{half}\n{half}\nc\n{short}\nd"), (2, f"e\n{long}\nf"), (3, f"{half}\n{half}\ng"), (4, f"{short}\nh"), (5, long)]
