@@ -29,9 +29,18 @@ CARD_GROUPS = (
 )
 # Other groups count as a card only if no usual ones follow among them.
 CARD = rf"(?<![\d-])(?:{CARD_GROUPS}|(?!(?:\d{{1,18}}[ -]){{1,18}}{CARD_GROUPS})\d(?:[ -]?\d){{12,18}}(?![\d-]))"
-PHONE = r"(?:\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4})(?!\d)"
+# Numbers with a country code, and national ones: (202) 555-0123, 202-555-0123, or a 0 and its area code first.
+PHONE = (
+    r"(?:\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?(?:\d{2,4}|\d(?=(?:[ -]\d\d){4}))(?:[ -]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}"
+    r"|(?<![\d.+-])\d{3}(?:-\d{3}-|\.\d{3}\.)\d{4}(?![.-]\d)"
+    r"|(?<![\d.,/+-])(?<!\d )0[1-9](?:\d{1,3}(?:[ /-]\d{5,8}|[ -]\d{3,4}[ -]\d{3,4})|(?:[ .]\d\d){4})(?![ .-]?\d))(?!\d)"
+)
+# What stands before a number's area code: a country code of one, two or three digits, or the 0 of national notation.
+PHONE_PREFIX = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ -]?\(0\))?|0)"
+# Bank accounts (IBAN), unbroken or in groups of four.
+ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
-PERSONAL = "|".join([EMAIL, PHONE, DATE, SOCIAL, ADDRESS, CARD])
+PERSONAL = "|".join([EMAIL, ACCOUNT, PHONE, DATE, SOCIAL, ADDRESS, CARD])
 
 # Dates from 1900 to 2099: 73,049 days, as two fields of 17 and 4,297 values.
 FIRST_DAY, DAY_FIELDS = "1900-01-01", (17, 4297)
@@ -157,10 +166,44 @@ def date_pseudonym(found: Column, key: str) -> Column:
 
 
 def number_pseudonym(found: Column, key: str, kind: str) -> Column:
-    """All digits change but those of a country code."""
-    code = F.regexp_extract(found, r"^\+(?:\d{1,3}(?=\D)|\d)", 0)
-    rest = F.substr(found, F.length(code) + 1)
-    return F.concat(code, with_signs(rest, permuted(signs_of(rest), key, kind)))
+    """All digits change."""
+    return with_signs(found, permuted(signs_of(found), key, kind))
+
+
+def phone_pseudonym(found: Column, key: str) -> Column:
+    """All digits change but those before the area code, so a number has one pseudonym in every notation."""
+    prefix = F.regexp_extract(found, PHONE_PREFIX, 0)
+    return F.concat(prefix, number_pseudonym(F.substr(found, F.length(prefix) + 1), key, "phone"))
+
+
+def account_remainder(signs: Column) -> Column:
+    """The remainder by 97 of the number that an IBAN's signs stand for, A being 10 and Z 35."""
+    codes = F.transform(F.split(signs, ""), F.ascii)
+    return F.aggregate(
+        codes, F.lit(0), lambda rest, code: F.when(code < 58, rest * 10 + code - 48).otherwise(rest * 100 + code - 55) % 97
+    )
+
+
+def account_pseudonym(found: Column, key: str) -> Column:
+    """The country stays, the account changes, and the check digits make it valid again.
+
+    Words in capitals may follow the last group; the longest valid run of groups is the account.
+    """
+
+    def valid(account: Column) -> Column:
+        signs = signs_of(account)
+        turned = F.concat(F.substr(signs, F.lit(5)), F.left(signs, F.lit(4)))
+        return F.length(signs).between(15, 34) & (account_remainder(turned) == 1)
+
+    def change(account: Column) -> Column:
+        country = F.left(account, F.lit(2))
+        body = permuted(F.substr(signs_of(account), F.lit(5)), key, "account")
+        check = let(body, lambda body: F.concat(F.lpad((98 - account_remainder(F.concat(body, country, F.lit("00")))).cast("string"), 2, "0"), body))
+        return F.concat(country, with_signs(F.substr(account, F.lit(3)), check), F.substr(found, F.length(account) + 1))
+
+    groups = F.split(found, " ")
+    runs = F.transform(F.sequence(F.size(groups), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(groups, 1, n), " "))
+    return F.coalesce(F.get(F.transform(F.slice(F.filter(runs, valid), 1, 1), change), F.lit(0)), found)
 
 
 def pseudonym(found: Column, key: str) -> Column:
@@ -171,7 +214,8 @@ def pseudonym(found: Column, key: str) -> Column:
 
     return (
         F.when(found.contains("@"), email_pseudonym(found, key))
-        .when(whole(PHONE), number_pseudonym(found, key, "phone"))
+        .when(whole(ACCOUNT), account_pseudonym(found, key))
+        .when(whole(PHONE), phone_pseudonym(found, key))
         .when(whole(DATE), date_pseudonym(found, key))
         .when(whole(SOCIAL), number_pseudonym(found, key, "social"))
         .when(whole(ADDRESS), address_pseudonym(found, key))
@@ -182,8 +226,8 @@ def pseudonym(found: Column, key: str) -> Column:
 def replace_personal(docs: DataFrame, key: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per input row: its id, ``n_replaced`` and the ``text`` with pseudonyms.
 
-    Card numbers must pass their check digit, dates exist and address parts be
-    below 256; others stay.  A text without personal data stays as it is, null
+    Card and account numbers must pass their check digits, dates exist and
+    address parts be below 256; others stay.  A text without personal data stays as it is, null
     included.  Whoever has ``key`` can compute the pseudonyms of known values.
     """
     found = F.when(F.col(text).rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)))

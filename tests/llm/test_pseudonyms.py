@@ -72,6 +72,37 @@ def test_card_numbers_beside_other_numbers(replaced):
     assert replaced([" ".join(cards[:2] * 2)]) == [(" ".join([alone[card] for card in cards[:2]] * 2), 4)]
 
 
+def test_one_pseudonym_for_a_phone_number_in_every_notation(replaced):
+    """The numbers are made up for the test."""
+    same = [
+        ["+49 170 1234567", "+491701234567", "+49 (0)170 1234567", "0170 1234567", "0170/1234567"],
+        ["+1 202 555 0123", "+12025550123", "(202) 555-0123", "202-555-0123", "202.555.0123"],
+        ["+33 1 23 45 67 89", "01 23 45 67 89"],
+        ["+44 20 7946 0958", "020 7946 0958"],
+    ]
+    for notations in same:
+        found = replaced(notations)
+        assert [n for _, n in found] == [1] * len(notations), found
+        assert [form(text) for text, _ in found] == [form(text) for text in notations]
+        assert len({re.sub(r"\D", "", text)[-9:] for text, _ in found}) == 1
+        assert all(old != new for old, (new, _) in zip(notations, found))
+    assert [text[:3] for text, _ in replaced(same[0][:3])] == ["+49"] * 3
+
+
+def test_bank_accounts(replaced):
+    """The accounts are the usual made-up examples."""
+    accounts = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "ES91 2100 0418 4502 0005 1332"]
+    alone = [text for text, _ in replaced(accounts)]
+    for old, new in zip(accounts, alone):
+        signs = new.replace(" ", "")
+        assert old != new and old[:2] == new[:2] and re.sub("[A-Z]", "A", form(old)) == re.sub("[A-Z]", "A", form(new))
+        assert int("".join(str(int(sign, 36)) for sign in signs[4:] + signs[:4])) % 97 == 1
+    assert alone[0] == alone[1].replace(" ", "")
+    assert replaced([f"{accounts[3]} DUE 2026", f"to {accounts[3]} PAID NOW"]) == [(f"{alone[3]} DUE 2026", 1), (f"to {alone[3]} PAID NOW", 1)]
+    wrong = ["DE88370400440532013000", "ISBN 1234", "AB12 CDEF GHIJ"]
+    assert replaced(wrong) == [(text, 0) for text in wrong]
+
+
 def test_what_is_not_valid_stays(replaced):
     texts = [*NOT_VALID, None, "", "no numbers", "@ 7 " * 30_000, "a" * 200_000 + "@"]
     assert replaced(texts) == [(text, 0) for text in texts]
