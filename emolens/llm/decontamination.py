@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emolens.llm.tables import stored
 from emolens.llm.words import separating, texts, word_blocks
 from emolens.session import shared_dir, table_path
 
@@ -66,19 +67,32 @@ def collected(windows: DataFrame) -> list[tuple[bytes, str]]:
     return [(bytes(row.window), row.item) for row in windows.collect()]
 
 
+def broadcast_sets(items: DataFrame, text: str, item_id: str, size: int, most: int) -> list[DataFrame]:
+    """The items' windows in sets of about ``most``, each small enough to send to every task."""
+    shared_dir(items.sparkSession)
+    windows = item_windows(items, text, item_id, size).checkpoint()
+    sets = max(1, -(-windows.count() // most))
+    return [windows.filter(F.pmod(F.xxhash64("window"), F.lit(sets)) == number) for number in range(sets)]
+
+
+def searcher(windows: list[tuple[bytes, str]]):
+    """A function that gives :func:`hits_in` a text for the listed windows."""
+    table, listed = separating(SEPARATORS), {}
+    for window, item in windows:
+        listed.setdefault(window, []).append(item)
+    known = {word for window in listed for word in window.split()}
+    lengths = sorted({window.count(b" ") + 1 for window in listed})
+    return lambda text: hits_in(text, listed, known, lengths, table)
+
+
 def scan(docs: DataFrame, windows: list[tuple[bytes, str]]) -> DataFrame:
     """``docs`` has ``id``, ``text_key`` and ``text``; the text is replaced by ``n_words``, ``hit`` and ``items``."""
     sent = docs.sparkSession.sparkContext.broadcast(windows)
 
     def search(batches):
-        table, listed = separating(SEPARATORS), {}
-        for window, item in sent.value:
-            listed.setdefault(window, []).append(item)
-        known = {word for window in listed for word in window.split()}
-        lengths = sorted({window.count(b" ") + 1 for window in listed})
+        find = searcher(sent.value)
         for batch in batches:
-            rows = [hits_in(text, listed, known, lengths, table) for text in texts(batch.column("text"))]
-            n_words, hit, items = zip(*rows) if rows else ((), (), ())
+            n_words, hit, items = zip(*rows) if (rows := list(map(find, texts(batch.column("text"))))) else ((), (), ())
             found = [pa.array(n_words, pa.int64()), pa.array(hit, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), *found], ["id", "text_key", "n_words", "hit", "items"])
 
@@ -102,18 +116,13 @@ def find_passages(
     ``items`` names the items found.  Null and empty texts have no words, and
     items without words have no window.  A null item id counts as the empty name.
     """
-    shared_dir(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
-    windows = item_windows(items, item_text, item_id, size).checkpoint()
-    blocks = max(1, -(-windows.count() // broadcast_windows))
-    if blocks == 1:
-        found = scan(rows, collected(windows))
+    sets = broadcast_sets(items, item_text, item_id, size, broadcast_windows)
+    if len(sets) == 1:
+        found = scan(rows, collected(sets[0]))
     else:
         # A benchmark beyond one broadcast set is searched set by set.
-        parts = []
-        for block in range(blocks):
-            part = windows.filter(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
-            parts.append(scan(rows, collected(part)).distinct().checkpoint())
+        parts = [scan(rows, collected(part)).distinct().checkpoint() for part in sets]
         merged = reduce(DataFrame.union, parts).groupBy("id", "text_key").agg(
             F.max("n_words").alias("n_words"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit")))).alias("hit"),
@@ -124,11 +133,35 @@ def find_passages(
     return found.withColumnRenamed("id", doc_id)
 
 
-def remove_documents(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs``, all columns, in which no benchmark passage occurs."""
-    found = find_passages(docs, items, text, doc_id, **options).filter(F.size("hit") > 0)
-    found = found.select(F.col(doc_id).alias("id"), "text_key").distinct()
-    return docs.join(found, docs[doc_id].eqNullSafe(found["id"]) & (F.xxhash64(docs[text]) == found["text_key"]), "left_anti")
+def remove_documents(
+    docs: DataFrame,
+    items: DataFrame,
+    text: str = "text",
+    item_text: str = "text",
+    size: int = WINDOW_WORDS,
+    broadcast_windows: int = BROADCAST_WINDOWS,
+) -> DataFrame:
+    """The rows of ``docs``, all columns, in which no benchmark passage occurs.
+
+    Rows are dropped where they are read, so no text is shuffled.  A benchmark
+    beyond one broadcast set takes a pass over the remaining rows for each set.
+    """
+
+    def without(docs: DataFrame, windows: list[tuple[bytes, str]]) -> DataFrame:
+        sent = docs.sparkSession.sparkContext.broadcast(windows)
+
+        def keep(batches):
+            find = searcher(sent.value)
+            for batch in batches:
+                yield batch.filter(pa.array([not find(content)[1] for content in texts(batch.column(text))], pa.bool_()))
+
+        return docs.mapInArrow(keep, docs.schema)
+
+    # Only the windows count here, not the items that they come from.
+    *earlier, last = broadcast_sets(items.select(F.lit("").alias("item"), F.col(item_text).alias("text")), "text", "item", size, broadcast_windows)
+    for part in earlier:
+        docs = stored(without(docs, collected(part)), "decontaminated")
+    return without(docs, collected(last))
 
 
 def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:

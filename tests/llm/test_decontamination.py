@@ -61,7 +61,10 @@ def test_removal(documents, items):
     docs = documents(TEXTS)
     kept = decontamination.remove_documents(docs, items)
     assert kept.columns == docs.columns
-    assert sorted((row.doc_id, row.text) for row in kept.collect()) == [(3, None), (4, ""), (5, "words only")]
+    left = [(3, None), (4, ""), (5, "words only")]
+    assert sorted((row.doc_id, row.text) for row in kept.collect()) == left
+    in_sets = decontamination.remove_documents(docs, items, broadcast_windows=3)
+    assert sorted((row.doc_id, row.text) for row in in_sets.collect()) == left
     cut = decontamination.remove_passages(docs, items)
     assert cut.columns == docs.columns and cut.count() == docs.count()
     texts = {(row.doc_id, row.text) for row in cut.collect()}
