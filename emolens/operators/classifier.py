@@ -8,15 +8,18 @@ the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emolens.functions.labels import with_label_name
+from emolens.operators.batch_training import BATCH_PARAMS, first_weights, train_epoch
 from emolens.operators.features import (
     MAX_FEATURES,
     fit_vocabulary,
@@ -24,6 +27,7 @@ from emolens.operators.features import (
     terms_stage,
     tfidf_stages,
 )
+from emolens.session import shared_dir
 
 # Settings of the linear model: inverse regularization strength C, iteration
 # cap, vocabulary size and word n-gram range.
@@ -103,6 +107,15 @@ def fit_logreg(
     return FittedText(PipelineModel(stages=stages + [model]), params, n_train, history)
 
 
+def hashed_features(train: DataFrame, text_col: str, label_col: str, width: int) -> tuple[list, DataFrame, int]:
+    """The network's fitted input stages, the training rows as ``features`` and ``label``, and their count."""
+    train = train.select(text_col, F.col(label_col).cast("double").alias("label"))
+    hashed = [terms_stage(text_col), HashingTF(numFeatures=width, inputCol="_terms", outputCol="_tf")]
+    weighted = Pipeline(stages=[*hashed, IDF(inputCol="_tf", outputCol="_tfidf"), Normalizer(inputCol="_tfidf", outputCol="features")]).fit(train)
+    n_train = train.count()
+    return weighted.stages, in_tasks(weighted.transform(train).select("features", "label"), n_train), n_train
+
+
 def fit_neural(
     train: DataFrame,
     text_col: str = "text",
@@ -112,11 +125,7 @@ def fit_neural(
 ) -> FittedText:
     """Hashed TF-IDF + a feed-forward network (sigmoid hidden layers, softmax output) trained by L-BFGS."""
     params = {**NEURAL_PARAMS, **(params or {})}
-    train = train.select(text_col, F.col(label_col).cast("double").alias("label"))
-    hashed = [terms_stage(text_col), HashingTF(numFeatures=params["width"], inputCol="_terms", outputCol="_tf")]
-    weighted = Pipeline(stages=[*hashed, IDF(inputCol="_tf", outputCol="_tfidf"), Normalizer(inputCol="_tfidf", outputCol="features")]).fit(train)
-    stages, n_train = weighted.stages, train.count()
-    features = in_tasks(weighted.transform(train).select("features", "label"), n_train)
+    stages, features, n_train = hashed_features(train, text_col, label_col, params["width"])
     mlp = MultilayerPerceptronClassifier(
         featuresCol="features",
         labelCol="label",
@@ -131,6 +140,34 @@ def fit_neural(
     return FittedText(PipelineModel(stages=stages + [model]), params, n_train, history)
 
 
+def fit_neural_epochs(
+    train: DataFrame,
+    text_col: str = "text",
+    label_col: str = "label",
+    n_classes: int = 6,
+    epochs: int = 3,
+    params: dict | None = None,
+) -> Iterator[FittedText]:
+    """The network of :func:`fit_neural` trained in small batches: the classifier after each epoch.
+
+    ``loss_history`` holds the mean loss of every epoch so far.
+    """
+    params = {**NEURAL_PARAMS, **BATCH_PARAMS, "max_iter": epochs, **(params or {})}
+    shared_dir(train.sparkSession)
+    stages, features, n_train = hashed_features(train, text_col, label_col, params["width"])
+    # Rows that arrive in order of class would teach one class after the other.
+    features = features.sortWithinPartitions(F.xxhash64(F.unwrap_udt("features"))).checkpoint()
+    layers = [params["width"], *params["hidden_layers"], n_classes]
+    weights, losses = first_weights(layers, params["seed"]), []
+    for _ in range(epochs):
+        weights, loss = train_epoch(features, weights, layers, params["batch_size"], params["learning_rate"])
+        losses.append(loss)
+        # Without an iteration the estimator only wraps the given weights in a model.
+        wrap = MultilayerPerceptronClassifier(layers=layers, maxIter=0, initialWeights=Vectors.dense(weights))
+        model = wrap.fit(features.limit(1))
+        yield FittedText(PipelineModel(stages=stages + [model]), params, n_train, list(losses))
+
+
 def predict_classes(model: PipelineModel, df: DataFrame, keep: list[str], names: DataFrame) -> DataFrame:
     """Class id (highest score, the smaller id on ties) and class name per row."""
     scored = model.transform(df).select(*keep, F.col("prediction").cast("int").alias("label_id"))

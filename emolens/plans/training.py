@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emolens.operators import features as feat
-from emolens.operators.classifier import FittedText, fit_logreg, fit_neural, predict_classes
+from emolens.operators.classifier import FittedText, fit_logreg, fit_neural, fit_neural_epochs, predict_classes
 from emolens.operators.cleaning import BATCH_MIN_LENGTH
 from emolens.operators.evaluation import accuracy as accuracy_of
 from emolens.operators.evaluation import classification_report, macro_f1
@@ -148,6 +148,25 @@ def train_and_evaluate_neural(spark: SparkSession, tables_dir: str) -> DataFrame
     return metrics_frame(spark, run_kinds(spark, tables_dir, ["neural"]))
 
 
+def neural_learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the network in small batches for three epochs; training loss and holdout metrics after each.
+
+    The last epoch's classifier is saved as ``neural_batches`` and recorded with the loss of every epoch.
+    """
+    kind, curve = "neural_batches", []
+    split = holdout_split(labelled_posts(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for fitted in fit_neural_epochs(split.filter(~F.col("is_test")), n_classes=N_CLASSES):
+            found = scores_of(predictions_of(fitted.model, split.filter("is_test")).checkpoint())
+            curve.append((len(curve) + 1, fitted.n_train, fitted.loss_history[-1], found["accuracy"], found["macro_f1"]))
+    finally:
+        split.unpersist()
+    save_model(fitted.model, model_path(spark, tables_dir, kind))
+    metrics = {"accuracy": found["accuracy"], "macro_f1": found["macro_f1"], "n_train": float(fitted.n_train), "n_test": found["n"]}
+    append_runs(run_rows(spark, kind, fitted.params, metrics, fitted.loss_history), run_table_path(spark, tables_dir))
+    return spark.createDataFrame(curve, "epoch int, n_train bigint, train_loss double, accuracy double, macro_f1 double")
+
+
 def train_both_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean and split the posts once, train both classifiers, and return their reports side by side."""
     folder, _, _ = write_processed(spark, tables_dir)
