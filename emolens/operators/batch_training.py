@@ -60,30 +60,60 @@ def train_epoch(rows: DataFrame, weights: np.ndarray, layers: list[int], batch_s
         error[every, labels] -= 1.0
         error /= len(labels)
         for i in reversed(range(len(net))):
-            np.matmul(outputs[i].T, error, out=gradient[i][0])
-            np.sum(error, axis=0, out=gradient[i][1])
+            gradient[i] = outputs[i].T @ error, error.sum(axis=0)
             if i:
                 error = (error @ net[i][0].T) * outputs[i] * (1.0 - outputs[i])
         return -logs[every, labels]
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = weights.copy()
-        slope, mean, square = np.zeros_like(flat), np.zeros_like(flat), np.zeros_like(flat)
-        net, gradient = views(flat), views(slope)
+        mean, square = np.zeros_like(flat), np.zeros_like(flat)
+        net, means, squares = views(flat), views(mean), views(square)
+        gradient: list = [None] * len(net)
+        # Adam moves every weight at every step.  An input that does not occur in a batch has no
+        # gradient there, so its weights only follow their fading mean: those moves are added up
+        # as one factor per input, and made when the input occurs again.
+        fade, moves, idle = np.ones(layers[0]), np.zeros(layers[0]), np.zeros(layers[0])
+
+        def catch_up(used: np.ndarray | slice) -> np.ndarray:
+            """The weights of these inputs as they are now."""
+            slow, fast = 0.999 ** idle[used, None], 0.9 ** idle[used, None]
+            m, v = means[0][0][used], squares[0][0][used]
+            now = net[0][0][used] - moves[used, None] * m / (np.sqrt(v) + 1e-8)
+            means[0][0][used], squares[0][0][used], net[0][0][used] = m * fast, v * slow, now
+            fade[used], moves[used], idle[used] = 1.0, 0.0, 0.0
+            return now
+
+        def adapt(weight: np.ndarray, m: np.ndarray, v: np.ndarray, slope: np.ndarray, rate: float) -> None:
+            m += 0.1 * (slope - m)
+            v += 0.001 * (slope * slope - v)
+            weight -= rate * m / (np.sqrt(v) + 1e-8)
+
         steps, n, loss = 0, 0, 0.0
         for batch in batches:
             for start in range(0, len(batch), batch_size):
                 part = batch.slice(start, batch_size)
                 labels = part["label"].to_numpy(zero_copy_only=False)
                 row = pc.list_parent_indices(part["indices"]).to_numpy(zero_copy_only=False)
-                inputs = np.zeros((len(part), layers[0]))
-                inputs[row, part["indices"].flatten().to_numpy()] = part["values"].flatten().to_numpy()
-                loss += losses_and_gradient(net, gradient, inputs, labels).sum()
+                used, place = np.unique(part["indices"].flatten().to_numpy(), return_inverse=True)
+                inputs = np.zeros((len(part), len(used)))
+                inputs[row, place] = part["values"].flatten().to_numpy()
+                first = catch_up(used)
+                loss += losses_and_gradient([(first, net[0][1]), *net[1:]], gradient, inputs, labels).sum()
                 n, steps = n + len(part), steps + 1
-                mean += 0.1 * (slope - mean)
-                square += 0.001 * (slope * slope - square)
                 rate = learning_rate * np.sqrt(1.0 - 0.999**steps) / (1.0 - 0.9**steps)
-                flat -= rate * mean / (np.sqrt(square) + 1e-8)
+                m, v = means[0][0][used], squares[0][0][used]
+                adapt(first, m, v, gradient[0][0], rate)
+                net[0][0][used], means[0][0][used], squares[0][0][used] = first, m, v
+                adapt(net[0][1], means[0][1], squares[0][1], gradient[0][1], rate)
+                for i in range(1, len(net)):
+                    for j in (0, 1):
+                        adapt(net[i][j], means[i][j], squares[i][j], gradient[i][j], rate)
+                fade *= 0.9 / np.sqrt(0.999)
+                moves += rate * fade
+                idle += 1.0
+                fade[used], moves[used], idle[used] = 1.0, 0.0, 0.0
+        catch_up(slice(None))
         if n:
             yield pa.RecordBatch.from_pydict({"weights": pa.array([flat], pa.list_(pa.float64())), "n": [n], "loss": [float(loss)]})
 

@@ -40,3 +40,28 @@ def test_learning_curve(spark, sf_medium):
     assert curve[2].accuracy > max(shares) / sum(shares)
     saved = training.saved_model(spark, sf_medium, "neural_batches")
     assert training.scores_of(training.predictions_of(saved, split.filter("is_test")))["accuracy"] == curve[2].accuracy
+
+
+def test_idle_inputs_move_as_with_dense_updates(spark):
+    layers, rng = [30, 4, 3], np.random.default_rng(5)
+    weights = first_weights(layers, 3)
+    # Made-up rows with two of thirty inputs each, so that most inputs are idle in most batches.
+    places = [sorted(rng.choice(30, 2, replace=False).tolist()) for _ in range(60)]
+    labels = rng.integers(0, 3, 60)
+    rows = [(Vectors.sparse(30, at, [0.6, 0.8]), float(y)) for at, y in zip(places, labels)]
+    table = spark.createDataFrame(rows, ["features", "label"]).coalesce(1)
+    found, _ = train_epoch(table, weights, layers, batch_size=4, learning_rate=0.01)
+
+    flat, mean, square = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
+    for step in range(1, 16):
+        x = np.array([row[0].toArray() for row in rows[4 * step - 4 : 4 * step]])
+        y = np.eye(3)[labels[4 * step - 4 : 4 * step]]
+        first, bias, last, end = np.split(flat, [120, 124, 136])
+        hidden = 1 / (1 + np.exp(-(x @ first.reshape(30, 4) + bias)))
+        scores = np.exp(hidden @ last.reshape(4, 3) + end)
+        error = (scores / scores.sum(axis=1, keepdims=True) - y) / 4
+        back = error @ last.reshape(4, 3).T * hidden * (1 - hidden)
+        slope = np.concatenate([(x.T @ back).ravel(), back.sum(axis=0), (hidden.T @ error).ravel(), error.sum(axis=0)])
+        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
+        flat -= 0.01 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-8)
+    assert np.allclose(found, flat, atol=1e-5)
