@@ -34,8 +34,12 @@ from emolens.session import shared_dir
 LOGREG_PARAMS = {"C": 1.0, "max_iter": 1000, "max_features": 50000, "ngram_range": (1, 2)}
 
 # Settings of the neural model: every term is hashed into one of ``width``
-# inputs, which keeps the dense first layer small.
-NEURAL_PARAMS = {"hidden_layers": (64,), "max_iter": 200, "width": 4096, "ngram_range": (1, 2), "seed": 42}
+# inputs, which keeps the first layer small.
+NEURAL_PARAMS = {"hidden_layers": (64,), "width": 4096, "ngram_range": (1, 2), "seed": 42}
+
+# Passes over the training rows.  Small tables get more of them, so that the
+# weights change at least ``LEAST_CHANGES`` times.
+LEAST_PASSES, LEAST_CHANGES = 3, 200
 
 
 # Each optimizer iteration sends one gradient per task, as large as the model.
@@ -116,6 +120,11 @@ def hashed_features(train: DataFrame, text_col: str, label_col: str, width: int)
     return weighted.stages, in_tasks(weighted.transform(train).select("features", "label"), n_train), n_train
 
 
+def passes_over(n_rows: int, batch_size: int) -> int:
+    """How many times the network goes through ``n_rows`` training rows."""
+    return max(LEAST_PASSES, math.ceil(LEAST_CHANGES / math.ceil(max(n_rows, 1) / batch_size)))
+
+
 def fit_neural(
     train: DataFrame,
     text_col: str = "text",
@@ -123,21 +132,14 @@ def fit_neural(
     n_classes: int = 6,
     params: dict | None = None,
 ) -> FittedText:
-    """Hashed TF-IDF + a feed-forward network (sigmoid hidden layers, softmax output) trained by L-BFGS."""
-    params = {**NEURAL_PARAMS, **(params or {})}
-    stages, features, n_train = hashed_features(train, text_col, label_col, params["width"])
-    mlp = MultilayerPerceptronClassifier(
-        featuresCol="features",
-        labelCol="label",
-        layers=[params["width"], *params["hidden_layers"], n_classes],
-        maxIter=params["max_iter"],
-        seed=params["seed"],
-        solver="l-bfgs",
-    )
-    model = mlp.fit(features)
-    summary = model.summary() if callable(model.summary) else model.summary
-    history = list(summary.objectiveHistory) if model.hasSummary else []
-    return FittedText(PipelineModel(stages=stages + [model]), params, n_train, history)
+    """Hashed TF-IDF + a feed-forward network (sigmoid hidden layers, softmax output) trained in small batches.
+
+    Rows stay sparse vectors, so memory does not depend on the number of inputs.
+    ``loss_history`` holds the mean loss of every pass over the rows; their
+    number is the parameter ``max_iter``.
+    """
+    *_, fitted = _passes(train, text_col, label_col, n_classes, params or {}, every=False)
+    return fitted
 
 
 def fit_neural_epochs(
@@ -148,24 +150,31 @@ def fit_neural_epochs(
     epochs: int = 3,
     params: dict | None = None,
 ) -> Iterator[FittedText]:
-    """The network of :func:`fit_neural` trained in small batches: the classifier after each epoch.
+    """The network of :func:`fit_neural` after each of ``epochs`` passes over the rows.
 
     ``loss_history`` holds the mean loss of every epoch so far.
     """
-    params = {**NEURAL_PARAMS, **BATCH_PARAMS, "max_iter": epochs, **(params or {})}
+    return _passes(train, text_col, label_col, n_classes, {"max_iter": epochs, **(params or {})}, every=True)
+
+
+def _passes(train: DataFrame, text_col: str, label_col: str, n_classes: int, params: dict, every: bool) -> Iterator[FittedText]:
+    """Train the network; yield the classifier after ``every`` pass or only after the last."""
+    params = {**NEURAL_PARAMS, **BATCH_PARAMS, **params}
     shared_dir(train.sparkSession)
     stages, features, n_train = hashed_features(train, text_col, label_col, params["width"])
+    params.setdefault("max_iter", passes_over(n_train, params["batch_size"]))
     # Rows that arrive in order of class would teach one class after the other.
     features = features.sortWithinPartitions(F.xxhash64(F.unwrap_udt("features"))).checkpoint()
     layers = [params["width"], *params["hidden_layers"], n_classes]
     weights, losses = first_weights(layers, params["seed"]), []
-    for _ in range(epochs):
+    for done in range(1, params["max_iter"] + 1):
         weights, loss = train_epoch(features, weights, layers, params["batch_size"], params["learning_rate"])
         losses.append(loss)
-        # Without an iteration the estimator only wraps the given weights in a model.
-        wrap = MultilayerPerceptronClassifier(layers=layers, maxIter=0, initialWeights=Vectors.dense(weights))
-        model = wrap.fit(features.limit(1))
-        yield FittedText(PipelineModel(stages=stages + [model]), params, n_train, list(losses))
+        if every or done == params["max_iter"]:
+            # Without an iteration the estimator only wraps the given weights in a model.
+            wrap = MultilayerPerceptronClassifier(layers=layers, maxIter=0, initialWeights=Vectors.dense(weights))
+            model = wrap.fit(features.limit(1))
+            yield FittedText(PipelineModel(stages=stages + [model]), params, n_train, list(losses))
 
 
 def predict_classes(model: PipelineModel, df: DataFrame, keep: list[str], names: DataFrame) -> DataFrame:
