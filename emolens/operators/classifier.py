@@ -47,6 +47,10 @@ LEAST_PASSES, LEAST_CHANGES = 3, 200
 # those, tasks grow to ``MOST_ROWS_PER_TASK`` rows before there are more of them.
 ROWS_PER_TASK, FEW_TASKS, MOST_ROWS_PER_TASK = 5_000, 64, 250_000
 
+# The linear model needs hundreds of iterations and little time per row, so its
+# gradients cost more than its rows: it takes fewer and larger tasks.
+LINEAR_FEW_TASKS, LINEAR_MOST_ROWS_PER_TASK = 12, 1_000_000
+
 
 @dataclass
 class FittedText:
@@ -67,14 +71,19 @@ def fit_tfidf(train: DataFrame, text_col: str = "text", max_features: int = MAX_
     return terms, idf, n_docs
 
 
-def task_count(n_rows: int) -> int:
+def task_count(n_rows: int, few: int = FEW_TASKS, most_rows: int = MOST_ROWS_PER_TASK) -> int:
     """How many tasks share ``n_rows`` training rows."""
-    return max(min(n_rows // ROWS_PER_TASK + 1, FEW_TASKS), n_rows // MOST_ROWS_PER_TASK + 1)
+    return max(min(n_rows // ROWS_PER_TASK + 1, few), n_rows // most_rows + 1)
+
+
+def linear_task_count(n_rows: int) -> int:
+    """How many tasks share the training rows of the linear model."""
+    return task_count(n_rows, LINEAR_FEW_TASKS, LINEAR_MOST_ROWS_PER_TASK)
 
 
-def in_tasks(features: DataFrame, n_rows: int) -> DataFrame:
+def in_tasks(features: DataFrame, n_tasks: int) -> DataFrame:
     """Feature rows dealt evenly to tasks whose size does not depend on how the input is stored."""
-    return features.repartition(task_count(n_rows))
+    return features.repartition(n_tasks)
 
 
 def fit_logreg(
@@ -93,7 +102,7 @@ def fit_logreg(
     train = train.select(text_col, F.col(label_col).cast("double").alias("label"))
     terms, idf, n_train = fit_tfidf(train, text_col, params["max_features"])
     stages = tfidf_stages(terms, idf, text_col)
-    features = in_tasks(PipelineModel(stages=stages).transform(train).select("features", "label"), n_train)
+    features = in_tasks(PipelineModel(stages=stages).transform(train).select("features", "label"), linear_task_count(n_train))
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",
@@ -117,7 +126,7 @@ def hashed_features(train: DataFrame, text_col: str, label_col: str, width: int)
     hashed = [terms_stage(text_col), HashingTF(numFeatures=width, inputCol="_terms", outputCol="_tf")]
     weighted = Pipeline(stages=[*hashed, IDF(inputCol="_tf", outputCol="_tfidf"), Normalizer(inputCol="_tfidf", outputCol="features")]).fit(train)
     n_train = train.count()
-    return weighted.stages, in_tasks(weighted.transform(train).select("features", "label"), n_train), n_train
+    return weighted.stages, in_tasks(weighted.transform(train).select("features", "label"), task_count(n_train)), n_train
 
 
 def passes_over(n_rows: int, batch_size: int) -> int:

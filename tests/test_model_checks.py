@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from emolens.operators.classifier import fit_neural, passes_over, task_count
+from emolens.operators.classifier import fit_neural, linear_task_count, passes_over, task_count
 from emolens.operators.evaluation import accuracy, macro_f1
 from emolens.operators.folds import fold_quotas, text_folds
 from emolens.operators.metric_ranges import metric_ranges
@@ -63,6 +63,11 @@ def test_task_count_stays_modest():
     assert task_count(10**9) == 4001
 
 
+def test_linear_model_sends_few_gradients():
+    assert linear_task_count(16_000) == 4
+    assert linear_task_count(2_000_000) == linear_task_count(11_000_000) == 12
+
+
 def test_network_learns_in_passes_over_all_rows(spark):
     # made-up posts for the test
     rows = [("gloomy tears", 0), ("happy sunny", 1), ("dear heart", 2)] * 1100
