@@ -25,6 +25,10 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 # Most frequent training terms kept in the vocabulary.
 MAX_FEATURES = 50_000
 
+# Characters of text whose terms one task counts.  The terms take many times the
+# room of the text, so the size of the text alone would make tasks too large.
+CHARS_PER_TASK = 1_000_000
+
 
 def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -54,8 +58,12 @@ def with_terms(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def word_ngrams(df: DataFrame, id_col: str = "post_id", text_col: str = "text") -> DataFrame:
-    """One row per (id, term) occurring in the text, with ``n`` occurrences; partitioned by id."""
-    rows = with_terms(df.select(id_col, text_col).repartition(id_col), text_col)
+    """One row per (id, term) occurring in the text, with ``n`` occurrences; partitioned by id.
+
+    The text is measured first: more text makes more tasks, not larger ones.
+    """
+    n_chars = df.agg(F.sum(F.length(text_col))).first()[0] or 0
+    rows = with_terms(df.select(id_col, text_col).repartition(n_chars // CHARS_PER_TASK + 1, id_col), text_col)
     return rows.select(id_col, F.explode("terms").alias("term")).groupBy(id_col, "term").agg(F.count(F.lit(1)).cast("int").alias("n"))
 
 
