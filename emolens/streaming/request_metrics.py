@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from emolens.operators import requests as req
 from emolens.session import fresh_path
 from emolens.sources.streams import table_stream
-from emolens.streaming.runner import drain, start
+from emolens.streaming.runner import drain
+from emolens.streaming.updates import start_updates
 
 WATERMARK = "60 minutes"
 
@@ -37,11 +38,7 @@ def window_counts(requests: DataFrame, watermark: str = WATERMARK) -> DataFrame:
 
 def start_request_metrics(requests: DataFrame, updates: str, checkpoint: str, available_now: bool = False):
     """Start keeping per-window request counts current; each micro-batch writes its updated windows."""
-    def write_epoch(batch: DataFrame, epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{updates}/epoch={epoch}")
-
-    writer = window_counts(requests).writeStream.outputMode("update").foreachBatch(write_epoch)
-    return start(writer, checkpoint, available_now=available_now)
+    return start_updates(window_counts(requests), updates, checkpoint, available_now)
 
 
 def current_metrics(spark: SparkSession, updates: str) -> DataFrame:

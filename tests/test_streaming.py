@@ -96,6 +96,20 @@ def test_request_metrics_over_many_batches(spark, sf_small):
     assert got == want
 
 
+def test_windows_are_written_by_the_tasks_that_keep_them(spark):
+    run = tempfile.mkdtemp(prefix="request-tasks-")
+    # Made-up requests, one every five minutes.
+    requests = spark.range(200).selectExpr(
+        "id AS request_id", "timestamp_seconds(1788220800 + 300 * id) AS ts", "'/predict' AS handler", "200 AS status", "0.2D AS duration_s"
+    )
+    requests.write.parquet(f"{run}/in")
+    stream = folder_stream(spark, f"{run}/in", requests.schema)
+    drain(request_metrics.start_request_metrics(stream, f"{run}/updates", f"{run}/cp", available_now=True))
+    first = spark.read.parquet(f"{run}/updates/epoch=0")
+    assert first.count() == 200
+    assert len(first.inputFiles()) > 1
+
+
 def test_timed_run_stops(spark):
     import time
 
