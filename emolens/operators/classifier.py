@@ -13,10 +13,15 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier,
+)
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Matrices, Vectors
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emolens.functions.labels import with_label_name
@@ -28,7 +33,7 @@ from emolens.operators.features import (
     terms_stage,
     tfidf_stages,
 )
-from emolens.operators.full_training import train_network
+from emolens.operators.full_training import train_linear, train_network
 from emolens.session import shared_dir
 
 # Settings of the linear model: inverse regularization strength C, iteration
@@ -92,32 +97,42 @@ def fit_logreg(
 ) -> FittedText:
     """TF-IDF + multinomial L2 logistic regression minimizing ``C * sum(cross-entropy) + |W|^2 / 2``.
 
-    MLlib minimizes the mean loss plus ``regParam / 2 * |W|^2``; with ``n``
-    training rows, ``regParam = 1 / (C * n)`` and no standardization give the
-    same optimum.  Intercepts are free.
+    With ``n`` training rows, the mean loss plus ``|W|^2 / (2 * C * n)`` has the
+    same optimum.  The fit ends within 0.01 % of it.  Intercepts are free.
     """
     params = {**LOGREG_PARAMS, **(params or {})}
     train = train.select(text_col, F.col(label_col).cast("double").alias("label"))
     terms, idf, n_train = fit_tfidf(train, text_col, params["max_features"])
     stages = tfidf_stages(terms, idf, text_col)
     features = in_tasks(PipelineModel(stages=stages).transform(train).select("features", "label"), linear_task_count(n_train))
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        family="multinomial",
-        regParam=1.0 / (params["C"] * max(n_train, 1)),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=params["max_iter"],
-        # Ends within 0.01 % of the least objective.
-        tol=1e-4,
-    )
-    model = lr.fit(features)
-    history = list(model.summary.objectiveHistory) if model.hasSummary else []
+    # Classes count from 0.
+    n_classes = int(train.agg(F.max("label")).first()[0] or 0) + 1
+    penalty = 1.0 / (params["C"] * max(n_train, 1))
+    coefficients, intercepts, history = train_linear(features, len(terms), n_classes, penalty, params["max_iter"])
+    model = as_linear_model(train.sparkSession, coefficients, intercepts)
     return FittedText(PipelineModel(stages=stages + [model]), params, n_train, history)
 
 
+def as_linear_model(spark: SparkSession, coefficients: np.ndarray, intercepts: np.ndarray) -> LogisticRegressionModel:
+    """The trained coefficients (inputs x classes) as a model: bounds that leave no choice, and no iteration."""
+    n_inputs, n_classes = coefficients.shape
+    matrix, vector = Matrices.dense(n_classes, n_inputs, coefficients.ravel()), Vectors.dense(intercepts)
+    # Two rows that name the number of classes and give every input a spread: one without would get no coefficient.
+    rows = [(Vectors.dense(np.full(n_inputs, float(end))), float(end * (n_classes - 1))) for end in (0, 1)]
+    bounds = {
+        "lowerBoundsOnCoefficients": matrix,
+        "upperBoundsOnCoefficients": matrix,
+        "lowerBoundsOnIntercepts": vector,
+        "upperBoundsOnIntercepts": vector,
+    }
+    wrap = LogisticRegression(family="multinomial", maxIter=0, standardization=False, **bounds)
+    model = wrap.fit(spark.createDataFrame(rows, ["features", "label"]))
+    # Else they would be saved with the model, as text.
+    for name in bounds:
+        model.clear(model.getParam(name))
+    return model
+
+
 def hashed_features(
     train: DataFrame, text_col: str, label_col: str, width: int, tasks_for: Callable[[int], int] = task_count
 ) -> tuple[list, DataFrame, int]:

@@ -1,88 +1,103 @@
-"""Training a feed-forward network on all rows at once, with a distributed gradient.
+"""Training a classifier on all rows at once, with a distributed gradient.
 
-The rows are packed once into small blocks that name only the inputs which occur
-in them.  Every optimizer step sends the weights to the tasks; each task takes its
-blocks through the network and returns one gradient, as large as the model.
+The classifier is a feed-forward network; without hidden layers it is a linear
+model.  The rows are packed once into blocks of sparse entries.  Every optimizer
+step sends the weights to the tasks; each task takes its blocks through the network
+one by one and returns one gradient, as large as the model.  Nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections import deque
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from emolens.operators.batch_training import first_weights, layer_views, losses_and_gradient
-
-# Few enough rows that they share few inputs, enough to multiply them as one dense matrix.
-BLOCK_ROWS = 64
+from emolens.operators.batch_training import first_weights, layer_views
+from emolens.operators.sparse_blocks import BLOCK_ROWS, Block, add_product, block_of
 
 # The optimizer remembers so many earlier steps, and ends when as many together hardly lower the loss.
 MEMORY = 10
 
 
-def packed_blocks(rows: DataFrame) -> DataFrame:
-    """Blocks of ``rows`` (sparse ``features`` and ``label``), in the same partitions.
+def packed_blocks(rows: DataFrame) -> RDD[Row]:
+    """Pickled blocks of ``rows`` (sparse ``features`` and ``label``), in the same partitions.
 
-    ``used`` are the inputs that occur in a block; ``cells`` and ``values`` fill
-    its matrix of rows by used inputs.
+    A task reads the blocks of an RDD a few at a time, however many it has.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = []
             for start in range(0, len(batch), BLOCK_ROWS):
                 part = batch.slice(start, BLOCK_ROWS)
                 row = pc.list_parent_indices(part["indices"]).to_numpy(zero_copy_only=False)
-                used, place = np.unique(part["indices"].flatten().to_numpy(), return_inverse=True)
-                columns = {"labels": part["label"].to_numpy(), "used": used, "cells": row * len(used) + place}
-                block = {name: column.astype(np.int32).tobytes() for name, column in columns.items()}
-                blocks.append(block | {"values": part["values"].flatten().to_numpy().astype(np.float32).tobytes()})
-            if blocks:
-                yield pa.RecordBatch.from_pylist(blocks, pa.schema([(name, pa.binary()) for name in blocks[0]]))
+                inputs, values = (part[name].flatten().to_numpy() for name in ("indices", "values"))
+                block = block_of(part["label"].to_numpy(), row, inputs, values)
+                yield pa.RecordBatch.from_pydict({"block": pa.array([pickle.dumps(block)], pa.binary())})
 
     vector = F.unwrap_udt("features")
     sparse = rows.select(F.col("label").cast("int").alias("label"), vector["indices"].alias("indices"), vector["values"].alias("values"))
-    return sparse.mapInArrow(pack, "labels binary, used binary, cells binary, values binary")
-
-
-def loss_and_slope(blocks: DataFrame, weights: np.ndarray, layers: list[int]) -> tuple[float, np.ndarray]:
-    """Mean cross-entropy of all rows under ``weights``, and its gradient."""
-    sent = blocks.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+    return sparse.mapInArrow(pack, "block binary").rdd
+
+
+def add_slope(net: list, totals: list, block: Block) -> float:
+    """The summed cross-entropy of a block's rows; adds its slope to ``totals``, layer by layer."""
+    every = np.arange(len(block.labels))
+    scores = np.tile(net[0][1], (len(every), 1))
+    add_product(block.by_row, net[0][0], scores)
+    outputs = []
+    for matrix, bias in net[1:]:
+        outputs.append(1.0 / (1.0 + np.exp(-scores)))
+        scores = outputs[-1] @ matrix + bias
+    scores -= scores.max(axis=1, keepdims=True)
+    logs = scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    error = np.exp(logs)
+    error[every, block.labels] -= 1.0
+    for (matrix, _), (slope, bias_slope), output in zip(net[:0:-1], totals[:0:-1], outputs[::-1]):
+        slope += output.T @ error
+        bias_slope += error.sum(axis=0)
+        error = (error @ matrix.T) * output * (1.0 - output)
+    add_product(block.by_input, error, totals[0][0])
+    totals[0][1][:] += error.sum(axis=0)
+    return -float(logs[every, block.labels].sum(dtype=np.float64))
+
+
+def loss_and_slope(blocks: RDD[Row], weights: np.ndarray, layers: list[int], penalty: float = 0.0) -> tuple[float, np.ndarray]:
+    """Mean cross-entropy of all rows under ``weights``, and its gradient.
+
+    ``penalty / 2`` times the squared weights, without the biases, is added.
+    """
+    sent = blocks.context.broadcast(weights.astype(np.float32))
 
-    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def share(rows: Iterator[Row]) -> Iterator[tuple[np.ndarray, int, float]]:
         net = layer_views(sent.value, layers)
-        total = np.zeros_like(sent.value)
+        total = np.zeros(len(sent.value))
         totals = layer_views(total, layers)
-        gradient: list = [None] * len(net)
         n, loss = 0, 0.0
-        for batch in batches:
-            for labels, used, cells, values in zip(*(column.to_pylist() for column in batch.columns)):
-                labels, used, cells = (np.frombuffer(column, np.int32) for column in (labels, used, cells))
-                inputs = np.zeros((len(labels), len(used)), np.float32)
-                inputs.ravel()[cells] = np.frombuffer(values, np.float32)
-                first = net[0][0][used], net[0][1]
-                loss += losses_and_gradient([first, *net[1:]], gradient, inputs, labels).sum(dtype=np.float64)
-                n += len(labels)
-                totals[0][0][used] += gradient[0][0] * len(labels)
-                totals[0][1][:] += gradient[0][1] * len(labels)
-                for (matrix, bias), (more, most) in zip(totals[1:], gradient[1:]):
-                    matrix += more * len(labels)
-                    bias += most * len(labels)
+        for row in rows:
+            block = pickle.loads(row["block"])
+            loss += add_slope(net, totals, block)
+            n += len(block.labels)
         if n:
-            yield pa.RecordBatch.from_pydict({"slope": [total.tobytes()], "n": [n], "loss": [float(loss)]})
+            yield total.astype(np.float32), n, loss
 
-    found = blocks.mapInArrow(share, "slope binary, n bigint, loss double").toArrow().to_pylist()
+    found = blocks.mapPartitions(share).collect()
     sent.destroy()
-    n = sum(row["n"] for row in found)
+    n = sum(rows for _, rows, _ in found)
     if not n:
         raise ValueError("no rows to train on")
-    return sum(row["loss"] for row in found) / n, sum(np.frombuffer(row["slope"], np.float32).astype(float) for row in found) / n
+    loss, slope = sum(part for _, _, part in found) / n, sum(part.astype(float) for part, _, _ in found) / n
+    if penalty:
+        for (matrix, _), (matrix_slope, _) in zip(layer_views(weights, layers), layer_views(slope, layers)):
+            loss += penalty / 2.0 * float((matrix * matrix).sum())
+            matrix_slope += penalty * matrix
+    return loss, slope
 
 
 def descend(
@@ -120,13 +135,33 @@ def descend(
     return weights, history
 
 
+def minimize(
+    rows: DataFrame, layers: list[int], weights: np.ndarray, max_iter: int, tol: float, penalty: float = 0.0
+) -> tuple[np.ndarray, list[float]]:
+    """Weights of the least penalized loss of ``rows``, searched from ``weights``, and the loss at the start and after every step."""
+    blocks = packed_blocks(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return descend(lambda at: loss_and_slope(blocks, at, layers, penalty), weights, max_iter, tol)
+    finally:
+        blocks.unpersist()
+
+
 def train_network(rows: DataFrame, layers: list[int], max_iter: int, seed: int, tol: float = 1e-6) -> tuple[np.ndarray, list[float]]:
     """Weights that minimize the mean cross-entropy of ``rows``, and the loss at the start and after every step.
 
     Hidden layers are sigmoid, the last one is softmax.  Raises ``ValueError`` if there is no row.
     """
-    blocks = packed_blocks(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return descend(lambda weights: loss_and_slope(blocks, weights, layers), first_weights(layers, seed), max_iter, tol)
-    finally:
-        blocks.unpersist()
+    return minimize(rows, layers, first_weights(layers, seed), max_iter, tol)
+
+
+def train_linear(
+    rows: DataFrame, n_inputs: int, n_classes: int, penalty: float, max_iter: int, tol: float = 5e-6
+) -> tuple[np.ndarray, np.ndarray, list[float]]:
+    """Coefficients (inputs x classes) and intercepts of a softmax regression, and the loss at the start and after every step.
+
+    They minimize the mean cross-entropy plus ``penalty / 2`` times the squared
+    coefficients.  Raises ``ValueError`` if there is no row.
+    """
+    layers = [n_inputs, n_classes]
+    weights, history = minimize(rows, layers, np.zeros((n_inputs + 1) * n_classes), max_iter, tol, penalty)
+    return *layer_views(weights, layers)[0], history

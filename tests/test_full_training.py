@@ -5,7 +5,9 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.linalg import Vectors
 
 from emolens.operators.batch_training import first_weights
-from emolens.operators.full_training import loss_and_slope, packed_blocks, train_network
+from emolens.operators.classifier import as_linear_model
+from emolens.operators.full_training import loss_and_slope, packed_blocks, train_linear, train_network
+from emolens.operators.sparse_blocks import add_product, entries_of
 
 LAYERS = [5, 4, 3]
 
@@ -37,3 +39,27 @@ def test_training_learns_the_classes(spark):
     assert len(losses) <= 61
     assert all(later <= earlier for earlier, later in zip(losses, losses[1:]))
     assert losses[-1] < 0.2 * losses[0]
+
+
+def test_linear_steps_shuffle_nothing(spark):
+    context = spark.sparkContext
+    context.setJobGroup("linear-steps", "linear fit")
+    coefficients, intercepts, losses = train_linear(made_up_rows(spark, 300), 5, 3, penalty=0.01, max_iter=50)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("linear-steps")]
+    assert len(jobs) >= len(losses) > 2
+    assert all(len(job.stageIds) == 1 for job in jobs)
+    assert losses[-1] < losses[0]
+    model = as_linear_model(spark, coefficients, intercepts)
+    assert np.allclose(model.coefficientMatrix.toArray(), coefficients.T) and np.allclose(model.interceptVector.toArray(), intercepts)
+    assert not model.isSet("lowerBoundsOnCoefficients")
+
+
+def test_products_of_rows_with_few_and_many_entries():
+    rng = np.random.default_rng(2)
+    dense = rng.random((40, 300)) * (rng.random((40, 300)) < np.linspace(0, 0.9, 40)[:, None])
+    rows, inputs = np.nonzero(dense)
+    matrix, out = rng.random((300, 4)), np.zeros((40, 4))
+    add_product(entries_of(rows, inputs, dense[rows, inputs]), matrix, out)
+    assert np.allclose(out, dense @ matrix, rtol=1e-5)
