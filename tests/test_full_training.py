@@ -6,7 +6,7 @@ from pyspark.ml.linalg import Vectors
 
 from emolens.operators.batch_training import first_weights
 from emolens.operators.classifier import as_linear_model
-from emolens.operators.full_training import loss_and_slope, packed_blocks, train_linear, train_network
+from emolens.operators.full_training import loss_and_slope, minimize, packed_blocks, train_linear, train_network
 from emolens.operators.sparse_blocks import add_product, entries_of
 
 LAYERS = [5, 4, 3]
@@ -56,6 +56,19 @@ def test_linear_steps_shuffle_nothing(spark):
     assert not model.isSet("lowerBoundsOnCoefficients")
 
 
+def test_rare_inputs_take_no_more_steps(spark):
+    """Made-up rows in which each input is half as frequent as the one before."""
+    rng = np.random.default_rng(3)
+    given = rng.random((2_000, 10)) < 0.5 ** np.arange(10)
+    labels = (given @ rng.normal(size=(10, 3)) + rng.normal(size=(2_000, 3))).argmax(axis=1)
+    rows = [(Vectors.sparse(10, [(int(i), 1.0) for i in np.flatnonzero(x)]), float(label)) for x, label in zip(given, labels)]
+    table = spark.createDataFrame(rows, ["features", "label"]).coalesce(2)
+    _, _, losses = train_linear(table, 10, 3, penalty=1e-4, max_iter=200)
+    _, plain = minimize(table, [10, 3], np.zeros(33), 200, 5e-6, penalty=1e-4)
+    assert len(losses) < len(plain)
+    assert losses[-1] <= plain[-1] * 1.0001
+
+
 def test_products_of_rows_with_few_and_many_entries():
     rng = np.random.default_rng(2)
     dense = rng.random((40, 300)) * (rng.random((40, 300)) < np.linspace(0, 0.9, 40)[:, None])
