@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emolens.llm import decontamination, exact_dedup, near_dedup, subwords, toxicity
+from emolens.llm.tables import stored
 from emolens.session import fresh_path, table_path
 
 
@@ -35,9 +36,13 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def in_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the remaining documents for training, with the text decoded from the pieces."""
+    """Encode the remaining documents for training, with the text decoded from the pieces.
+
+    The pieces are stored in between, so that a task never has an encoder and a
+    decoder in memory at the same time.
+    """
     model = subwords.model_path(spark)
-    return subwords.decode_pieces(subwords.encode_texts(docs, model), model)
+    return subwords.decode_pieces(stored(subwords.encode_texts(docs, model), "pieces"), model)
 
 
 STAGES = [
